@@ -124,6 +124,12 @@ def sum_cents(c: Column | str) -> Column:
     return F.sum(to_cents(c)).cast("decimal(18,2)")
 
 
+def epoch_micros(c: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp without time zone (for ordering keys)."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                            _col(c))
+
+
 def month_of(c: Column | str) -> Column:
     """'yyyy-MM' of a date."""
     return F.date_format(_col(c), "yyyy-MM")

@@ -24,6 +24,30 @@ SELF_CLOSED_PATTERN = r"^\s*<[A-Za-z_][A-Za-z0-9_.:-]*(\s[^<>]*)?/>\s*$"
 FROM_XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def first_text_sql(arr: str) -> str:
+    """SQL text of the first element of a parsed tag array: NULL if absent, '' if empty."""
+    return (f"CASE WHEN {arr} IS NULL THEN CAST(NULL AS STRING) WHEN size({arr}) = 0 THEN '' "
+            f"ELSE CAST(get({arr}, 0) AS STRING) END")
+
+
+def path_node_sql(node: str, path: Sequence[str]) -> str:
+    """SQL text of the first element at ``a/b`` below ``node``."""
+    cur = node
+    for step in path:
+        cur = f"get({cur}.{_q(step)}, 0)"
+    return cur
+
+
+def path_text_sql(node: str, path: Sequence[str]) -> str:
+    """SQL text of the trimmed text at ``a/b/c`` below ``node``, first match at each step."""
+    return first_text_sql(f"{path_node_sql(node, path[:-1])}.{_q(path[-1])}"
+                          if len(path) > 1 else f"{node}.{_q(path[0])}")
+
+
 def first_text(arr: Column) -> Column:
     """Text of the first element of a parsed tag array.
 
@@ -39,42 +63,38 @@ def first(arr: Column) -> Column:
     return F.get(arr, 0)
 
 
-def path_text(node: Column, path: Sequence[str]) -> Column:
-    """Trimmed text at ``a/b/c`` below ``node``, following the first match at each step."""
-    cur = node
-    for step in path[:-1]:
-        cur = first(cur.getField(step))
-    return first_text(cur.getField(path[-1]))
+def path_text(node: str, path: Sequence[str]) -> Column:
+    """Trimmed text at ``a/b/c`` below the struct column ``node``."""
+    return F.expr(path_text_sql(_q(node), path))
 
 
-def path_node(node: Column, path: Sequence[str]) -> Column:
-    """First element at ``a/b`` below ``node`` (a struct), NULL if any step is absent."""
-    cur = node
-    for step in path:
-        cur = first(cur.getField(step))
-    return cur
+def path_node(node: str, path: Sequence[str]) -> Column:
+    """First element at ``a/b`` below the struct column ``node``, NULL if any step is absent."""
+    return F.expr(path_node_sql(_q(node), path))
 
 
-def attribute(node: Column, path: Sequence[str], attr: str) -> Column:
+def attribute(node: str, path: Sequence[str], attr: str) -> Column:
     """Attribute ``attr`` of the first element at ``path``, e.g. ``UnitPrice/@currency``."""
-    return path_node(node, path).getField("_" + attr)
+    return F.expr(f"{path_node_sql(_q(node), path)}.{_q('_' + attr)}")
 
 
-def element_value(node: Column, path: Sequence[str]) -> Column:
+def element_value(node: str, path: Sequence[str]) -> Column:
     """Text of the first element at ``path`` when that element may carry attributes."""
-    return path_node(node, path).getField(VALUE)
+    return F.expr(f"{path_node_sql(_q(node), path)}.{_q(VALUE)}")
 
 
-def layout_fallback(record: Column, root: Column, path: Sequence[str],
+def layout_fallback(record: str, root: str, path: Sequence[str],
                     root_first: bool = False) -> Column:
     """Text at ``path`` in the record, else in the document root (or the reverse)."""
-    a, b = path_text(record, path), path_text(root, path)
-    return F.coalesce(b, a) if root_first else F.coalesce(a, b)
+    a, b = path_text_sql(_q(record), path), path_text_sql(_q(root), path)
+    first_sql, second_sql = (b, a) if root_first else (a, b)
+    return F.expr(f"coalesce({first_sql}, {second_sql})")
 
 
-def tag_alias(node_paths: Sequence[tuple[Column, Sequence[str]]]) -> Column:
+def tag_alias(node_paths: Sequence[tuple[str, Sequence[str]]]) -> Column:
     """First non-NULL text among several (node, path) pairs; accepts misspelt tags."""
-    return F.coalesce(*[path_text(n, p) for n, p in node_paths])
+    parts = ", ".join(path_text_sql(_q(n), p) for n, p in node_paths)
+    return F.expr(f"coalesce({parts})")
 
 
 def root_tag(src: Column) -> Column:

@@ -102,13 +102,15 @@ def _record_sequence(src: Column, tags: Sequence[str]) -> Column:
 def explode_records(df: DataFrame, src: str = "src", parsed: str = "doc",
                     record_tags: Sequence[str] = RECORD_TAGS,
                     single_root: str = SINGLE_RECORD_ROOT,
-                    wrapper_root: str = WRAPPER_ROOT) -> DataFrame:
+                    wrapper_root: str = WRAPPER_ROOT,
+                    only_valid: str | None = None) -> DataFrame:
     """One row per transaction record, with ``record_pos`` and the record struct ``rec``.
 
     A document whose root is ``single_root`` is one record at position 0; below
     a ``wrapper_root`` each ``record_tags`` child is a record, numbered in
     document order. The parsed document stays available as the root for fields
-    that fall back to it.
+    that fall back to it. With ``only_valid`` (a boolean column) other
+    documents give no records.
     """
     doc = F.col(parsed)
     root = X.root_tag(F.col(src))
@@ -127,45 +129,42 @@ def explode_records(df: DataFrame, src: str = "src", parsed: str = "doc",
     single = F.array(F.struct(F.lit(0).alias("pos"), own.alias("rec")))
     empty = F.array().cast(T.ArrayType(T.StructType([
         T.StructField("pos", T.IntegerType()), T.StructField("rec", RECORD)])))
-    records = (F.when(root == single_root, single)
-               .when(root == wrapper_root, wrapped)
-               .otherwise(empty))
-    return (df.withColumn("_r", F.explode(records))
-              .withColumn("record_pos", F.col("_r.pos"))
-              .withColumn("rec", F.col("_r.rec"))
-              .drop("_r"))
+    records = F.when(root == single_root, single).when(root == wrapper_root, wrapped)
+    if only_valid is not None:
+        records = F.when(F.col(only_valid), records)
+    exploded = df.select("*", F.explode(F.coalesce(records, empty)).alias("_r"))
+    return exploded.select(*df.columns, F.col("_r.pos").alias("record_pos"),
+                           F.col("_r.rec").alias("rec"))
 
 
-def shred_fields(rec: Column, root: Column, item: Column | None = None) -> list[Column]:
-    """The thirteen business fields of a record, each falling back to the root.
+def shred_fields(rec: str = "rec", root: str = "doc", item: str | None = None) -> list[Column]:
+    """The thirteen business fields of a record, each falling back to the document root.
 
-    ``item`` replaces the record's first Item when given (one row per item).
+    ``rec`` and ``root`` name struct columns. ``item`` names an Item struct
+    column that replaces the record's first Item (one row per item).
     """
     def text(path: Sequence[str]) -> Column:
         return X.layout_fallback(rec, root, path)
 
-    first_name = text(("Order", "Customer", "Name", "FirstName"))
-    last_name = X.tag_alias([
-        (rec, ("Order", "Customer", "Name", "LastLastName")),
-        (rec, ("Order", "Customer", "Name", "LastName")),
-        (root, ("Order", "Customer", "Name", "LastLastName")),
-        (root, ("Order", "Customer", "Name", "LastName")),
-    ])
+    name = ("Order", "Customer", "Name")
+    first_name = text(name + ("FirstName",))
+    last_name = X.tag_alias([(rec, name + ("LastLastName",)), (rec, name + ("LastName",)),
+                             (root, name + ("LastLastName",)), (root, name + ("LastName",))])
     if item is None:
         # Each item field falls back on its own: the record's first Item, else the root's.
         sku = text(("Items", "Item", "SKU"))
         desc = text(("Items", "Item", "Description"))
         qty = text(("Items", "Item", "Quantity"))
-        r_price = X.path_node(rec, ("Items", "Item", "UnitPrice"))
-        o_price = X.path_node(root, ("Items", "Item", "UnitPrice"))
-        price = F.coalesce(r_price.getField(X.VALUE), o_price.getField(X.VALUE))
-        currency = F.coalesce(r_price.getField("_currency"), o_price.getField("_currency"))
+        price_path = ("Items", "Item", "UnitPrice")
+        price = F.coalesce(X.element_value(rec, price_path), X.element_value(root, price_path))
+        currency = F.coalesce(X.attribute(rec, price_path, "currency"),
+                              X.attribute(root, price_path, "currency"))
     else:
-        sku = X.first_text(item.getField("SKU"))
-        desc = X.first_text(item.getField("Description"))
-        qty = X.first_text(item.getField("Quantity"))
-        up = X.first(item.getField("UnitPrice"))
-        price, currency = up.getField(X.VALUE), up.getField("_currency")
+        sku = X.path_text(item, ("SKU",))
+        desc = X.path_text(item, ("Description",))
+        qty = X.path_text(item, ("Quantity",))
+        price = X.element_value(item, ("UnitPrice",))
+        currency = X.attribute(item, ("UnitPrice",), "currency")
     return [
         text(("TransactionID",)).alias("trans_id"),
         X.layout_fallback(rec, root, ("Order", "OrderID"), root_first=True).alias("order_id"),
@@ -191,43 +190,48 @@ def flatten_documents(docs: DataFrame, all_items: bool = False) -> DataFrame:
     the transaction amount repeats on every item row.
     """
     parsed = parse_documents(docs.select("file_name", "doc_no", "ingested_at", "src"))
-    records = explode_records(parsed.filter("is_valid"))
-    rec, root = F.col("rec"), F.col("doc")
+    # Validity gates the record generator rather than a filter, so the parse is
+    # computed once and not inlined again into a pushed-down predicate.
+    records = explode_records(parsed, only_valid="is_valid")
     lineage = [F.col("file_name"), F.col("doc_no").cast("int").alias("doc_no"),
                F.col("record_pos").cast("int").alias("record_pos")]
     if not all_items:
-        return records.select(*lineage, *shred_fields(rec, root), F.col("ingested_at"))
-    items = F.coalesce(
-        X.path_node(rec, ("Items",)).getField("Item"),
-        X.path_node(root, ("Items",)).getField("Item"))
+        return records.select(*lineage, *shred_fields(), F.col("ingested_at"))
+    items = F.coalesce(X.path_node("rec", ("Items",)).getField("Item"),
+                       X.path_node("doc", ("Items",)).getField("Item"))
     exploded = records.select("*", F.posexplode_outer(items).alias("item_pos", "item"))
-    return exploded.select(*lineage, *shred_fields(rec, root, F.col("item")),
+    return exploded.select(*lineage, *shred_fields(item="item"),
                            F.col("ingested_at"),
                            F.col("item_pos").cast("int").alias("item_pos"))
 
 
-def child_tags(docs: DataFrame, src: str = "src") -> DataFrame:
+# An innermost element (its content holds no '<'), with its name captured.
+LEAF_ELEMENT_PATTERN = r"<([A-Za-z_][A-Za-z0-9_.:-]*)(\s[^<>]*)?>[^<]*</\1\s*>"
+# A self-closing element, with its name captured.
+EMPTY_ELEMENT_PATTERN = r"<([A-Za-z_][A-Za-z0-9_.:-]*)(\s[^<>]*)?/>"
+# Root start tag, content and end tag of a single-element document.
+ROOT_CONTENT_PATTERN = r"^\s*<[A-Za-z_][^<>]*>([\s\S]*)</[^<>]+>\s*$"
+# Collapsed elements become \x01name\x02; XML 1.0 text cannot hold these characters.
+COLLAPSED = "\x01$1\x02"
+COLLAPSED_PATTERN = "\x01([^\x02]*)\x02"
+
+
+def child_tags(docs: DataFrame, src: str = "src", max_depth: int = 16) -> DataFrame:
     """Direct children of each document root: ``child_pos`` (0-based) and ``tag``.
 
-    Tag depth is computed from the tag sequence inside each row, so no shuffle
-    is needed. Only called on documents already known to be well-formed.
+    Each pass rewrites every innermost element as a marker holding only its
+    name, so its parent becomes innermost in the next pass. After as many
+    passes as the document is deep, the root's content is one marker per
+    child, in order. Only for well-formed documents.
     """
-    tokens = F.regexp_extract_all(F.col(src), F.lit(r"(<[^<>]*>)"), 1)
-    element_tokens = F.filter(tokens, lambda t: ~t.startswith("<?") & ~t.startswith("<!"))
-    delta = F.transform(element_tokens, lambda t: F.when(t.startswith("</"), -1)
-                        .when(t.endswith("/>"), 0).otherwise(1))
-    # depth before each token: running sum of the deltas before it
-    depth = F.aggregate(delta, F.array(F.lit(0)),
-                        lambda acc, d: F.concat(acc, F.array(F.element_at(acc, -1) + d)))
-    marked = F.transform(element_tokens, lambda t, i: F.struct(
-        F.get(depth, i).alias("depth"),
-        t.startswith("</").alias("is_close"),
-        F.regexp_extract(t, r"^<([^\s/>]+)", 1).alias("tag")))
-    children = F.filter(marked, lambda m: (m["depth"] == 1) & ~m["is_close"])
-    return (docs.withColumn("_c", F.posexplode(children))
-            .select(*[c for c in docs.columns],
-                    F.col("pos").cast("int").alias("child_pos"),
-                    F.col("col.tag").alias("tag")))
+    content = F.regexp_replace(F.regexp_extract(F.col(src), ROOT_CONTENT_PATTERN, 1),
+                               EMPTY_ELEMENT_PATTERN, COLLAPSED)
+    for _ in range(max_depth):
+        content = F.regexp_replace(content, LEAF_ELEMENT_PATTERN, COLLAPSED)
+    children = F.regexp_extract_all(content, F.lit(COLLAPSED_PATTERN), 1)
+    exploded = docs.select(*docs.columns, F.posexplode(children).alias("_pos", "_tag"))
+    return exploded.select(*docs.columns, F.col("_pos").cast("int").alias("child_pos"),
+                           F.col("_tag").alias("tag"))
 
 
 # Splits text just before every opening record tag.
@@ -236,39 +240,36 @@ RECORD_SPLIT_PATTERN = r"(?=<(?:Transaction|Entry)[\s/>])"
 RECORD_PIECE_PATTERN = r"^(<(Transaction|Entry)(\s[^<>]*)?>[\s\S]*?</\2\s*>)"
 
 
-def salvage(broken: DataFrame, src: str = "src") -> DataFrame:
-    """Recover what can be kept from broken documents.
+def salvage_pieces(text: Column) -> Column:
+    """Pieces recoverable from a broken document, as an array of element texts.
 
     The text from the first '<' to the last '>' is kept; if that is one
     well-formed element it is the only piece. Otherwise each Transaction or
     Entry element that closes before another record opens and is well-formed
-    by itself is a piece. Adds ``pieces`` (array of text) and ``recovered``.
+    by itself is a piece.
     """
-    text = F.col(src)
     start = F.instr(text, "<")
     end = F.length(text) - F.instr(F.reverse(text), ">") + 1
     cut = F.when((start > 0) & (end >= start), F.substring(text, start, end - start + 1))
+    whole_ok = F.coalesce(
+        X.is_single_element(cut, F.from_xml(cut, DOCUMENT, X.FROM_XML_OPTIONS)), F.lit(False))
     # Each segment starts at an opening record tag and holds no other one, so a
     # piece cut from it cannot contain another record's opening tag.
     segments = F.split(cut, RECORD_SPLIT_PATTERN)
     candidates = F.filter(
         F.transform(segments, lambda seg: F.regexp_extract(seg, RECORD_PIECE_PATTERN, 1)),
         lambda p: p != "")
-    step = broken.withColumn("_cut", cut).withColumn("_cand", candidates)
-    whole = F.from_xml(F.col("_cut"), DOCUMENT, X.FROM_XML_OPTIONS)
-    step = step.withColumn("_whole_ok", F.coalesce(
-        X.is_single_element(F.col("_cut"), whole), F.lit(False)))
-
-    def piece_ok(p: Column) -> Column:
-        return X.is_single_element(p, F.from_xml(p, T.StructType(
-            list(RECORD.fields) + [T.StructField(X.CORRUPT, T.StringType())]),
-            X.FROM_XML_OPTIONS))
-
-    pieces = F.when(F.col("_whole_ok"), F.array(F.col("_cut"))).otherwise(
-        F.coalesce(F.filter(F.col("_cand"), piece_ok), F.array().cast("array<string>")))
-    return (step.withColumn("pieces", pieces)
-                .withColumn("recovered", F.size("pieces").cast("int"))
-                .drop("_cut", "_cand", "_whole_ok"))
+    record_schema = T.StructType(list(RECORD.fields) + [T.StructField(X.CORRUPT, T.StringType())])
+    pieces = F.filter(candidates, lambda p: X.is_single_element(
+        p, F.from_xml(p, record_schema, X.FROM_XML_OPTIONS)))
+    return (F.when(whole_ok, F.array(cut))
+            .otherwise(F.coalesce(pieces, F.array().cast("array<string>"))))
+
+
+def salvage(broken: DataFrame, src: str = "src") -> DataFrame:
+    """Broken documents with ``pieces`` (recovered element texts) and ``recovered`` (count)."""
+    return (broken.withColumn("pieces", salvage_pieces(F.col(src)))
+                  .withColumn("recovered", F.size("pieces").cast("int")))
 
 
 def recovery_report(broken: DataFrame, src: str = "src") -> DataFrame:

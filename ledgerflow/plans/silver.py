@@ -29,18 +29,26 @@ TRANSACTION_KEY = ("customer_id", "email", "full_name", "sku", "description", "q
 
 # ---------------------------------------------------------------- customers
 
-def customers_union(cust_a: DataFrame, cust_c: DataFrame) -> DataFrame:
-    """Both customer feeds in one shape: C's name and segment map onto A's columns."""
-    a = relational.project_conform(cust_a, {
+def conform_customers_a(cust_a: DataFrame) -> DataFrame:
+    """Client A customers in the common shape: full_name is first, a space, last."""
+    return relational.project_conform(cust_a, {
         "customer_id": "customer_id",
         "full_name": clean.name_concat("first_name", "last_name"),
         "email": "email", "loyalty_tier": "loyalty_tier", "signup_source": "signup_source",
         "is_active": "is_active", "file_name": "file_name", "ingested_at": "ingested_at"})
-    c = relational.project_conform(cust_c, {
+
+
+def conform_customers_c(cust_c: DataFrame) -> DataFrame:
+    """Client C customers in the common shape: segment is the tier, no signup source."""
+    return relational.project_conform(cust_c, {
         "customer_id": "customer_id", "full_name": "customer_name", "email": "email",
         "loyalty_tier": "segment", "signup_source": None, "is_active": "is_active",
         "file_name": "file_name", "ingested_at": "ingested_at"})
-    return relational.union_feeds([a, c])
+
+
+def customers_union(cust_a: DataFrame, cust_c: DataFrame) -> DataFrame:
+    """Both customer feeds in one shape (UNION ALL)."""
+    return relational.union_feeds([conform_customers_a(cust_a), conform_customers_c(cust_c)])
 
 
 def clean_customers(latest: DataFrame) -> DataFrame:
@@ -74,25 +82,35 @@ def silver_customers_table(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------- orders
 
-def orders_union(orders_a: DataFrame, orders_c: DataFrame) -> DataFrame:
-    cols = ["order_id", "customer_id", "order_date", "order_status", "channel",
-            "file_name", "ingested_at"]
-    return relational.union_feeds([orders_a.select(*cols), orders_c.select(*cols[:4], *cols[5:])]
-                                  ).select(*cols)
+ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "order_status", "channel",
+                 "file_name", "ingested_at")
 
 
-def build_silver_orders(orders_a: DataFrame, orders_c: DataFrame,
-                        lenient_dates: bool = True) -> DataFrame:
-    """Both order feeds, keyless and control rows dropped, every order dated; no dedup.
+def conform_orders(orders: DataFrame) -> DataFrame:
+    """An order feed in the common shape; a feed without channel gets NULL."""
+    return relational.project_conform(orders, {
+        c: (c if c in orders.columns else None) for c in ORDER_COLUMNS})
+
+
+def clean_orders(orders: DataFrame, lenient_dates: bool = True) -> DataFrame:
+    """Drop keyless and control rows and give every order a date.
 
     Dates are read as yyyy-MM-dd after trimming; anything else is 1900-01-01.
     ``lenient_dates=False`` only replaces NULL and fails on malformed text.
     """
-    u = relational.filter_control_rows(orders_union(orders_a, orders_c), "order_id")
+    kept = relational.filter_control_rows(orders, "order_id")
     date = (clean.date_try_default("order_date") if lenient_dates
             else clean.date_null_default("order_date"))
-    return u.select("order_id", "customer_id", date.alias("order_date"), "order_status",
-                    "channel", "ingested_at")
+    extra = [c for c in orders.columns if c not in ORDER_COLUMNS]
+    return kept.select("order_id", "customer_id", date.alias("order_date"), "order_status",
+                       "channel", "ingested_at", *extra)
+
+
+def build_silver_orders(orders_a: DataFrame, orders_c: DataFrame,
+                        lenient_dates: bool = True) -> DataFrame:
+    """Both order feeds (UNION ALL), cleaned, without deduplication."""
+    u = relational.union_feeds([conform_orders(orders_a), conform_orders(orders_c)])
+    return clean_orders(u, lenient_dates)
 
 
 def silver_orders_table(spark: SparkSession, root: str) -> DataFrame:
@@ -213,3 +231,105 @@ def build_transactions_all_sources(xml_flat: DataFrame, json_flat: DataFrame) ->
 def transactions_all_sources_table(spark: SparkSession, root: str) -> DataFrame:
     return build_transactions_all_sources(silver_xml_flatten_table(spark, root),
                                           silver_json_flatten_table(spark, root))
+
+
+# --------------------------------------------------------- reference SQL
+# The same tables stated in plain SQL over the raw feeds (DuckDB dialect),
+# used by the tests as an independent statement of each result.
+
+DECIMAL_SQL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
+
+CUSTOMERS_UNION_SQL = """
+    SELECT customer_id, first_name || ' ' || last_name AS full_name, email, loyalty_tier,
+           signup_source, is_active, file_name, ingested_at
+    FROM cust_a_feed
+    UNION ALL
+    SELECT customer_id, customer_name, email, segment, CAST(NULL AS VARCHAR), is_active,
+           file_name, ingested_at
+    FROM cust_c_feed
+"""
+
+SILVER_CUSTOMERS_SQL = f"""
+WITH u AS ({CUSTOMERS_UNION_SQL}),
+r AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY customer_id, email, full_name
+        ORDER BY ingested_at DESC, loyalty_tier ASC NULLS LAST, signup_source ASC NULLS LAST,
+                 is_active ASC NULLS LAST) AS rn
+    FROM u)
+SELECT customer_id, coalesce(nullif(trim(full_name), ''), 'Unknown') AS full_name,
+       CASE WHEN email LIKE '%@%.%' THEN lower(trim(email)) END AS clean_email,
+       loyalty_tier, signup_source, is_active, ingested_at, CAST(rn AS BIGINT) AS row_num
+FROM r
+WHERE rn = 1 AND customer_id IS NOT NULL AND is_active = 'true'
+"""
+
+ISO_DATE_OR_SENTINEL_SQL = r"""coalesce(
+    CASE WHEN regexp_matches(trim({c}), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+         THEN CAST(try_strptime(trim({c}), '%Y-%m-%d') AS DATE) END,
+    DATE '1900-01-01')"""
+
+SILVER_ORDERS_SQL = f"""
+WITH u AS (
+    SELECT order_id, customer_id, order_date, order_status, channel, ingested_at FROM order_a_feed
+    UNION ALL
+    SELECT order_id, customer_id, order_date, order_status, CAST(NULL AS VARCHAR), ingested_at
+    FROM order_c_feed)
+SELECT order_id, customer_id, {ISO_DATE_OR_SENTINEL_SQL.format(c="order_date")} AS order_date,
+       order_status, channel, ingested_at
+FROM u
+WHERE order_id IS NOT NULL AND order_id NOT LIKE '---%' AND order_id NOT LIKE '%END OF FILE%'
+"""
+
+
+def decimal_sql(c: str) -> str:
+    """SQL text reading column ``c`` as a signed decimal number, else NULL."""
+    return (f"CASE WHEN regexp_matches(trim({c}), {DECIMAL_SQL}) "
+            f"THEN TRY_CAST(trim({c}) AS DOUBLE) END")
+
+
+SILVER_PRODUCTS_SQL = f"""
+SELECT sku, product_name, category, abs({decimal_sql("unit_price")}) AS unit_price, currency,
+       is_active, file_name, ingested_at
+FROM product_feed
+WHERE sku IS NOT NULL AND lower(is_active) = 'true'
+"""
+
+SILVER_PAYMENTS_SQL = f"""
+SELECT payment_id, order_id, payment_method, {decimal_sql("amount")} AS amount, currency, status
+FROM payment_feed
+WHERE payment_id IS NOT NULL
+"""
+
+
+def _json_text(path: str) -> str:
+    return (f"regexp_replace(json_extract_string(doc, '{path}'), '^\\s+|\\s+$', '', 'g')")
+
+
+def _json_quantity(path: str) -> str:
+    t = _json_text(path)
+    return (f"CASE WHEN regexp_matches(trim({t}), {DECIMAL_SQL}) THEN "
+            f"CAST(abs(round(TRY_CAST(trim({t}) AS DECIMAL(38,6)), 0)) AS BIGINT) END")
+
+
+SILVER_JSON_FLATTEN_SQL = f"""
+SELECT file_name, CAST(line_no AS INTEGER) AS doc_no, CAST(0 AS INTEGER) AS record_pos,
+       {_json_text('$.TransactionID')} AS trans_id,
+       {_json_text('$.Order.OrderID')} AS order_id,
+       {_json_text('$.Order.OrderDate')} AS order_date,
+       {_json_text('$.Order.Customer.CustomerID')} AS customer_id,
+       {_json_text('$.Order.Customer.Name.FirstName')} || ' ' ||
+         coalesce({_json_text('$.Order.Customer.Name.LastLastName')},
+                  {_json_text('$.Order.Customer.Name.LastName')}) AS full_name,
+       {_json_text('$.Order.Customer.Email')} AS email,
+       {_json_text('$.Items.Item[0].SKU')} AS sku,
+       {_json_text('$.Items.Item[0].Description')} AS description,
+       {_json_quantity('$.Items.Item[0].Quantity')} AS quantity,
+       abs({decimal_sql(_json_text('$.Items.Item[0].UnitPrice.value'))}) AS unit_price,
+       {_json_text('$.Items.Item[0].UnitPrice.currency')} AS currency,
+       {_json_text('$.Payment.Method')} AS payment_method,
+       {decimal_sql(_json_text('$.Payment.Amount'))} AS amount,
+       ingested_at
+FROM txn_json
+WHERE json_valid(doc) AND ltrim(doc) LIKE '{{%'
+"""
