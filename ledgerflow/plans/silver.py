@@ -177,25 +177,26 @@ def _cleaned(flat: DataFrame, transaction_id, extra: tuple[str, ...]) -> DataFra
         *extra)
 
 
-def build_silver_transactions(flat: DataFrame, keep_missing_ids: bool = False,
-                              extra: tuple[str, ...] = ()) -> DataFrame:
-    """Clean shredded transactions: sentinels, amount flag, latest copy per key, email repair.
+# Dedup key of a prepared transaction row: the cleaned id plus the raw key values.
+TRANSACTION_DEDUP_KEY = ["transaction_id"] + [
+    f"raw_{k}" if k in ("customer_id", "email", "full_name", "sku", "description") else k
+    for k in TRANSACTION_KEY]
+TRANSACTION_TIEBREAK = ["order_id", "order_date"]
+
+
+def prepare_transactions(flat: DataFrame, keep_missing_ids: bool = False,
+                         extra: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(keyed, temporary) cleaned rows, both carrying the raw key columns.
 
     Records without a TransactionID element are dropped unless
     ``keep_missing_ids``. A blank or missing id becomes
     ``TEMP-<raw order id or UNK>-<token>``, the token being a hash of the
-    record's file, position and copy number: one per record and the same on
-    every run. Such rows never merge, so they skip the dedup shuffle; only the
-    few of them are numbered by copy.
+    record's file, position and copy number: one per record, the same on
+    every run. Only the few temporary rows are numbered by copy.
     """
     src = flat if keep_missing_ids else flat.filter(F.col("trans_id").isNotNull())
     is_temp = clean.blank_to_null("trans_id").isNull()
-
     keyed = _cleaned(src.filter(~is_temp), clean.blank_to_null("trans_id"), extra)
-    key = ["transaction_id"] + [f"raw_{k}" if f"raw_{k}" in keyed.columns else k
-                                for k in TRANSACTION_KEY]
-    latest = dedup.dedup_latest(keyed, key, "ingested_at", tiebreak=["order_id", "order_date"])
-
     temp_src = src.filter(is_temp)
     copy_w = Window.partitionBy("file_name", "doc_no", "record_pos").orderBy(
         *[F.col(c).asc_nulls_last() for c in temp_src.columns
@@ -203,13 +204,31 @@ def build_silver_transactions(flat: DataFrame, keep_missing_ids: bool = False,
     numbered = temp_src.withColumn("_copy", F.row_number().over(copy_w))
     token = clean.record_token("file_name", "doc_no", "record_pos", "_copy")
     temp = _cleaned(numbered, clean.synthetic_id("trans_id", "order_id", token), extra)
-    temp = temp.withColumn("row_num", F.lit(1).cast("bigint"))
+    return keyed, temp
+
+
+def dedup_transactions(rows: DataFrame) -> DataFrame:
+    """Latest ingested row per transaction key (ties: smallest order id, then date)."""
+    return dedup.dedup_latest(rows, TRANSACTION_DEDUP_KEY, "ingested_at",
+                              tiebreak=TRANSACTION_TIEBREAK).drop("row_num")
 
-    out = latest.unionByName(temp)
-    return out.select(
+
+def finish_transactions(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Output shape of Silver transactions: email repaired after the dedup, row_num 1."""
+    return rows.select(
         *TRANSACTION_COLUMNS[:5],
         clean.email_repair("email").alias("email"),
-        *TRANSACTION_COLUMNS[6:], *extra)
+        *TRANSACTION_COLUMNS[6:-1], F.lit(1).cast("bigint").alias("row_num"), *extra)
+
+
+def build_silver_transactions(flat: DataFrame, keep_missing_ids: bool = False,
+                              extra: tuple[str, ...] = ()) -> DataFrame:
+    """Clean shredded transactions: sentinels, amount flag, latest copy per key, email repair.
+
+    Temporary ids never merge, so those rows skip the dedup shuffle.
+    """
+    keyed, temp = prepare_transactions(flat, keep_missing_ids, extra)
+    return finish_transactions(dedup_transactions(keyed).unionByName(temp), extra)
 
 
 def silver_transactions_table(spark: SparkSession, root: str) -> DataFrame:

@@ -1,0 +1,78 @@
+"""Versioned tables: upserts that survive retries and restarts without a table format.
+
+A table is a folder of versions ``v=<n>``, each a complete Parquet copy written
+by batch ``n``. A batch reads the newest version below its own number and
+writes its own; a retried batch overwrites only its own version, so replays
+and restarts give the same result. Listing goes through the Hadoop file
+system of the path, so the same code runs on local disk or object storage.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerflow.operators import dedup
+
+
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Committed version numbers of a table, ascending (a version has a _SUCCESS marker)."""
+    fs, jpath = _fs_and_path(spark, table_dir)
+    if not fs.exists(jpath):
+        return []
+    found = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(
+                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name[2:]))
+    return sorted(found)
+
+
+def version_path(table_dir: str, version: int) -> str:
+    return f"{table_dir.rstrip('/')}/v={version:010d}"
+
+
+def latest_before(spark: SparkSession, table_dir: str, version: int) -> int | None:
+    older = [v for v in versions(spark, table_dir) if v < version]
+    return older[-1] if older else None
+
+
+def read_latest(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame | None:
+    """The newest committed version, or None if the table has none yet."""
+    found = versions(spark, table_dir)
+    if not found:
+        return None
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(version_path(table_dir, found[-1]))
+
+
+def commit(df: DataFrame, table_dir: str, version: int) -> str:
+    """Write ``df`` as version ``version`` (replacing a partial or earlier attempt)."""
+    path = version_path(table_dir, version)
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def upsert_latest(spark: SparkSession, table_dir: str, version: int, new_rows: DataFrame,
+                  keys: Sequence[str], ts: str, tiebreak: Sequence[str]) -> DataFrame:
+    """Merge ``new_rows`` into the table keeping the latest row per key; commit ``version``.
+
+    A row replaces the stored row with the same key when its ``ts`` is later
+    (ties to the smallest ``tiebreak`` columns) and is inserted otherwise.
+    Merging the same rows again changes nothing.
+    """
+    prev = latest_before(spark, table_dir, version)
+    merged = new_rows
+    if prev is not None:
+        merged = spark.read.parquet(version_path(table_dir, prev)).unionByName(new_rows)
+    latest = dedup.dedup_latest(merged, list(keys), ts, tiebreak=list(tiebreak)).drop("row_num")
+    commit(latest, table_dir, version)
+    return spark.read.parquet(version_path(table_dir, version))
