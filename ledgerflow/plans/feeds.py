@@ -55,11 +55,11 @@ def read_bronze(spark: SparkSession, root: str, bronze_name: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     """The raw XML documents (file_name, doc_no, ingested_at, src)."""
-    return lake.table_scan(spark, root, "txn_xml").select(
-        "file_name", F.col("doc_no").cast("int").alias("doc_no"), "ingested_at", "src")
+    return lake.spread(lake.table_scan(spark, root, "txn_xml").select(
+        "file_name", F.col("doc_no").cast("int").alias("doc_no"), "ingested_at", "src"))
 
 
 def read_json_lines(spark: SparkSession, root: str) -> DataFrame:
     """The raw JSON transaction lines (file_name, line_no, ingested_at, doc)."""
-    return lake.table_scan(spark, root, "txn_json").select(
-        "file_name", F.col("line_no").cast("int").alias("line_no"), "ingested_at", "doc")
+    return lake.spread(lake.table_scan(spark, root, "txn_json").select(
+        "file_name", F.col("line_no").cast("int").alias("line_no"), "ingested_at", "doc"))

@@ -172,39 +172,48 @@ def _cleaned(flat: DataFrame, transaction_id, extra: tuple[str, ...]) -> DataFra
         clean.blank_to_default("description", clean.NO_DESCRIPTION).alias("description"),
         "quantity", "unit_price", "currency", "payment_method", "amount", "ingested_at",
         clean.amount_quality_flag("amount").alias("amount_quality_status"),
-        *[F.col(k).alias(f"raw_{k}") for k in TRANSACTION_KEY if k in
-          ("customer_id", "email", "full_name", "sku", "description")],
+        *[F.col(k).alias(f"raw_{k}") for k in RAW_KEY_COLUMNS],
         *extra)
 
 
+# Key columns that the cleaning overwrites; the dedup uses their raw values.
+RAW_KEY_COLUMNS = ("customer_id", "email", "full_name", "sku", "description")
 # Dedup key of a prepared transaction row: the cleaned id plus the raw key values.
 TRANSACTION_DEDUP_KEY = ["transaction_id"] + [
-    f"raw_{k}" if k in ("customer_id", "email", "full_name", "sku", "description") else k
-    for k in TRANSACTION_KEY]
+    f"raw_{k}" if k in RAW_KEY_COLUMNS else k for k in TRANSACTION_KEY]
 TRANSACTION_TIEBREAK = ["order_id", "order_date"]
+_LINEAGE = ("file_name", "doc_no", "record_pos")
 
 
 def prepare_transactions(flat: DataFrame, keep_missing_ids: bool = False,
-                         extra: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """(keyed, temporary) cleaned rows, both carrying the raw key columns.
+                         extra: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned rows, latest copy per transaction key, raw key columns kept.
 
     Records without a TransactionID element are dropped unless
     ``keep_missing_ids``. A blank or missing id becomes
-    ``TEMP-<raw order id or UNK>-<token>``, the token being a hash of the
-    record's file, position and copy number: one per record, the same on
-    every run. Only the few temporary rows are numbered by copy.
+    ``TEMP-<raw order id or UNK>-<token>``, the token hashing the record's
+    file, position and copy number, so it is one per record and the same on
+    every run. One window does both jobs: over the dedup key, it keeps the
+    newest row of a keyed transaction, and numbers the copies of a record
+    that has no id (copies share the key, distinct records never do).
     """
     src = flat if keep_missing_ids else flat.filter(F.col("trans_id").isNotNull())
     is_temp = clean.blank_to_null("trans_id").isNull()
-    keyed = _cleaned(src.filter(~is_temp), clean.blank_to_null("trans_id"), extra)
-    temp_src = src.filter(is_temp)
-    copy_w = Window.partitionBy("file_name", "doc_no", "record_pos").orderBy(
-        *[F.col(c).asc_nulls_last() for c in temp_src.columns
-          if c not in ("file_name", "doc_no", "record_pos")])
-    numbered = temp_src.withColumn("_copy", F.row_number().over(copy_w))
-    token = clean.record_token("file_name", "doc_no", "record_pos", "_copy")
-    temp = _cleaned(numbered, clean.synthetic_id("trans_id", "order_id", token), extra)
-    return keyed, temp
+    base_id = F.when(is_temp, F.concat(F.lit("TEMP-"), F.coalesce("order_id", F.lit("UNK")),
+                                       F.lit("-"), clean.record_token(*_LINEAGE)))
+    base_id = base_id.otherwise(clean.blank_to_null("trans_id"))
+    rows = _cleaned(src.withColumn("_temp", is_temp).withColumn("raw_order_id", F.col("order_id")),
+                    base_id, extra + ("_temp", "raw_order_id") + _LINEAGE)
+    w = Window.partitionBy(*TRANSACTION_DEDUP_KEY).orderBy(
+        F.col("ingested_at").desc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in TRANSACTION_TIEBREAK])
+    ranked = rows.withColumn("_rn", F.row_number().over(w)).filter(
+        (F.col("_rn") == 1) | F.col("_temp"))
+    temp_id = F.concat(F.lit("TEMP-"), F.coalesce("raw_order_id", F.lit("UNK")), F.lit("-"),
+                       clean.record_token(*_LINEAGE, "_rn"))
+    final_id = F.when(F.col("_temp"), temp_id).otherwise(F.col("transaction_id"))
+    return ranked.withColumn("transaction_id", final_id).drop(
+        "_rn", "_temp", "raw_order_id", *_LINEAGE)
 
 
 def dedup_transactions(rows: DataFrame) -> DataFrame:
@@ -223,12 +232,8 @@ def finish_transactions(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFra
 
 def build_silver_transactions(flat: DataFrame, keep_missing_ids: bool = False,
                               extra: tuple[str, ...] = ()) -> DataFrame:
-    """Clean shredded transactions: sentinels, amount flag, latest copy per key, email repair.
-
-    Temporary ids never merge, so those rows skip the dedup shuffle.
-    """
-    keyed, temp = prepare_transactions(flat, keep_missing_ids, extra)
-    return finish_transactions(dedup_transactions(keyed).unionByName(temp), extra)
+    """Clean shredded transactions: sentinels, amount flag, latest copy per key, email repair."""
+    return finish_transactions(prepare_transactions(flat, keep_missing_ids, extra), extra)
 
 
 def silver_transactions_table(spark: SparkSession, root: str) -> DataFrame:

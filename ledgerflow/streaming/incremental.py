@@ -165,8 +165,7 @@ def upsert_transactions(spark: SparkSession, state_dir: str, version: int,
     ingested later and is inserted otherwise; replaying records changes
     nothing, temporary ids included, since their tokens are stable.
     """
-    keyed, temp = silver.prepare_transactions(flat)
-    return state.upsert_latest(spark, state_dir, version, keyed.unionByName(temp),
+    return state.upsert_latest(spark, state_dir, version, silver.prepare_transactions(flat),
                                silver.TRANSACTION_DEDUP_KEY, "ingested_at",
                                silver.TRANSACTION_TIEBREAK)
 
