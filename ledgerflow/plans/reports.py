@@ -768,3 +768,107 @@ def _scorecard_sql(table: str, columns: Sequence[str]) -> str:
 
 FILE_QUALITY_SCORECARD_SQL = "\nUNION ALL\n".join(
     _scorecard_sql(raw, layout) for raw, layout, _ in feeds.FEEDS.values())
+
+# Reports over Gold and Silver, stated in plain SQL (DuckDB dialect) over views named
+# fact_sales, silver_transactions, transactions_all_sources, silver_orders,
+# silver_customers, silver_products, silver_payments and dim_customers.
+
+_CENTS = "CAST(sum(CAST({c} AS DECIMAL(18,2))) AS DECIMAL(18,2))"
+_ZERO_CENTS = "coalesce(" + _CENTS + ", CAST(0 AS DECIMAL(18,2)))"
+
+SALES_BY_DIMENSION_FROM_FACT_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{d}' AS dimension, {d} AS dim_value, currency, count(*) AS sales_count,
+       {_CENTS.format(c="amount")} AS amount_total,
+       count(*) FILTER (WHERE amount_quality_status IS DISTINCT FROM 'OK') AS flagged_count
+FROM fact_sales GROUP BY {d}, currency""" for d in ("channel", "order_status", "loyalty_tier"))
+
+SALES_BY_MONTH_CURRENCY_FROM_FACT_SQL = f"""
+SELECT strftime(order_date, '%Y-%m') AS month, currency, count(*) AS sales_count,
+       {_ZERO_CENTS.format(c="CASE WHEN amount_quality_status = 'OK' THEN amount END")} AS amount_ok,
+       {_ZERO_CENTS.format(c="CASE WHEN amount_quality_status <> 'OK' THEN amount END")}
+         AS amount_flagged
+FROM fact_sales GROUP BY 1, 2"""
+
+CHANNEL_MIX_BY_TIER_FROM_FACT_SQL = """
+SELECT loyalty_tier, channel, count(*) AS sales_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY loyalty_tier) AS tier_share
+FROM fact_sales GROUP BY 1, 2"""
+
+QUALITY_REVIEW_FROM_SILVER_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{name}' AS check_name, count(*) FILTER (WHERE {cond}) AS row_count,
+       {_CENTS.format(c=f"CASE WHEN {cond} THEN amount END")} AS amount_total
+FROM silver_transactions""" for name, cond in (
+    ("sentinel_date", "order_date = DATE '1900-01-01'"),
+    ("temp_id", "transaction_id LIKE 'TEMP-%'"),
+    ("unknown_order", "order_id = 'UNKNOWN_Order'"),
+    ("missing_revenue", "amount_quality_status = 'ERROR: Missing Revenue'"),
+    ("zero_or_negative", "amount_quality_status = 'WARNING: Zero or Negative Value'"),
+    ("all", "true")))
+
+GUEST_CHECKOUT_SHARE_FROM_SILVER_SQL = f"""
+SELECT strftime(order_date, '%Y-%m') AS month, count(*) AS transactions,
+       count(*) FILTER (WHERE customer_id = 'A00000000') AS guest_transactions,
+       count(*) FILTER (WHERE customer_id = 'A00000000') / count(*) AS guest_share,
+       {_ZERO_CENTS.format(c="CASE WHEN customer_id = 'A00000000' THEN amount END")}
+         AS guest_amount
+FROM silver_transactions WHERE order_date <> DATE '1900-01-01' GROUP BY 1"""
+
+REVENUE_LOST_TO_GRAIN_FROM_SILVER_SQL = f"""
+WITH s AS (SELECT currency, count(*) AS n, {_CENTS.format(c="amount")} AS amt
+           FROM silver_transactions GROUP BY currency),
+f AS (SELECT currency, count(*) AS n, {_CENTS.format(c="amount")} AS amt
+      FROM fact_sales GROUP BY currency)
+SELECT coalesce(s.currency, f.currency) AS currency, CAST(coalesce(s.n, 0) AS BIGINT) AS silver_rows,
+       CAST(coalesce(f.n, 0) AS BIGINT) AS fact_rows,
+       coalesce(s.amt, 0)::DECIMAL(18,2) AS silver_amount,
+       coalesce(f.amt, 0)::DECIMAL(18,2) AS fact_amount,
+       (coalesce(s.amt, 0) - coalesce(f.amt, 0))::DECIMAL(18,2) AS lost
+FROM s FULL JOIN f ON s.currency IS NOT DISTINCT FROM f.currency"""
+
+TOP_CUSTOMERS_FROM_SILVER_SQL = f"""
+WITH per AS (
+    SELECT currency, customer_id, {_CENTS.format(c="amount")} AS revenue, count(*) AS transactions
+    FROM silver_transactions
+    WHERE amount_quality_status = 'OK' AND customer_id NOT IN ('UNKNOWN_CUSTID', 'A00000000')
+    GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY currency
+                                   ORDER BY revenue DESC NULLS LAST, customer_id) AS rank
+      FROM per)
+SELECT currency, CAST(rank AS INTEGER) AS rank, r.customer_id,
+       (SELECT min(loyalty_tier) FROM dim_customers d WHERE d.customer_id = r.customer_id)
+         AS loyalty_tier, revenue, transactions
+FROM r WHERE rank <= 20"""
+
+CUSTOMER_SUMMARY_FROM_SILVER_SQL = f"""
+SELECT customer_id, count(*) AS transactions,
+       count(DISTINCT CASE WHEN order_id <> 'UNKNOWN_Order' THEN order_id END) AS orders,
+       {_ZERO_CENTS.format(c="CASE WHEN amount_quality_status = 'OK' AND currency = 'USD' THEN amount END")}
+         AS revenue_usd,
+       min(CASE WHEN order_date <> DATE '1900-01-01' THEN order_date END) AS first_order,
+       max(CASE WHEN order_date <> DATE '1900-01-01' THEN order_date END) AS last_order
+FROM transactions_all_sources GROUP BY customer_id"""
+
+ORPHAN_REFERENCES_FROM_SILVER_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{name}' AS reference,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM {tbl} x WHERE x.{rcol} = t.{tcol}))
+         AS unmatched,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM {tbl} x WHERE x.{rcol} = t.{tcol})
+                        AND t.{tcol} = '{sentinel}') AS sentinel,
+       {_ZERO_CENTS.format(c=f"CASE WHEN NOT EXISTS (SELECT 1 FROM {tbl} x WHERE x.{rcol} = t.{tcol}) THEN amount END")}
+         AS amount_total
+FROM silver_transactions t""" for name, tcol, tbl, rcol, sentinel in (
+    ("customer", "customer_id", "silver_customers", "customer_id", "UNKNOWN_CUSTID"),
+    ("order", "order_id", "silver_orders", "order_id", "UNKNOWN_Order"),
+    ("payment", "order_id", "silver_payments", "order_id", "UNKNOWN_Order"),
+    ("product", "sku", "silver_products", "sku", "UNKNOWN_SKU")))
+
+ORDERS_WITHOUT_TRANSACTIONS_FROM_SILVER_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY order_id
+                                        ORDER BY ingested_at DESC, order_status NULLS LAST) AS rn
+           FROM silver_orders)
+SELECT order_id, (SELECT count(*) FROM silver_orders o WHERE o.order_id = r.order_id) AS order_rows,
+       order_status AS latest_status,
+       (SELECT min(order_date) FROM silver_orders o WHERE o.order_id = r.order_id) AS order_date
+FROM r
+WHERE rn = 1 AND order_id NOT IN (SELECT order_id FROM transactions_all_sources
+                                  WHERE order_id IS NOT NULL)"""
