@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import dedup, relational
 from ledgerflow.plans import silver
+from ledgerflow.sources import lake
 
 FACT_COLUMNS = ("transaction_id", "order_id", "order_date", "amount", "currency",
                 "customer_name", "email", "loyalty_tier", "customer_status", "order_status",
@@ -89,7 +90,8 @@ def build_dim_products(products: DataFrame) -> DataFrame:
 
 
 def fact_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, ...]:
-    return (silver.silver_transactions_table(spark, root),
+    """Silver inputs of the fact; transactions are materialized since the fact reads them twice."""
+    return (lake.materialize(silver.silver_transactions_table(spark, root)),
             silver.silver_customers_table(spark, root),
             silver.silver_orders_table(spark, root),
             silver.silver_products_table(spark, root),

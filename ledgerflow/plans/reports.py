@@ -17,6 +17,7 @@ from ledgerflow.functions import clean
 from ledgerflow.operators import dedup, relational
 from ledgerflow.operators import xml as OX
 from ledgerflow.plans import feeds, gold, silver
+from ledgerflow.sources import lake
 
 GUEST_CUSTOMER = "A00000000"
 
@@ -407,7 +408,7 @@ def build_transaction_duplicate_profile(flat: DataFrame, txn: DataFrame) -> Data
 
 
 def transaction_duplicate_profile_table(spark: SparkSession, root: str) -> DataFrame:
-    flat = silver.silver_xml_flatten_table(spark, root)
+    flat = lake.materialize(silver.silver_xml_flatten_table(spark, root))
     return build_transaction_duplicate_profile(flat, silver.build_silver_transactions(flat))
 
 
@@ -592,7 +593,6 @@ def build_file_quality(raw: DataFrame, feed: str, columns: Sequence[str]) -> Dat
 
 
 def file_quality_scorecard_table(spark: SparkSession, root: str) -> DataFrame:
-    from ledgerflow.sources import lake
     parts = []
     for _, (raw_name, layout, _) in feeds.FEEDS.items():
         parts.append(build_file_quality(lake.table_scan(spark, root, raw_name), raw_name, layout))

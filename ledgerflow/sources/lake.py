@@ -33,6 +33,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back from there.
+
+    For an intermediate that a plan uses more than once (so the costly work
+    behind it runs once) and to cut long lineage: a lost executor recomputes
+    from the written copy, not from the raw files.
+    """
+    from ledgerflow.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def table_replace(df: DataFrame, root: str, name: str) -> str:
     """Replace a table with a query result (full refresh). Returns its path.
 
