@@ -17,6 +17,7 @@ from ledgerflow.functions import clean
 from ledgerflow.operators import dedup, relational
 from ledgerflow.operators import xml as OX
 from ledgerflow.plans import feeds, gold, silver
+from ledgerflow.session import scratch_path
 from ledgerflow.sources import lake
 
 GUEST_CUSTOMER = "A00000000"
@@ -420,7 +421,13 @@ def build_review_sample(flat: DataFrame, rate: float = 0.01, seed: int = 2024010
     its record with the smallest hash, found by a per-file partial aggregate.
     """
     rows = flat.filter(F.col("trans_id").isNotNull())
-    token = clean.record_token("file_name", "doc_no", "record_pos")
+    # Copies of one record are numbered as Silver numbers them, so a temporary
+    # id here is the id the record has in Silver transactions.
+    copy_w = Window.partitionBy("file_name", "doc_no", "record_pos").orderBy(
+        *[F.col(c).asc_nulls_last() for c in rows.columns
+          if c not in ("file_name", "doc_no", "record_pos")])
+    rows = rows.withColumn("_copy", F.row_number().over(copy_w))
+    token = clean.record_token("file_name", "doc_no", "record_pos", "_copy")
     cleaned = rows.select(
         "file_name", "doc_no", "record_pos",
         clean.synthetic_id("trans_id", "order_id", token).alias("transaction_id"),
@@ -600,8 +607,16 @@ def file_quality_scorecard_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def purge_header_rows_table(spark: SparkSession, root: str) -> DataFrame:
+    """Client C customers without repeated header lines, written to a new location.
+
+    The source table is left untouched; the cleaned copy goes to a fresh
+    folder below the shared checkpoint folder and is read back from there.
+    """
     raw = feeds.read_bronze(spark, root, "bronze_customers_c")
-    return relational.purge_header_rows(raw, ["customer_id", "customer_name", "email"])
+    purged = relational.purge_header_rows(raw, ["customer_id", "customer_name", "email"])
+    target = scratch_path(spark, "purge_header_rows")
+    purged.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 # ------------------------------------------------------------- XML diagnostics
