@@ -23,13 +23,17 @@ def _transaction_side(txn: DataFrame) -> DataFrame:
                       "amount_quality_status", "customer_id", "sku")
 
 
+# Share of the transaction rows from which one join key counts as hot and is salted.
+HOT_KEY_SHARE = 0.01
+
+
 def enrich(t: DataFrame, customers: DataFrame, orders: DataFrame, products: DataFrame,
-           payments: DataFrame) -> DataFrame:
+           payments: DataFrame, hot_share: float | None = HOT_KEY_SHARE) -> DataFrame:
     """Left-join transactions to the four Silver lookups (rows may multiply).
 
-    The two order-keyed joins run last and back to back, so the transactions
-    are shuffled by order id once and the grain window after them needs no
-    further exchange.
+    The guest account, gift-card SKU and sentinel ids can each hold a large
+    share of the transactions; keys above ``hot_share`` of the rows are
+    salted so no single task receives them all.
     """
     return relational.join_left_enrich(t, [
         (customers, "customer_id", [F.col("loyalty_tier"),
@@ -37,7 +41,7 @@ def enrich(t: DataFrame, customers: DataFrame, orders: DataFrame, products: Data
         (products, "sku", ["product_name", "category"]),
         (orders, "order_id", ["order_status", "channel"]),
         (payments, "order_id", ["payment_method", "status"]),
-    ])
+    ], hot_share=hot_share)
 
 
 def build_fact_sales(txn: DataFrame, customers: DataFrame, orders: DataFrame,
