@@ -41,17 +41,20 @@ class LoadResult:
     quarantine: str
 
 
-def _glob_paths(stage_dir: str, bronze_name: str) -> str:
-    return os.path.join(stage_dir, FEED_FILES[bronze_name])
+def _glob_paths(stage_dir: str, bronze_name: str, patterns: dict | None = None) -> str:
+    """Files of one feed in the stage: the feed's name pattern, or one given in ``patterns``."""
+    return os.path.join(stage_dir, (patterns or FEED_FILES).get(bronze_name,
+                                                                FEED_FILES[bronze_name]))
 
 
 def parse_csv_feed(spark: SparkSession, stage_dir: str, bronze_name: str,
-                   load_times: DataFrame | None = None,
-                   options: dict | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+                   load_times: DataFrame | None = None, options: dict | None = None,
+                   patterns: dict | None = None,
+                   batch_ts=None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(parsed lines, Bronze rows, quarantine rows) of one CSV feed in the stage."""
     _, layout, numeric = feeds.FEEDS[bronze_name]
-    parsed = files.ingest_csv(spark, _glob_paths(stage_dir, bronze_name), layout, options,
-                              load_times)
+    parsed = files.ingest_csv(spark, _glob_paths(stage_dir, bronze_name, patterns), layout,
+                              options, load_times, batch_ts)
     good, rejects = files.split_rejects(parsed)
     good = feeds.ingest_try_cast(good.select(*layout, "file_name", "ingested_at"), numeric)
     quarantine = rejects.select(F.lit(bronze_name).alias("source"), "file_name",
@@ -60,11 +63,12 @@ def parse_csv_feed(spark: SparkSession, stage_dir: str, bronze_name: str,
     return parsed, good, quarantine
 
 
-def parse_xml_feed(spark: SparkSession, stage_dir: str,
-                   load_times: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def parse_xml_feed(spark: SparkSession, stage_dir: str, load_times: DataFrame | None = None,
+                   patterns: dict | None = None,
+                   batch_ts=None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(flagged documents, good documents, quarantine rows) of the XML transaction files."""
     flagged = files.ingest_xml_flagged(
-        spark, _glob_paths(stage_dir, "bronze_transactions_xml"), load_times)
+        spark, _glob_paths(stage_dir, "bronze_transactions_xml", patterns), load_times, batch_ts)
     good = flagged.filter("is_valid").drop("is_valid")
     quarantine = flagged.filter(~F.col("is_valid")).select(
         F.lit("bronze_transactions_xml").alias("source"), "file_name",
@@ -72,11 +76,13 @@ def parse_xml_feed(spark: SparkSession, stage_dir: str,
     return flagged, good, quarantine
 
 
-def parse_json_feed(spark: SparkSession, stage_dir: str,
-                    load_times: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def parse_json_feed(spark: SparkSession, stage_dir: str, load_times: DataFrame | None = None,
+                    patterns: dict | None = None,
+                    batch_ts=None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(flagged lines, valid lines, quarantine rows) of the JSON transaction files."""
     flagged = files.ingest_json_flagged(
-        spark, _glob_paths(stage_dir, "bronze_transactions_json"), load_times)
+        spark, _glob_paths(stage_dir, "bronze_transactions_json", patterns), load_times,
+        batch_ts)
     good = flagged.filter("is_valid").drop("is_valid")
     quarantine = flagged.filter(~F.col("is_valid")).select(
         F.lit("bronze_transactions_json").alias("source"), "file_name",
@@ -85,24 +91,53 @@ def parse_json_feed(spark: SparkSession, stage_dir: str,
 
 
 def parse_feed(spark: SparkSession, stage_dir: str, bronze_name: str,
-               load_times: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(parsed base, Bronze rows, quarantine rows) of one feed in the stage."""
+               load_times: DataFrame | None = None, patterns: dict | None = None,
+               batch_ts=None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(parsed base, Bronze rows, quarantine rows) of one feed in the stage.
+
+    Rows are stamped with their file's time from ``load_times`` when given,
+    else with ``batch_ts`` (default: the time of the load).
+    """
+    if not files.has_files(spark, _glob_paths(stage_dir, bronze_name, patterns)):
+        return _empty_feed(spark, bronze_name)
+    if bronze_name == "bronze_transactions_xml":
+        return parse_xml_feed(spark, stage_dir, load_times, patterns, batch_ts)
+    if bronze_name == "bronze_transactions_json":
+        return parse_json_feed(spark, stage_dir, load_times, patterns, batch_ts)
+    return parse_csv_feed(spark, stage_dir, bronze_name, load_times, None, patterns, batch_ts)
+
+
+def bronze_schema(bronze_name: str) -> str:
+    """DDL schema of a Bronze table."""
     if bronze_name == "bronze_transactions_xml":
-        return parse_xml_feed(spark, stage_dir, load_times)
+        return "file_name string, doc_no int, ingested_at timestamp_ntz, src string"
     if bronze_name == "bronze_transactions_json":
-        return parse_json_feed(spark, stage_dir, load_times)
-    return parse_csv_feed(spark, stage_dir, bronze_name, load_times)
+        return "file_name string, line_no int, ingested_at timestamp_ntz, doc string"
+    _, layout, numeric = feeds.FEEDS[bronze_name]
+    cols = ", ".join(f"{c} {'double' if c in numeric else 'string'}" for c in layout)
+    return f"{cols}, file_name string, ingested_at timestamp_ntz"
+
+
+QUARANTINE_SCHEMA = ("source string, file_name string, position int, "
+                     "ingested_at timestamp_ntz, record string")
+
+
+def _empty_feed(spark: SparkSession, bronze_name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    good = spark.createDataFrame([], bronze_schema(bronze_name))
+    return good, good, spark.createDataFrame([], QUARANTINE_SCHEMA)
 
 
 def load_feed(spark: SparkSession, stage_dir: str, lake_dir: str, bronze_name: str,
-              load_times: DataFrame | None = None) -> LoadResult:
+              load_times: DataFrame | None = None, patterns: dict | None = None,
+              batch_ts=None) -> LoadResult:
     """Replace Bronze table ``bronze_name`` and its quarantine table.
 
     The parsed files are kept (memory, then disk) while both outputs are
     written, so each file is read once; a lost block is recomputed from the
     staged files.
     """
-    base, good, quarantine = parse_feed(spark, stage_dir, bronze_name, load_times)
+    base, good, quarantine = parse_feed(spark, stage_dir, bronze_name, load_times, patterns,
+                                        batch_ts)
     base.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         table = lake.table_replace(good, lake_dir, bronze_name)

@@ -19,8 +19,13 @@ BRONZE_TABLES = tuple(bronze.FEED_FILES)
 
 
 def refresh(spark: SparkSession, stage_dir: str, lake_dir: str,
-            load_times: DataFrame | None = None) -> DataFrame:
-    """Rebuild every table from the staged files; one row per table with its row count."""
+            load_times: DataFrame | None = None, patterns: dict | None = None,
+            batch_ts=None) -> DataFrame:
+    """Rebuild every table from the staged files; one row per table with its row count.
+
+    ``patterns`` overrides the file-name pattern of a feed (see ``bronze.FEED_FILES``);
+    ``load_times`` or ``batch_ts`` set the load time stamped on Bronze rows.
+    """
     counts: list[tuple[str, int]] = []
 
     def write(name: str, df: DataFrame) -> DataFrame:
@@ -30,7 +35,7 @@ def refresh(spark: SparkSession, stage_dir: str, lake_dir: str,
         return written
 
     for name in BRONZE_TABLES:
-        bronze.load_feed(spark, stage_dir, lake_dir, name, load_times)
+        bronze.load_feed(spark, stage_dir, lake_dir, name, load_times, patterns, batch_ts)
         counts.append((name, lake.table_scan(spark, lake_dir, name).count()))
     counts.append((bronze.QUARANTINE, bronze.read_quarantine(spark, lake_dir).count()))
 

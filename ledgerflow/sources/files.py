@@ -24,6 +24,15 @@ NO_NULL_TEXT = "\u0000"
 DOCUMENT_SEPARATOR = r"\r?\n[ \t]*\r?\n"
 
 
+def has_files(spark: SparkSession, pattern: str) -> bool:
+    """True when a path pattern matches at least one file (listed through Hadoop)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(path)
+    return found is not None and len(found) > 0
+
+
 def file_name_col() -> Column:
     """Name of the file a row was read from."""
     return F.col("_metadata.file_name")
