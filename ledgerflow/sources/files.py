@@ -96,9 +96,16 @@ def ingest_csv(spark: SparkSession, paths: Sequence[str] | str, columns: Sequenc
 
 
 def split_rejects(parsed: DataFrame, text_col: str = CORRUPT) -> tuple[DataFrame, DataFrame]:
-    """(good rows without the reject column, rejects as file_name, ingested_at, record)."""
-    good = parsed.filter(F.col(text_col).isNull()).drop(text_col)
-    rejects = parsed.filter(F.col(text_col).isNotNull()).select(
+    """(good rows without the reject column, rejects as file_name, ingested_at, record).
+
+    Spark refuses a file query whose only data column is the reject column
+    (as a bare count would be), so each filter also reads the first data
+    column through a condition that always holds.
+    """
+    first = next(c for c in parsed.columns if c not in (text_col, "file_name", "ingested_at"))
+    keep_first = F.length(F.coalesce(F.col(first), F.lit(""))) >= 0
+    good = parsed.filter(F.col(text_col).isNull() & keep_first).drop(text_col)
+    rejects = parsed.filter(F.col(text_col).isNotNull() & keep_first).select(
         "file_name", "ingested_at", F.col(text_col).alias("record"))
     return good, rejects
 
