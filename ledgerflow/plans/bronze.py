@@ -156,3 +156,15 @@ def write_quarantine(rejects: DataFrame, lake_dir: str, bronze_name: str) -> str
 def read_quarantine(spark: SparkSession, lake_dir: str) -> DataFrame:
     """All quarantined rows of every feed loaded into ``lake_dir``."""
     return spark.read.parquet(lake.table_path(lake_dir, f"{QUARANTINE}_*"))
+
+
+def quarantine_report(quarantine: DataFrame) -> DataFrame:
+    """Rejected records per feed and file, with the first position and the texts kept aside.
+
+    Counts come from a partial-aggregated group-by; the texts stay in the
+    quarantine table itself for the sender.
+    """
+    return quarantine.groupBy("source", "file_name").agg(
+        F.count(F.lit(1)).alias("rejected"),
+        F.min("position").alias("first_position"),
+        F.min("ingested_at").alias("ingested_at"))

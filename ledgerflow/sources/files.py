@@ -110,6 +110,30 @@ def split_rejects(parsed: DataFrame, text_col: str = CORRUPT) -> tuple[DataFrame
     return good, rejects
 
 
+def ingest_skip_bad_rows(spark: SparkSession, paths: Sequence[str] | str,
+                         columns: Sequence[str], on_error: str = "continue",
+                         allow_ragged: bool = False, options: dict | None = None,
+                         load_times: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Load CSV files past bad records: (good rows, rejects).
+
+    ``on_error="continue"`` keeps going and returns the malformed lines as
+    rejects; ``"abort"`` fails the load on the first malformed line. With
+    ``allow_ragged`` a wrong field count is not an error: missing fields are
+    NULL and extra fields are dropped.
+    """
+    if on_error not in ("continue", "abort"):
+        raise ValueError(f"on_error must be 'continue' or 'abort', not {on_error!r}")
+    opts = dict(options or {})
+    if on_error == "abort":
+        opts["mode"] = "FAILFAST"
+    parsed = ingest_csv(spark, paths, columns, opts, load_times)
+    if allow_ragged:
+        empty = parsed.filter(F.lit(False)).select("file_name", "ingested_at",
+                                                   F.col(CORRUPT).alias("record"))
+        return parsed.drop(CORRUPT), empty
+    return split_rejects(parsed)
+
+
 def ingest_file_list(spark: SparkSession, directory: str, names: Sequence[str],
                      columns: Sequence[str], options: dict | None = None,
                      load_times: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
