@@ -48,21 +48,6 @@ def path_text_sql(node: str, path: Sequence[str]) -> str:
                           if len(path) > 1 else f"{node}.{_q(path[0])}")
 
 
-def first_text(arr: Column) -> Column:
-    """Text of the first element of a parsed tag array.
-
-    NULL when the tag is absent; '' when it is present but empty.
-    """
-    return (F.when(arr.isNull(), F.lit(None).cast("string"))
-            .when(F.size(arr) == 0, F.lit(""))
-            .otherwise(F.get(arr, 0).cast("string")))
-
-
-def first(arr: Column) -> Column:
-    """First element of a parsed element array (a struct), NULL if absent."""
-    return F.get(arr, 0)
-
-
 def path_text(node: str, path: Sequence[str]) -> Column:
     """Trimmed text at ``a/b/c`` below the struct column ``node``."""
     return F.expr(path_text_sql(_q(node), path))

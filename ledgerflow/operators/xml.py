@@ -196,7 +196,8 @@ def flatten_documents(docs: DataFrame, all_items: bool = False) -> DataFrame:
     lineage = [F.col("file_name"), F.col("doc_no").cast("int").alias("doc_no"),
                F.col("record_pos").cast("int").alias("record_pos")]
     if not all_items:
-        return records.select(*lineage, *shred_fields(), F.col("ingested_at"))
+        return records.select(*lineage, *shred_fields(), F.col("ingested_at")).select(
+            *FLAT_COLUMNS)
     items = F.coalesce(X.path_node("rec", ("Items",)).getField("Item"),
                        X.path_node("doc", ("Items",)).getField("Item"))
     exploded = records.select("*", F.posexplode_outer(items).alias("item_pos", "item"))

@@ -16,8 +16,6 @@ from ledgerflow.operators import json as OJ
 from ledgerflow.operators import xml as OX
 from ledgerflow.plans import feeds
 
-CUSTOMER_COLUMNS = ("customer_id", "full_name", "clean_email", "loyalty_tier", "signup_source",
-                    "is_active", "ingested_at", "row_num")
 TRANSACTION_COLUMNS = ("transaction_id", "order_id", "order_date", "customer_id", "full_name",
                        "email", "sku", "description", "quantity", "unit_price", "currency",
                        "payment_method", "amount", "ingested_at", "amount_quality_status",

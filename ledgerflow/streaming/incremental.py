@@ -79,8 +79,6 @@ def csv_file_stream(spark: SparkSession, source_dir: str, glob: str, columns: Se
 # ------------------------------------------------------------ Bronze loads
 
 DOCUMENT_SCHEMA = "file_name string, doc_no int, ingested_at timestamp_ntz, src string"
-QUARANTINE_SCHEMA = ("source string, file_name string, position int, "
-                     "ingested_at timestamp_ntz, record string")
 
 
 def xml_load_batch(lake_dir: str, load_times: DataFrame | None = None) -> BatchFn:
