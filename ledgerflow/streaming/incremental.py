@@ -11,6 +11,7 @@ own output instead of adding to it.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -226,21 +227,35 @@ def customers_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
     return silver.clean_customers(kept)
 
 
-def incremental_by_period(spark: SparkSession, tables: Sequence[DataFrame],
-                          period: str, upsert: Callable[[int, Sequence[DataFrame]], object]) -> None:
-    """Feed tables to ``upsert`` one load period at a time, oldest first.
+def _period_bounds(first_day: dt.date, period: str) -> tuple[dt.datetime, dt.datetime]:
+    start = dt.datetime(first_day.year, first_day.month, first_day.day)
+    if period == "day":
+        return start, start + dt.timedelta(days=1)
+    if period == "month":
+        nxt = dt.datetime(start.year + start.month // 12, start.month % 12 + 1, 1)
+        return start, nxt
+    raise ValueError(f"period must be 'day' or 'month', not {period!r}")
 
-    ``period`` is a date format of ``ingested_at`` ('yyyy-MM-dd' for days,
-    'yyyy-MM' for months). The list of periods is small (one entry per
-    period), so it is the only thing collected to the driver.
+
+def incremental_by_period(spark: SparkSession, tables: Sequence[DataFrame], period: str,
+                          upsert: Callable[[int, Sequence[DataFrame]], object]) -> None:
+    """Feed tables to ``upsert`` one load period ('day' or 'month') at a time, oldest first.
+
+    Each batch selects its rows with a range on ``ingested_at``, which the
+    Parquet scan pushes down (row groups outside the range are skipped). The
+    list of periods (one entry per period) is the only thing collected.
     """
-    keys = None
+    unit = {"day": "DAY", "month": "MONTH"}[period]
+    starts = None
     for t in tables:
-        k = t.select(F.date_format("ingested_at", period).alias("p")).distinct()
-        keys = k if keys is None else keys.unionByName(k)
-    periods = sorted(r.p for r in keys.distinct().collect())
-    for version, p in enumerate(periods, start=1):
-        upsert(version, [t.filter(F.date_format("ingested_at", period) == p) for t in tables])
+        k = t.select(F.to_date(F.date_trunc(unit, "ingested_at")).alias("p")).distinct()
+        starts = k if starts is None else starts.unionByName(k)
+    periods = sorted(r.p for r in starts.distinct().collect())
+    for version, first_day in enumerate(periods, start=1):
+        lo, hi = _period_bounds(first_day, period)
+        in_period = ((F.col("ingested_at") >= F.lit(lo).cast("timestamp_ntz"))
+                     & (F.col("ingested_at") < F.lit(hi).cast("timestamp_ntz")))
+        upsert(version, [t.filter(in_period) for t in tables])
 
 
 # ------------------------------------------------------------ order streams
