@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions import clean
+from ledgerflow.operators import dedup
 from ledgerflow.operators import xml as OX
 from ledgerflow.plans import bronze, feeds, silver
 from ledgerflow.sources import files
@@ -157,20 +158,21 @@ def read_bronze_csv(spark: SparkSession, lake_dir: str, bronze_name: str) -> Dat
 # ------------------------------------------------------------ Silver upserts
 
 def upsert_transactions(spark: SparkSession, state_dir: str, version: int,
-                        flat: DataFrame) -> DataFrame:
-    """Merge newly shredded records into the stored Silver transactions (raw keys kept).
+                        flat: DataFrame) -> None:
+    """Merge newly shredded records into Silver transactions (merge on read).
 
     A record replaces the stored row with the same dedup key when it was
     ingested later and is inserted otherwise; replaying records changes
-    nothing, temporary ids included, since their tokens are stable.
+    nothing, temporary ids included, since their tokens are stable. The batch
+    only writes its own prepared rows.
     """
-    return state.upsert_latest(spark, state_dir, version, silver.prepare_transactions(flat),
-                               silver.TRANSACTION_DEDUP_KEY, "ingested_at",
-                               silver.TRANSACTION_TIEBREAK)
+    state.merge_on_read_upsert(spark, state_dir, version, silver.prepare_transactions(flat),
+                               silver.dedup_transactions)
 
 
 def transactions_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    return silver.finish_transactions(state.read_latest(spark, state_dir))
+    return silver.finish_transactions(
+        state.read_merged(spark, state_dir, silver.dedup_transactions))
 
 
 def stream_transactions_to_silver(spark: SparkSession, source_dir: str, lake_dir: str,
@@ -193,9 +195,9 @@ def stream_transactions_to_silver(spark: SparkSession, source_dir: str, lake_dir
             F.lit("bronze_transactions_xml").alias("source"), "file_name",
             F.col("doc_no").alias("position"), "ingested_at", F.col("src").alias("record")),
             rejects, batch_id)
-        merged = upsert_transactions(spark, state_dir, batch_id, OX.flatten_documents(docs))
+        upsert_transactions(spark, state_dir, batch_id, OX.flatten_documents(docs))
         if daily_totals:
-            state.commit(build_sales_by_load_day(silver.finish_transactions(merged)),
+            state.commit(build_sales_by_load_day(transactions_from_state(spark, state_dir)),
                          totals_dir, batch_id)
         docs.unpersist()
 
@@ -212,18 +214,24 @@ def build_sales_by_load_day(txn: DataFrame) -> DataFrame:
         F.count_if(~ok).alias("flagged"))
 
 
+CUSTOMER_KEY = ["customer_id", "email", "full_name"]
+
+
+def _latest_customers(rows: DataFrame) -> DataFrame:
+    return dedup.dedup_latest(rows, CUSTOMER_KEY, "ingested_at",
+                              tiebreak=["loyalty_tier", "signup_source", "is_active"]).drop("row_num")
+
+
 def upsert_customers(spark: SparkSession, state_dir: str, version: int,
-                     cust_a: DataFrame, cust_c: DataFrame) -> DataFrame:
+                     cust_a: DataFrame, cust_c: DataFrame) -> None:
     """Keep the latest row per raw customer key across loads; inactive rows are kept too."""
     new_rows = silver.customers_union(cust_a, cust_c).drop("file_name")
-    return state.upsert_latest(spark, state_dir, version, new_rows,
-                               ["customer_id", "email", "full_name"], "ingested_at",
-                               ["loyalty_tier", "signup_source", "is_active"])
+    state.merge_on_read_upsert(spark, state_dir, version, new_rows, _latest_customers)
 
 
 def customers_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """Silver customers from the kept rows: the key and active filters and the cleaning."""
-    kept = state.read_latest(spark, state_dir).withColumn("row_num", F.lit(1))
+    kept = state.read_merged(spark, state_dir, _latest_customers).withColumn("row_num", F.lit(1))
     return silver.clean_customers(kept)
 
 
@@ -319,10 +327,7 @@ def stream_dedup_orders(spark: SparkSession, source_dir: str, lake_dir: str, che
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = silver.clean_orders(files.ingest_lineage(batch.drop("ingested_at"), load_times))
         new = rows.drop("file_name").withColumn("copies", F.lit(1).cast("bigint"))
-        prev = state.latest_before(spark, state_dir, batch_id)
-        merged = new if prev is None else spark.read.parquet(
-            state.version_path(state_dir, prev)).unionByName(new)
-        state.commit(merge_order_states(merged), state_dir, batch_id)
+        state.merge_on_read_upsert(spark, state_dir, batch_id, new, merge_order_states)
 
     run_stream(_order_stream(spark, source_dir, load_times, None), process, checkpoint)
 
@@ -339,7 +344,7 @@ def merge_order_states(rows: DataFrame) -> DataFrame:
 
 
 def orders_latest_from_state(spark: SparkSession, lake_dir: str) -> DataFrame:
-    merged = state.read_latest(spark, f"{lake_dir}/order_latest_state")
+    merged = state.read_merged(spark, f"{lake_dir}/order_latest_state", merge_order_states)
     return merged.select(
         "order_id", "customer_id", "order_date",
         F.initcap(F.trim("order_status")).alias("order_status"),

@@ -1,4 +1,9 @@
-"""Versioned tables: upserts that survive retries and restarts without a table format.
+"""Upsertable tables that survive retries and restarts without a table format.
+
+Two layouts are offered. Versioned tables (below) rewrite the whole table per
+batch and suit small tables. Merge-on-read tables (further down) write only
+each batch's rows and are what the streaming jobs use.
+
 
 A table is a folder of versions ``v=<n>``, each a complete Parquet copy written
 by batch ``n``. A batch reads the newest version below its own number and
@@ -9,7 +14,7 @@ system of the path, so the same code runs on local disk or object storage.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,3 +81,66 @@ def upsert_latest(spark: SparkSession, table_dir: str, version: int, new_rows: D
     latest = dedup.dedup_latest(merged, list(keys), ts, tiebreak=list(tiebreak)).drop("row_num")
     commit(latest, table_dir, version)
     return spark.read.parquet(version_path(table_dir, version))
+
+
+# ------------------------------------------------------------ merge on read
+# A table kept as a compacted base plus one delta folder per batch. A batch
+# only writes its own rows (cost grows with the batch, not with the table);
+# readers merge the base with the newer deltas; every few batches the merged
+# result becomes the new base. Merges must be associative (latest row per
+# key, sums of counts), so merging a replayed or retried batch changes nothing.
+
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    fs, jpath = _fs_and_path(spark, folder)
+    if not fs.exists(jpath):
+        return []
+    jvm = spark.sparkContext._jvm
+    out = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(
+                status.getPath(), "_SUCCESS")):
+            out.append(int(name[len(prefix):]))
+    return sorted(out)
+
+
+def append_delta(df: DataFrame, table_dir: str, batch_id: int) -> str:
+    """Write one batch's rows as its own delta (a retry overwrites it)."""
+    path = f"{table_dir.rstrip('/')}/delta/batch={batch_id:010d}"
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def read_merged(spark: SparkSession, table_dir: str, merge: Merge) -> DataFrame | None:
+    """The table as of its newest delta: merge(latest base + deltas written after it)."""
+    root = table_dir.rstrip("/")
+    bases = _committed(spark, f"{root}/base", "v=")
+    covered = bases[-1] if bases else -1
+    paths = [f"{root}/base/v={covered:010d}"] if bases else []
+    paths += [f"{root}/delta/batch={b:010d}" for b in _committed(spark, f"{root}/delta", "batch=")
+              if b > covered]
+    if not paths:
+        return None
+    return merge(spark.read.parquet(*paths))
+
+
+def compact(spark: SparkSession, table_dir: str, merge: Merge, batch_id: int) -> None:
+    """Write the merged table as the base covering every delta up to ``batch_id``."""
+    root = table_dir.rstrip("/")
+    later = [b for b in _committed(spark, f"{root}/delta", "batch=") if b > batch_id]
+    if later:
+        return
+    merged = read_merged(spark, root, merge)
+    if merged is not None:
+        merged.write.mode("overwrite").parquet(f"{root}/base/v={batch_id:010d}")
+
+
+def merge_on_read_upsert(spark: SparkSession, table_dir: str, batch_id: int, rows: DataFrame,
+                         merge: Merge, compact_every: int = 8) -> None:
+    """Append a batch as a delta and compact every ``compact_every`` batches."""
+    append_delta(rows, table_dir, batch_id)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact(spark, table_dir, merge, batch_id)
