@@ -95,10 +95,14 @@ def join_left_enrich(df: DataFrame,
     left rows are salted over ``buckets`` tasks (:func:`salted_left_join`).
     """
     out = df
+    single = [key for _, key, _ in lookups if isinstance(key, str)]
+    hot = hot_key_sets(df, sorted(set(single)), hot_share) if hot_share is not None else None
     for i, (right, key, cols) in enumerate(lookups):
-        if hot_share is not None and isinstance(key, str):
+        if hot is not None and isinstance(key, str):
             n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            out = salted_left_join(out, right, key, cols, hot_keys(df, key, hot_share), n)
+            key_hot = hot.filter(F.col("_key_col") == key).select(
+                F.col("_hot_key").cast(df.schema[key].dataType).alias("_hot_key"))
+            out = salted_left_join(out, right, key, cols, key_hot, n)
             continue
         pairs = [(key, key)] if isinstance(key, str) else list(key)
         renamed = right.select(*[F.col(r).alias(f"_k{i}_{j}") for j, (_, r) in enumerate(pairs)],
@@ -121,6 +125,20 @@ def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
     return counts.filter(F.col("_n") >= total * F.lit(min_share)).select("_hot_key")
 
 
+def hot_key_sets(df: DataFrame, keys: Sequence[str], min_share: float) -> DataFrame:
+    """Hot values of several key columns in one pass: (_key_col, _hot_key).
+
+    Each row is expanded once per key column and counted by one
+    partial-aggregated group-by; at most 1/min_share values per column qualify.
+    """
+    pairs = F.array(*[F.struct(F.lit(k).alias("_key_col"),
+                               F.col(k).cast("string").alias("_hot_key")) for k in keys])
+    counts = (df.select(F.inline(pairs)).groupBy("_key_col", "_hot_key")
+              .agg(F.count(F.lit(1)).alias("_n")))
+    total = df.select(F.count(F.lit(1))).scalar()
+    return counts.filter(F.col("_n") >= total * F.lit(min_share)).select("_key_col", "_hot_key")
+
+
 def salted_left_join(left: DataFrame, right: DataFrame, key: str, cols, hot: DataFrame,
                      buckets: int) -> DataFrame:
     """Left equi-join on ``key`` that spreads the rows of hot keys over ``buckets`` tasks.

@@ -33,16 +33,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back from there.
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
     For an intermediate that a plan uses more than once (so the costly work
     behind it runs once) and to cut long lineage: a lost executor recomputes
-    from the written copy, not from the raw files.
+    from the written copy, not from the raw files. Being Parquet, later scans
+    of it read only the columns they need.
     """
-    from ledgerflow.session import checkpoint_root
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    from ledgerflow.session import scratch_path
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def table_replace(df: DataFrame, root: str, name: str) -> str:
