@@ -655,7 +655,7 @@ def bronze_xml_recovery_table(spark: SparkSession, root: str) -> DataFrame:
     return OX.recovery_report(broken)
 
 
-# --------------------------------------------------------- reference SQL
+# --------------------------------------------------------- SQL statements
 # Plain-SQL statements (DuckDB dialect, raw feeds as views) of the reports
 # that need no XML parsing; the tests compare each report with its statement.
 

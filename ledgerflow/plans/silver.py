@@ -255,7 +255,7 @@ def transactions_all_sources_table(spark: SparkSession, root: str) -> DataFrame:
                                           silver_json_flatten_table(spark, root))
 
 
-# --------------------------------------------------------- reference SQL
+# --------------------------------------------------------- SQL statements
 # The same tables stated in plain SQL over the raw feeds (DuckDB dialect),
 # used by the tests as an independent statement of each result.
 

@@ -1,4 +1,4 @@
-"""The Spark XML shredder against the ElementTree reference, row for row."""
+"""The Spark XML shredder against a plain ElementTree walk, row for row."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pytest
 from compare import normalized
 from ledgerflow.operators import xml as OX
 from ledgerflow.plans import feeds
-from xml_reference import parse, shred
+from xml_walk import parse, shred
 
 COLUMNS = ["file_name", "doc_no", "record_pos", "trans_id", "order_id", "order_date",
            "customer_id", "full_name", "email", "sku", "description", "quantity",
@@ -17,7 +17,7 @@ COLUMNS = ["file_name", "doc_no", "record_pos", "trans_id", "order_id", "order_d
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_flatten_matches_reference(spark, data_root, folder):
+def test_flatten_matches_tree_walk(spark, data_root, folder):
     path = os.path.join(data_root, folder)
     docs = feeds.read_documents(spark, path)
     got = OX.flatten_documents(docs).select(*COLUMNS)
@@ -29,7 +29,7 @@ def test_flatten_matches_reference(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_validity_matches_reference(spark, data_root, folder):
+def test_validity_matches_tree_walk(spark, data_root, folder):
     docs = feeds.read_documents(spark, os.path.join(data_root, folder))
     good, broken = OX.split_valid(docs)
     want_broken = sum(1 for r in docs.select("src").collect() if parse(r.src) is None)

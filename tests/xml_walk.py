@@ -1,4 +1,4 @@
-"""A slow, obvious reference shredder for XML transaction documents.
+"""A slow, obvious shredder for XML transaction documents.
 
 It walks each document with the standard library's ElementTree, so the
 Spark shredder can be checked row for row on small inputs.
