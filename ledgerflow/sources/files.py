@@ -209,13 +209,36 @@ def ingest_xml(spark: SparkSession, paths: Sequence[str] | str,
             flagged.filter(~F.col("is_valid")).drop("is_valid"))
 
 
+def numbered_lines(spark: SparkSession, paths: Sequence[str] | str,
+                   line_sep: str | None = None) -> DataFrame:
+    """Records of text files with their 0-based position in the file: (file_name, pos, value).
+
+    Files are read with Spark's splittable line reader, so a large file is
+    read by many tasks. A record belongs to the block it starts in; its
+    position is the number of records in earlier blocks of the same file (a
+    small per-block count and a running sum over the blocks of each file)
+    plus its index inside its own block.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    reader = spark.read.option("lineSep", line_sep) if line_sep else spark.read
+    text = reader.text(paths).select(
+        file_name_col().alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"), "value")
+    blocks = text.groupBy("file_name", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    w = Window.partitionBy("file_name").orderBy("_block")
+    offsets = blocks.withColumn("_offset", F.sum("_n").over(w) - F.col("_n")).drop("_n")
+    return text.join(offsets, ["file_name", "_block"]).select(
+        "file_name", (F.col("_offset") + F.col("_id") - F.col("_first")).alias("pos"), "value")
+
+
 def ingest_json_flagged(spark: SparkSession, paths: Sequence[str] | str,
                         load_times: DataFrame | None = None,
                         batch_ts: Column | None = None) -> DataFrame:
     """Lines of JSON-lines files (file_name, line_no, ingested_at, doc) with ``is_valid``."""
-    files = ingest_whole_text(spark, paths)
-    body = F.regexp_replace(F.col("content"), r"\r?\n$", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, r"\r?\n")).alias("line_no", "doc"))
+    lines = numbered_lines(spark, paths).select(
+        "file_name", F.col("pos").alias("line_no"), F.col("value").alias("doc"))
     lines = ingest_lineage(lines, load_times, batch_ts).select(
         "file_name", F.col("line_no").cast("int").alias("line_no"), "ingested_at", "doc")
     return lines.withColumn("is_valid", F.coalesce(OJ.is_json_object(F.col("doc")), F.lit(False)))

@@ -74,3 +74,20 @@ def test_dialects(spark):
     got = sorted(tuple(r) for r in good.select("id", "name", "extra").collect())
     assert got == [("1", 'x, "y"', None), ("2", "a;b", "z")]
     assert rejects.count() == 0
+
+
+def test_line_numbers_across_blocks(spark):
+    d = tempfile.mkdtemp()
+    lines = [f'{{"k": {i}, "pad": "{"x" * (i % 37)}"}}' for i in range(3000)]
+    write(d, "big.json", "\n".join(lines) + "\n")
+    write(d, "small.json", '{"k": 0}\n{"k": 1}\n')
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = files.numbered_lines(spark, d).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    big = sorted((r.pos, r.value) for r in got if r.file_name == "big.json")
+    assert big == list(enumerate(lines))
+    assert sorted((r.pos, r.value) for r in got if r.file_name == "small.json") == [
+        (0, '{"k": 0}'), (1, '{"k": 1}')]
