@@ -22,6 +22,7 @@ CORRUPT = "_corrupt_record"
 NO_NULL_TEXT = "\u0000"
 # Documents in a staged XML file are separated by an empty line.
 DOCUMENT_SEPARATOR = r"\r?\n[ \t]*\r?\n"
+DOCUMENT_LINE_SEPARATOR = "\n\n"
 
 
 def has_files(spark: SparkSession, pattern: str) -> bool:
@@ -166,32 +167,44 @@ def ingest_whole_text(spark: SparkSession, paths: Sequence[str] | str,
 
 
 def split_documents(files: DataFrame, content: str = "content") -> DataFrame:
-    """One row per document of each file: (file_name, doc_no, src) plus other columns.
+    """One row per document of whole files: (file_name, doc_no, src) plus other columns.
 
-    Documents are separated by an empty line. A document that repeats the one
-    before it verbatim is a resend of the same position and keeps its number;
-    a per-file window (lag, then a running sum) numbers them in linear time.
+    Documents are separated by an empty line; numbering follows
+    :func:`number_documents`. For files already read whole (a stream's batch).
     """
     body = F.regexp_replace(F.col(content), r"(\r?\n)+$", "")
     others = [c for c in files.columns if c != content]
     pieces = files.select(*others, F.posexplode(F.split(body, DOCUMENT_SEPARATOR))
-                          .alias("_pos", "src")).filter(F.col("src") != "")
-    w = Window.partitionBy("file_name").orderBy("_pos")
+                          .alias("pos", "src")).filter(F.col("src") != "")
+    numbered = number_documents(pieces)
+    return numbered.select(*[c for c in others if c != "ingested_at"], "doc_no",
+                           *(["ingested_at"] if "ingested_at" in others else []), "src")
+
+
+def number_documents(pieces: DataFrame) -> DataFrame:
+    """Document numbers from (file_name, pos, src): a verbatim repeat of the previous
+    document is a resend of the same position and keeps its number."""
+    w = Window.partitionBy("file_name").orderBy("pos")
     prev = F.lag("src").over(w)
     changed = F.when(prev.isNull() | (prev != F.col("src")), 1).otherwise(0)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = pieces.withColumn("_new", changed).withColumn(
-        "doc_no", (F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding,
-                                                     Window.currentRow)) - 1).cast("int"))
-    return numbered.select(*[c for c in others if c != "ingested_at"], "doc_no",
-                           *(["ingested_at"] if "ingested_at" in others else []), "src")
+        "doc_no", (F.sum("_new").over(running) - 1).cast("int"))
+    return numbered.drop("_new", "pos")
 
 
 def ingest_xml_flagged(spark: SparkSession, paths: Sequence[str] | str,
                        load_times: DataFrame | None = None,
                        batch_ts: Column | None = None) -> DataFrame:
-    """Documents of XML files (any extension) with ``is_valid``: one well-formed element."""
-    files = ingest_whole_text(spark, paths)
-    docs = ingest_lineage(split_documents(files), load_times, batch_ts)
+    """Documents of XML files (any extension) with ``is_valid``: one well-formed element.
+
+    Documents are separated by an empty line, so files are read with the
+    splittable reader and that separator: a large file is read by many tasks.
+    """
+    pieces = numbered_lines(spark, paths, line_sep=DOCUMENT_LINE_SEPARATOR).select(
+        "file_name", "pos", F.regexp_replace("value", r"^(\r?\n)+|(\r?\n)+$", "").alias("src"))
+    pieces = pieces.filter(F.col("src") != "")
+    docs = ingest_lineage(number_documents(pieces), load_times, batch_ts)
     docs = docs.select("file_name", "doc_no", "ingested_at", "src")
     return OX.parse_documents(docs).drop("doc")
 
