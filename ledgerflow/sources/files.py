@@ -236,8 +236,17 @@ def numbered_lines(spark: SparkSession, paths: Sequence[str] | str,
     reader = spark.read.option("lineSep", line_sep) if line_sep else spark.read
     text = reader.text(paths).select(
         file_name_col().alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id"), "value")
+        F.col("_metadata.file_block_start").alias("_block"), "value")
+    return position_records(text)
+
+
+def position_records(text: DataFrame) -> DataFrame:
+    """Positions of records read by the line reader: (file_name, _block, value) -> pos.
+
+    The input must come straight from a file scan (or a stream's batch of one),
+    so that records keep their read order inside each task.
+    """
+    text = text.withColumn("_id", F.monotonically_increasing_id())
     blocks = text.groupBy("file_name", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     w = Window.partitionBy("file_name").orderBy("_block")

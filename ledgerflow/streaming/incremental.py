@@ -54,13 +54,28 @@ def run_stream(stream: DataFrame, process: BatchFn, checkpoint: str) -> None:
 def xml_file_stream(spark: SparkSession, source_dir: str,
                     glob: str = bronze.FEED_FILES["bronze_transactions_xml"],
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Whole XML files as they land: (content, file_name)."""
-    reader = (spark.readStream.format("text").option("wholetext", "true")
+    """XML documents as their files land, split on the empty-line separator.
+
+    Columns: file_name, _block (the split a document starts in), value. Files
+    are read in parallel splits; :func:`batch_documents` numbers them.
+    """
+    reader = (spark.readStream.format("text")
+              .option("lineSep", files.DOCUMENT_LINE_SEPARATOR)
               .option("pathGlobFilter", glob))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(source_dir).select(F.col("value").alias("content"),
-                                          files.file_name_col().alias("file_name"))
+    return reader.load(source_dir).select(files.file_name_col().alias("file_name"),
+                                          F.col("_metadata.file_block_start").alias("_block"),
+                                          "value")
+
+
+def batch_documents(batch: DataFrame, load_times: DataFrame | None) -> DataFrame:
+    """Documents of one stream batch: (file_name, doc_no, ingested_at, src)."""
+    pieces = files.position_records(batch).select(
+        "file_name", "pos", F.regexp_replace("value", r"^(\r?\n)+|(\r?\n)+$", "").alias("src"))
+    pieces = pieces.filter(F.col("src") != "")
+    docs = files.ingest_lineage(files.number_documents(pieces), load_times)
+    return docs.select("file_name", "doc_no", "ingested_at", "src")
 
 
 def csv_file_stream(spark: SparkSession, source_dir: str, glob: str, columns: Sequence[str],
@@ -89,8 +104,7 @@ def xml_load_batch(lake_dir: str, load_times: DataFrame | None = None) -> BatchF
     rejects = f"{lake_dir}/quarantine_bronze_transactions_xml"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        docs = files.ingest_lineage(files.split_documents(batch), load_times)
-        flagged = OX.parse_documents(docs.select("file_name", "doc_no", "ingested_at", "src"))
+        flagged = OX.parse_documents(batch_documents(batch, load_times))
         flagged = flagged.drop("doc").persist()
         write_batch(flagged.filter("is_valid").drop("is_valid"), table, batch_id)
         write_batch(flagged.filter(~F.col("is_valid")).select(
@@ -188,8 +202,7 @@ def stream_transactions_to_silver(spark: SparkSession, source_dir: str, lake_dir
     totals_dir = f"{lake_dir}/sales_by_load_day"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        docs = files.ingest_lineage(files.split_documents(batch), load_times)
-        docs = docs.select("file_name", "doc_no", "ingested_at", "src").persist()
+        docs = batch_documents(batch, load_times).persist()
         flagged = OX.parse_documents(docs)
         write_batch(flagged.filter(~F.col("is_valid")).select(
             F.lit("bronze_transactions_xml").alias("source"), "file_name",
