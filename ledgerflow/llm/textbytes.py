@@ -7,10 +7,14 @@ since these are ASCII, UTF-8 words are never cut.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -54,7 +58,7 @@ def byte_spans(data: np.ndarray) -> Spans:
     return Spans(_BYTE_VALUES[data])
 
 
-def as_bytes(column: pa.ChunkedArray) -> list[bytes]:
+def as_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """The texts in UTF-8; a null is an empty text."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
@@ -108,3 +112,30 @@ def covered(starts: np.ndarray, size: int, length: int) -> np.ndarray:
     change[starts] += 1
     change[starts + size] -= 1
     return np.cumsum(change[:length]) > 0
+
+
+def slices(batches: Iterator[pa.RecordBatch], text: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts of each slice take about ``size`` bytes, one text at least."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(lengths.astype(np.int64) + 1) // size
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
+        for a, b in zip(edges, edges[1:]):
+            if b > a:
+                yield batch.slice(a, b - a)
+
+
+def add_columns(docs: DataFrame, text: str, schema: str, work: Callable[[list[bytes]], list]) -> DataFrame:
+    """Documents with columns that ``work`` derives from a list of texts.
+
+    Input columns named like a new one are replaced. The text may be any column; a null is empty.
+    """
+    new = T.StructType.fromDDL(schema)
+    docs = docs.drop(*[f.name for f in new if f.name != text])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, text):
+            columns = work(as_bytes(part[text]))
+            yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, columns)], [*part.schema.names, *new.names])
+
+    return docs.mapInArrow(run, T.StructType([*docs.schema, *new]))
