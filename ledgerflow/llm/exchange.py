@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +41,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
         conf.set(_CLEANUP, before)
 
 
+def row_key(*columns: str) -> Column:
+    """A hash that tells rows apart where ids may repeat or be null; only equal rows share it."""
+    return F.xxhash64(*columns)
+
+
 @dataclass(frozen=True)
 class Deal:
     """Number of chunks, and of leading fingerprint bits that name a bucket."""

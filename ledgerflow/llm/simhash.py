@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components
-from ledgerflow.llm.exchange import saved
+from ledgerflow.llm.exchange import row_key, saved
 from ledgerflow.llm.textbytes import Texts, Words, add_columns
 from ledgerflow.sources.lake import table_scan
 
@@ -158,24 +158,27 @@ def link_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``id_col``, ``fingerprint`` (16 hex digits) and ``component_id`` of each document.
+    """``id_col``, ``fingerprint`` (16 hex digits), ``component_id``, ``row`` and ``first`` of each document.
 
     Documents are linked when their fingerprints differ in at most ``max_bits`` bits, and
     ``component_id`` is the smallest id that links reach. Texts without words are all linked. A null
-    id never is the smallest; a component of null ids only has a null ``component_id``.
+    id never is the smallest; a component of null ids only has a null ``component_id``. ``first`` marks the
+    row that stands for its component, the one with the smallest id; ``row`` is the ``row_key`` of id and text.
     """
-    marked = saved(add_fingerprint(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text",
-                                   shingle).select("id", "fingerprint"), "fingerprints")
-    distinct = saved(marked.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct-fingerprints")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("row"))
+    marked = saved(add_fingerprint(rows, "text", shingle).drop("text"), "fingerprints")
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
+    distinct = saved(marked.groupBy("fingerprint").agg(F.min(order).alias("least")), "distinct-fingerprints")
     roots = components(link_fingerprints(distinct, max_bits))
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = saved(rooted.join(smallest, "root").select("fingerprint", "component_id"), "components")
+    smallest = rooted.groupBy("root").agg(F.min("least").alias("least"))
+    named = saved(rooted.drop("least").join(smallest, "root").select("fingerprint", "least"), "components")
     return marked.join(named, "fingerprint").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("least.id").alias("component_id"), "row", (F.col("row") == F.col("least.row")).alias("first"))
 
 
 def near_duplicates_table(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of each document."""
-    return near_duplicates(table_scan(spark, root, "documents"))
+    return near_duplicates(table_scan(spark, root, "documents")).drop("row", "first")
