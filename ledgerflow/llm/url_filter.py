@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import ahocorasick
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,7 +73,7 @@ def filter_urls(pages: DataFrame, url_col: str = "url", rules: tuple[tuple[str,
         rule, verdict = F.when(fits, name + start).otherwise(rule), F.when(fits, decision).otherwise(verdict)
 
     @F.pandas_udf("int")
-    def weigh(texts: Iterator) -> Iterator:
+    def weigh(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         terms = vocabulary(strict, soft)
         for part in texts:
             yield part.map(lambda text: suspect_weight(terms, text)).astype("int32")
