@@ -58,7 +58,7 @@ def deal(docs: DataFrame, text: str = "text", chunk_mb: float = 4) -> tuple[Data
     """Give each document a chunk by a hash of its columns; chunks hold about ``chunk_mb`` each."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = max(4 * tasks, math.ceil(size / (chunk_mb * 1e6)))
+    chunks = max(tasks, math.ceil(size / (chunk_mb * 1e6)))
     dealt = docs.withColumn("chunk", F.pmod(F.xxhash64(*docs.columns), F.lit(chunks)).cast("int"))
     return dealt, Deal(chunks, max(2, math.ceil(math.log2(chunks))))
 
