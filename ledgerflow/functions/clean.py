@@ -114,14 +114,10 @@ def synthetic_id(trans_id: Column | str, order_id: Column | str, token: Column)
     return F.coalesce(blank_to_null(trans_id), temp)
 
 
-def to_cents(c: Column | str) -> Column:
-    """Money as decimal(18,2) for exact sums."""
-    return _col(c).cast("decimal(18,2)")
-
-
 def sum_cents(c: Column | str) -> Column:
-    """Exact sum of money to the cent; NULL when there is no non-NULL value."""
-    return F.sum(to_cents(c)).cast("decimal(18,2)")
+    """Sum of money, rounded to the cent once; NULL without values or beyond decimal(18,2)."""
+    total = F.sum(_col(c).try_cast("decimal(28,6)"))
+    return F.round(total, 2).try_cast("decimal(18,2)")
 
 
 def epoch_micros(c: Column | str) -> Column:

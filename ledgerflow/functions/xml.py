@@ -17,9 +17,11 @@ CORRUPT = "_corrupt_record"
 VALUE = "_VALUE"
 
 # Name of the root element, when the text starts with an element (white space allowed).
-ROOT_TAG_PATTERN = r"^\s*<([A-Za-z_][A-Za-z0-9_.:-]*)"
+# An XML declaration may stand before it.
+PROLOG = r"^\s*(?:<\?xml[^>]*\?>\s*)?"
+ROOT_TAG_PATTERN = PROLOG + r"<([A-Za-z_][A-Za-z0-9_.:-]*)"
 # A document that is one self-closing element.
-SELF_CLOSED_PATTERN = r"^\s*<[A-Za-z_][A-Za-z0-9_.:-]*(\s[^<>]*)?/>\s*$"
+SELF_CLOSED_PATTERN = PROLOG + r"<[A-Za-z_][A-Za-z0-9_.:-]*(\s[^<>]*)?/>\s*$"
 
 FROM_XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
@@ -88,7 +90,9 @@ def root_tag(src: Column) -> Column:
 
 
 def is_single_element(src: Column, parsed: Column) -> Column:
-    """True when ``src`` is exactly one well-formed element, white space around it allowed.
+    """True when ``src`` is exactly one well-formed element.
+
+    White space around it and an XML declaration before it are allowed.
 
     ``from_xml`` rejects malformed markup and leading text but ignores anything
     after the root closes, so the text must also end with the root's own closing
@@ -96,8 +100,34 @@ def is_single_element(src: Column, parsed: Column) -> Column:
     """
     tag = root_tag(src)
     closing = F.concat(F.lit("</"), tag, F.lit(">"))
-    body = F.regexp_replace(src, r"\s+$", "")
+    # White space may stand before the end of a closing tag.
+    body = F.regexp_replace(F.regexp_replace(src, r"(</[^\s<>]+)\s+>", "$1>"), r"\s+$", "")
     closes_at_end = (F.instr(body, closing) > 0) & (
         F.instr(body, closing) + F.length(closing) - 1 == F.length(body))
     return ((tag != "") & parsed.getField(CORRUPT).isNull()
             & (closes_at_end | src.rlike(SELF_CLOSED_PATTERN)))
+
+
+# Comments, CDATA sections, instructions and tags, whose attributes may hold '>'.
+MARKUP_PATTERN = (r"<!--[\s\S]*?-->|<!\[CDATA\[[\s\S]*?\]\]>|<\?[\s\S]*?\?>|"
+                  r"</?[A-Za-z_](?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+>")
+
+
+def root_children(src: Column) -> Column:
+    """Tags of the root's direct children in document order, at any depth of the document.
+
+    One pass over the document's markup that keeps count of the open elements. Only for
+    well-formed documents.
+    """
+    tags = F.filter(F.regexp_extract_all(src, F.lit(MARKUP_PATTERN), 0), lambda t: ~t.rlike("^<[!?]"))
+    start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("found"))
+
+    def step(state: Column, tag: Column) -> Column:
+        closing = tag.startswith("</")
+        child = ~closing & (state["depth"] == 1)
+        name = F.regexp_extract(tag, r"^<([^\s/>]+)", 1)
+        return F.struct(
+            (state["depth"] + F.when(closing, -1).when(tag.endswith("/>"), 0).otherwise(1)).alias("depth"),
+            F.when(child, F.concat(state["found"], F.array(name))).otherwise(state["found"]).alias("found"))
+
+    return F.aggregate(tags, start, step, lambda state: state["found"])

@@ -80,84 +80,20 @@ def sort_output(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
 
 
-def join_left_enrich(df: DataFrame,
-                     lookups: Sequence[tuple[DataFrame, str | Sequence[tuple[str, str]], Sequence[str]]],
-                     hot_share: float | None = None, buckets: int | None = None
-                     ) -> DataFrame:
-    """Chain of left equi-joins adding lookup columns.
-
-    Each lookup is ``(right, key, columns)`` where ``key`` is a shared column
-    name or a list of (left, right) pairs. Unmatched rows stay with NULLs and
-    repeated right keys multiply rows. No broadcast is forced: lookups grow
-    with the data, so the planner picks broadcast or sort-merge from the
-    measured sizes, and adaptive execution splits skewed partitions. With
-    ``hot_share``, single-column keys holding at least that share of the
-    left rows are salted over ``buckets`` tasks (:func:`salted_left_join`).
-    """
-    out = df
-    single = [key for _, key, _ in lookups if isinstance(key, str)]
-    hot = hot_key_sets(df, sorted(set(single)), hot_share) if hot_share is not None else None
-    for i, (right, key, cols) in enumerate(lookups):
-        if hot is not None and isinstance(key, str):
-            n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            key_hot = hot.filter(F.col("_key_col") == key).select(
-                F.col("_hot_key").cast(df.schema[key].dataType).alias("_hot_key"))
-            out = salted_left_join(out, right, key, cols, key_hot, n)
-            continue
-        pairs = [(key, key)] if isinstance(key, str) else list(key)
-        renamed = right.select(*[F.col(r).alias(f"_k{i}_{j}") for j, (_, r) in enumerate(pairs)],
-                               *[F.col(c) if isinstance(c, str) else c for c in cols])
-        cond = None
-        for j, (left, _) in enumerate(pairs):
-            term = out[left] == renamed[f"_k{i}_{j}"]
-            cond = term if cond is None else cond & term
-        out = out.join(renamed, cond, "left").drop(*[f"_k{i}_{j}" for j in range(len(pairs))])
-    return out
+def smallest_per_key(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
+    """One row per non-NULL key: its smallest ``cols`` in order, NULLs last."""
+    order = F.struct(*[part for c in cols for part in (F.col(c).isNull().alias(f"_{c}"), F.col(c))])
+    best = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(order).alias("_best"))
+    return best.select(key, *[F.col("_best")[c].alias(c) for c in cols])
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
-    """Keys holding at least ``min_share`` of the rows (never more than 1/min_share keys).
-
-    Counted with a partial-aggregated group-by; the total is a scalar subquery.
-    """
-    counts = df.groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.select(F.count(F.lit(1))).scalar()
-    return counts.filter(F.col("_n") >= total * F.lit(min_share)).select("_hot_key")
+def join_left_enrich(df: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+    """Chain of left equi-joins adding the columns of each ``(lookup, key)``.
 
-
-def hot_key_sets(df: DataFrame, keys: Sequence[str], min_share: float) -> DataFrame:
-    """Hot values of several key columns in one pass: (_key_col, _hot_key).
-
-    Each row is expanded once per key column and counted by one
-    partial-aggregated group-by; at most 1/min_share values per column qualify.
-    """
-    pairs = F.array(*[F.struct(F.lit(k).alias("_key_col"),
-                               F.col(k).cast("string").alias("_hot_key")) for k in keys])
-    counts = (df.select(F.inline(pairs)).groupBy("_key_col", "_hot_key")
-              .agg(F.count(F.lit(1)).alias("_n")))
-    total = df.select(F.count(F.lit(1))).scalar()
-    return counts.filter(F.col("_n") >= total * F.lit(min_share)).select("_key_col", "_hot_key")
-
-
-def salted_left_join(left: DataFrame, right: DataFrame, key: str, cols, hot: DataFrame,
-                     buckets: int) -> DataFrame:
-    """Left equi-join on ``key`` that spreads the rows of hot keys over ``buckets`` tasks.
-
-    A left row with a hot key gets a bucket from a hash of the row; the right
-    rows of hot keys are repeated once per bucket, so every bucket finds all
-    its matches and the result equals the plain left join. ``hot`` is a set of
-    at most 1/min_share keys (see :func:`hot_keys`), so it is broadcast.
+    Unmatched rows stay with NULLs and repeated lookup keys multiply rows. No broadcast is
+    forced: the planner chooses by measured sizes, and adaptive execution splits the
+    partitions of frequent keys.
     """
-    flag = F.broadcast(hot.select("_hot_key").distinct().withColumn("_is_hot", F.lit(True)))
-    l_cols = left.columns
-    lf = left.join(flag, left[key].eqNullSafe(flag["_hot_key"]), "left").drop("_hot_key")
-    lf = lf.withColumn("_salt", F.when(F.col("_is_hot"), F.pmod(
-        F.xxhash64(*[F.col(c) for c in l_cols]), F.lit(buckets))).otherwise(F.lit(0))
-    ).drop("_is_hot")
-    r = right.select(F.col(key).alias("_rk"), *[F.col(c) if isinstance(c, str) else c for c in cols])
-    rf = r.join(flag, r["_rk"].eqNullSafe(flag["_hot_key"]), "left").drop("_hot_key")
-    rf = rf.withColumn("_salt", F.explode(F.when(
-        F.col("_is_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0))))
-    ).drop("_is_hot")
-    cond = (lf[key] == rf["_rk"]) & (lf["_salt"] == rf["_salt"])
-    return lf.join(rf, cond, "left").drop("_rk", "_salt")
+    for lookup, key in lookups:
+        df = df.join(lookup, key, "left")
+    return df

@@ -93,12 +93,6 @@ def split_valid(df: DataFrame, src: str = "src") -> tuple[DataFrame, DataFrame]:
             parsed.filter(~F.col("is_valid")).select(*cols))
 
 
-def _record_sequence(src: Column, tags: Sequence[str]) -> Column:
-    """Record tag names in document order, e.g. ['Transaction', 'Entry']."""
-    alternatives = "|".join(tags)
-    return F.regexp_extract_all(src, F.lit(f"<({alternatives})[\\s/>]"), 1)
-
-
 def explode_records(df: DataFrame, src: str = "src", parsed: str = "doc",
                     record_tags: Sequence[str] = RECORD_TAGS,
                     single_root: str = SINGLE_RECORD_ROOT,
@@ -115,7 +109,10 @@ def explode_records(df: DataFrame, src: str = "src", parsed: str = "doc",
     doc = F.col(parsed)
     root = X.root_tag(F.col(src))
     own = F.struct(*[doc.getField(f.name).alias(f.name) for f in RECORD.fields])
-    tags = _record_sequence(F.col(src), record_tags)
+    children = F.filter(X.root_children(F.col(src)), lambda tag: tag.isin(*record_tags))
+    columns = df.columns
+    df = df.withColumn("_tags", F.when(root == wrapper_root, children))
+    tags = F.col("_tags")
 
     def nth_of_kind(tag: Column, i: Column) -> Column:
         seen = F.size(F.filter(F.slice(tags, F.lit(1), i), lambda y: y == tag))
@@ -133,7 +130,7 @@ def explode_records(df: DataFrame, src: str = "src", parsed: str = "doc",
     if only_valid is not None:
         records = F.when(F.col(only_valid), records)
     exploded = df.select("*", F.explode(F.coalesce(records, empty)).alias("_r"))
-    return exploded.select(*df.columns, F.col("_r.pos").alias("record_pos"),
+    return exploded.select(*columns, F.col("_r.pos").alias("record_pos"),
                            F.col("_r.rec").alias("rec"))
 
 
@@ -206,31 +203,12 @@ def flatten_documents(docs: DataFrame, all_items: bool = False) -> DataFrame:
                            F.col("item_pos").cast("int").alias("item_pos"))
 
 
-# An innermost element (its content holds no '<'), with its name captured.
-LEAF_ELEMENT_PATTERN = r"<([A-Za-z_][A-Za-z0-9_.:-]*)(\s[^<>]*)?>[^<]*</\1\s*>"
-# A self-closing element, with its name captured.
-EMPTY_ELEMENT_PATTERN = r"<([A-Za-z_][A-Za-z0-9_.:-]*)(\s[^<>]*)?/>"
-# Root start tag, content and end tag of a single-element document.
-ROOT_CONTENT_PATTERN = r"^\s*<[A-Za-z_][^<>]*>([\s\S]*)</[^<>]+>\s*$"
-# Collapsed elements become \x01name\x02; XML 1.0 text cannot hold these characters.
-COLLAPSED = "\x01$1\x02"
-COLLAPSED_PATTERN = "\x01([^\x02]*)\x02"
-
-
-def child_tags(docs: DataFrame, src: str = "src", max_depth: int = 16) -> DataFrame:
+def child_tags(docs: DataFrame, src: str = "src") -> DataFrame:
     """Direct children of each document root: ``child_pos`` (0-based) and ``tag``.
 
-    Each pass rewrites every innermost element as a marker holding only its
-    name, so its parent becomes innermost in the next pass. After as many
-    passes as the document is deep, the root's content is one marker per
-    child, in order. Only for well-formed documents.
+    Only for well-formed documents.
     """
-    content = F.regexp_replace(F.regexp_extract(F.col(src), ROOT_CONTENT_PATTERN, 1),
-                               EMPTY_ELEMENT_PATTERN, COLLAPSED)
-    for _ in range(max_depth):
-        content = F.regexp_replace(content, LEAF_ELEMENT_PATTERN, COLLAPSED)
-    children = F.regexp_extract_all(content, F.lit(COLLAPSED_PATTERN), 1)
-    exploded = docs.select(*docs.columns, F.posexplode(children).alias("_pos", "_tag"))
+    exploded = docs.select(*docs.columns, F.posexplode(X.root_children(F.col(src))).alias("_pos", "_tag"))
     return exploded.select(*docs.columns, F.col("_pos").cast("int").alias("child_pos"),
                            F.col("_tag").alias("tag"))
 

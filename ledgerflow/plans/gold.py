@@ -23,25 +23,21 @@ def _transaction_side(txn: DataFrame) -> DataFrame:
                       "amount_quality_status", "customer_id", "sku")
 
 
-# Share of the transaction rows from which one join key counts as hot and is salted.
-HOT_KEY_SHARE = 0.01
-
-
 def enrich(t: DataFrame, customers: DataFrame, orders: DataFrame, products: DataFrame,
-           payments: DataFrame, hot_share: float | None = HOT_KEY_SHARE) -> DataFrame:
-    """Left-join transactions to the four Silver lookups (rows may multiply).
+           payments: DataFrame) -> DataFrame:
+    """Transactions with the columns of the four Silver lookups; no join adds rows.
 
-    The guest account, gift-card SKU and sentinel ids can each hold a large
-    share of the transactions; keys above ``hot_share`` of the rows are
-    salted so no single task receives them all.
+    Where a lookup repeats a key, the row that the fact's tie-break prefers is the smallest by
+    that lookup's own columns, since these are adjacent in ``FACT_COLUMNS``. So each lookup is
+    reduced to that row before it is joined.
     """
+    customers = customers.withColumnRenamed("is_active", "customer_status")
     return relational.join_left_enrich(t, [
-        (customers, "customer_id", [F.col("loyalty_tier"),
-                                    F.col("is_active").alias("customer_status")]),
-        (products, "sku", ["product_name", "category"]),
-        (orders, "order_id", ["order_status", "channel"]),
-        (payments, "order_id", ["payment_method", "status"]),
-    ], hot_share=hot_share)
+        (relational.smallest_per_key(lookup, key, cols), key) for lookup, key, cols in (
+            (customers, "customer_id", ["loyalty_tier", "customer_status"]),
+            (products, "sku", ["product_name", "category"]),
+            (orders, "order_id", ["order_status", "channel"]),
+            (payments, "order_id", ["payment_method", "status"]))])
 
 
 def build_fact_sales(txn: DataFrame, customers: DataFrame, orders: DataFrame,
@@ -70,14 +66,8 @@ def build_fact_sales(txn: DataFrame, customers: DataFrame, orders: DataFrame,
                                            ["transaction_id"] + remaining)
         return ranked.select(*FACT_COLUMNS)
     if grain == "transaction":
-        # Identical Silver rows are counted, enriched once and restored afterwards.
-        t_cols = t.columns
-        counted = t.groupBy(*t_cols).agg(F.count(F.lit(1)).alias("_copies"))
-        wide = enrich(counted, customers, orders, products, payments)
-        joined_cols = [c for c in remaining if c not in t_cols]
-        ranked = dedup.dedup_first_per_key(wide, t_cols, joined_cols)
-        restored = ranked.withColumn("_rep", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))))
-        return restored.select(*FACT_COLUMNS, "customer_id", "sku")
+        wide = enrich(t, customers, orders, products, payments).withColumn("row_num", F.lit(1).cast("bigint"))
+        return wide.select(*FACT_COLUMNS, "customer_id", "sku")
     raise ValueError(f"unknown grain {grain!r}")
 
 

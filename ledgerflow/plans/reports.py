@@ -420,29 +420,23 @@ def build_review_sample(flat: DataFrame, rate: float = 0.01, seed: int = 2024010
     rate, so reruns give the same sample. A file with no record drawn gets
     its record with the smallest hash, found by a per-file partial aggregate.
     """
-    rows = flat.filter(F.col("trans_id").isNotNull())
-    # Copies of one record are numbered as Silver numbers them, so a temporary
-    # id here is the id the record has in Silver transactions.
-    copy_w = Window.partitionBy("file_name", "doc_no", "record_pos").orderBy(
-        *[F.col(c).asc_nulls_last() for c in rows.columns
-          if c not in ("file_name", "doc_no", "record_pos")])
-    rows = rows.withColumn("_copy", F.row_number().over(copy_w))
-    token = clean.record_token("file_name", "doc_no", "record_pos", "_copy")
-    cleaned = rows.select(
-        "file_name", "doc_no", "record_pos",
-        clean.synthetic_id("trans_id", "order_id", token).alias("transaction_id"),
-        clean.amount_quality_flag("amount").alias("amount_quality_status"),
-        F.xxhash64(F.lit(seed), "file_name", "doc_no", "record_pos").alias("_h"))
+    position = ["file_name", "doc_no", "record_pos"]
+    others = [c for c in flat.columns if c not in position]
+    rows = flat.filter(F.col("trans_id").isNotNull()).select(
+        *position, F.struct(*others).alias("_row"), F.xxhash64(F.lit(seed), *position).alias("_h"))
     buckets = 1_000_000
     draw = F.pmod(F.col("_h"), F.lit(buckets)) < F.lit(int(rate * buckets))
-    flagged = cleaned.withColumn("_drawn", draw)
-    out_cols = ["file_name", "doc_no", "record_pos", "transaction_id", "amount_quality_status"]
-    drawn = flagged.filter("_drawn").select(*out_cols)
-    per_file = flagged.groupBy("file_name").agg(
-        F.count_if("_drawn").alias("_n"),
-        F.min_by(F.struct(*out_cols), F.struct("_h", "doc_no", "record_pos")).alias("_pick"))
-    forced = per_file.filter(F.col("_n") == 0).select("_pick.*")
-    return drawn.unionByName(forced)
+    # Copies at one position are drawn together, and the smallest stands for them.
+    drawn = rows.filter(draw).groupBy(*position).agg(F.min("_row").alias("_row"))
+    per_file = rows.groupBy("file_name").agg(
+        F.count_if(draw).alias("_n"),
+        F.min(F.struct("_h", "doc_no", "record_pos", "_row")).alias("_pick"))
+    forced = per_file.filter(F.col("_n") == 0).select("file_name", "_pick.doc_no", "_pick.record_pos", "_pick._row")
+    # Silver numbers the copies of a record without id from 1, so this temporary id is there too.
+    token = clean.record_token(*position, F.lit(1))
+    return drawn.unionByName(forced).select(
+        *position, clean.synthetic_id("_row.trans_id", "_row.order_id", token).alias("transaction_id"),
+        clean.amount_quality_flag("_row.amount").alias("amount_quality_status"))
 
 
 def review_sample_per_file_table(spark: SparkSession, root: str) -> DataFrame:

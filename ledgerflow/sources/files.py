@@ -195,12 +195,18 @@ def number_documents(pieces: DataFrame) -> DataFrame:
 
 def ingest_xml_flagged(spark: SparkSession, paths: Sequence[str] | str,
                        load_times: DataFrame | None = None,
-                       batch_ts: Column | None = None) -> DataFrame:
+                       batch_ts: Column | None = None, one_document: bool = False) -> DataFrame:
     """Documents of XML files (any extension) with ``is_valid``: one well-formed element.
 
+    With ``one_document`` each file is one document, whatever blank lines it holds.
+
     Documents are separated by an empty line, so files are read with the
     splittable reader and that separator: a large file is read by many tasks.
     """
+    if one_document:
+        whole = ingest_whole_text(spark, paths).select("file_name", F.lit(0).alias("doc_no"), F.col("content").alias("src"))
+        docs = ingest_lineage(whole, load_times, batch_ts).select("file_name", "doc_no", "ingested_at", "src")
+        return OX.parse_documents(docs).drop("doc")
     pieces = numbered_lines(spark, paths, line_sep=DOCUMENT_LINE_SEPARATOR).select(
         "file_name", "pos", F.regexp_replace("value", r"^(\r?\n)+|(\r?\n)+$", "").alias("src"))
     pieces = pieces.filter(F.col("src") != "")
@@ -211,13 +217,14 @@ def ingest_xml_flagged(spark: SparkSession, paths: Sequence[str] | str,
 
 def ingest_xml(spark: SparkSession, paths: Sequence[str] | str,
                load_times: DataFrame | None = None,
-               batch_ts: Column | None = None) -> tuple[DataFrame, DataFrame]:
+               batch_ts: Column | None = None,
+               one_document: bool = False) -> tuple[DataFrame, DataFrame]:
     """Load XML document files, whatever their extension (.xml, .txt).
 
     Returns (good, quarantine), both (file_name, doc_no, ingested_at, src). A
     document is good when it is exactly one well-formed element.
     """
-    flagged = ingest_xml_flagged(spark, paths, load_times, batch_ts)
+    flagged = ingest_xml_flagged(spark, paths, load_times, batch_ts, one_document)
     return (flagged.filter("is_valid").drop("is_valid"),
             flagged.filter(~F.col("is_valid")).drop("is_valid"))
 

@@ -20,19 +20,6 @@ def table_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when a scan yields fewer splits than cores.
-
-    Parsing documents is CPU-bound, so a small table stored as one row group
-    would otherwise be parsed by one task. Large inputs already have more
-    splits than cores and are left as they are (no shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 

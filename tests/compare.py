@@ -6,6 +6,8 @@ import datetime as dt
 import decimal
 import math
 
+from ledgerflow.sources.lake import RAW_TABLES
+
 
 def _norm(v):
     if v is None:
@@ -48,3 +50,11 @@ def assert_same(spark_df, duck_con, sql: str, columns: list[str] | None = None):
         missing = [r for r in want if r not in set(got)][:5]
         extra = [r for r in got if r not in set(want)][:5]
         raise AssertionError(f"rows differ; missing {missing}; extra {extra}")
+
+
+def duck_views(path: str):
+    import duckdb
+    con = duckdb.connect()
+    for name in RAW_TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/{name}.parquet')")
+    return con

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the raw tables."""
+"""Shared fixtures: one local Spark session and the data folder."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import os
 import pytest
 
 from ledgerflow.session import local_session
-from ledgerflow.sources.lake import RAW_TABLES
 
 
 @pytest.fixture(scope="session")
@@ -22,11 +21,3 @@ def data_root() -> str:
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     return root
-
-
-def duck_views(path: str):
-    import duckdb
-    con = duckdb.connect()
-    for name in RAW_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/{name}.parquet')")
-    return con

@@ -131,3 +131,9 @@ def test_child_tags(spark):
     got = sorted((r.doc_no, r.child_pos, r.tag) for r in OX.child_tags(good).collect())
     assert (1, 0, "Order") in got and (1, 1, "Entry") in got and (1, 2, "Transaction") in got
     assert (0, 0, "TransactionID") in got
+
+
+def test_money_is_rounded_after_summing(spark):
+    rows = spark.createDataFrame([("a", .004)] * 3 + [("b", 1e17), ("b", 1.0), ("c", None)], "k string, v double")
+    got = {r.k: r.total for r in rows.groupBy("k").agg(clean.sum_cents("v").alias("total")).collect()}
+    assert (str(got["a"]), got["b"], got["c"]) == ("0.01", None, None)

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same
-from conftest import duck_views
+from compare import assert_same, duck_views
 from ledgerflow.plans import gold, reports, silver
 
 CASES = {

@@ -22,3 +22,9 @@ def test_review_sample(spark, data_root):
     records = flat.count()
     # about one percent drawn, plus at most one forced pick per file
     assert len(first) <= records * 0.02 + len(files_with_records)
+
+
+def test_positions_are_unique(spark, data_root):
+    for size in ("sf0.01", "odd"):
+        sample = reports.review_sample_per_file_table(spark, f"{data_root}/{size}")
+        assert sample.count() == sample.select("file_name", "doc_no", "record_pos").distinct().count()
