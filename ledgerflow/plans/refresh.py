@@ -49,10 +49,13 @@ def refresh(spark: SparkSession, stage_dir: str, lake_dir: str,
     products = write("silver_products", silver.build_silver_products(b("bronze_products")))
     payments = write("silver_payments", silver.build_silver_payments(b("bronze_payments")))
     flat = write("silver_xml_flatten", OX.flatten_documents(b("bronze_transactions_xml")))
-    write("silver_json_flatten", OJ.flatten_json_lines(b("bronze_transactions_json")))
+    lines = write("silver_json_flatten", OJ.flatten_json_lines(b("bronze_transactions_json")))
     txn = write("silver_transactions", silver.build_silver_transactions(flat))
+    write("transactions_all_sources", silver.build_transactions_all_sources(flat, lines))
 
     write("fact_sales", gold.build_fact_sales(txn, customers, orders, products, payments))
+    write("fact_sales_transaction_grain", gold.build_fact_sales(
+        txn, customers, orders, products, payments, grain="transaction"))
     write("dim_customers", gold.build_dim_customers(customers))
     write("dim_products", gold.build_dim_products(products))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

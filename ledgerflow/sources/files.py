@@ -298,3 +298,25 @@ def ingest_csv_dialects(spark: SparkSession, feeds: Sequence[tuple[Sequence[str]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
     return split_rejects(out)
+
+
+def check_expected_files(names: DataFrame, staged: DataFrame) -> DataFrame:
+    """Whether each expected ``file_name`` is staged, and under what other name it may have come.
+
+    ``other_name`` is the smallest staged name that differs in case or extension only; it is NULL
+    for a file that was found. A name listed twice counts once.
+    """
+    def stem(name: str) -> Column:
+        return F.lower(F.regexp_replace(name, r"\.[^.]*$", ""))
+
+    exact = staged.select("file_name", F.lit(True).alias("staged")).distinct()
+    alike = staged.groupBy(stem("file_name").alias("stem")).agg(F.min("file_name").alias("other_name"))
+    return names.select("file_name", stem("file_name").alias("stem")).distinct().join(exact, "file_name", "left").join(
+        alike, "stem", "left").select("file_name", F.col("staged").isNotNull().alias("found"),
+                                      F.when(F.col("staged").isNull(), F.col("other_name")).alias("other_name"))
+
+
+def reload_failed_files(spark: SparkSession, paths: Sequence[str] | str, failed: DataFrame) -> DataFrame:
+    """The whole text of each file named in ``failed``, unparsed, for its sender."""
+    return ingest_whole_text(spark, paths).join(failed.select("file_name").distinct(), "file_name", "left_semi").select(
+        "content", "file_name")
