@@ -120,38 +120,3 @@ DIM_PRODUCTS_SQL = f"""
 SELECT sku, product_name, category, unit_price, currency, is_active
 FROM ({silver.SILVER_PRODUCTS_SQL})
 """
-
-# Gold over Silver, stated in plain SQL (DuckDB dialect) with the Silver tables as views
-# named silver_transactions, silver_customers, silver_orders, silver_products and
-# silver_payments; the tests fill those views from the Silver plans.
-
-_ENRICHED_SQL = """
-    SELECT t.transaction_id, t.order_id, t.order_date, t.amount, t.currency,
-           t.full_name AS customer_name, t.email, c.loyalty_tier, c.is_active AS customer_status,
-           o.order_status, o.channel, p.product_name, p.category, py.payment_method, py.status,
-           t.amount_quality_status, t.customer_id, t.sku, t.tid
-    FROM (SELECT *, row_number() OVER () AS tid FROM silver_transactions) t
-    LEFT JOIN silver_customers c ON t.customer_id = c.customer_id
-    LEFT JOIN silver_orders o ON t.order_id = o.order_id
-    LEFT JOIN silver_products p ON t.sku = p.sku
-    LEFT JOIN silver_payments py ON t.order_id = py.order_id"""
-
-_REMAINING_ORDER_SQL = ", ".join(
-    f"{c} ASC NULLS LAST" for c in FACT_COLUMNS
-    if c not in ("transaction_id", "row_num") and c not in ORDER_GRAIN)
-
-FACT_SALES_FROM_SILVER_SQL = f"""
-WITH w AS ({_ENRICHED_SQL}),
-r AS (SELECT *, row_number() OVER (PARTITION BY order_id, order_date, customer_name
-                                   ORDER BY transaction_id, {_REMAINING_ORDER_SQL}) AS rn
-      FROM w)
-SELECT {", ".join(FACT_COLUMNS[:-1])}, CAST(rn AS BIGINT) AS row_num FROM r WHERE rn = 1
-"""
-
-FACT_SALES_TRANSACTION_GRAIN_FROM_SILVER_SQL = f"""
-WITH w AS ({_ENRICHED_SQL}),
-r AS (SELECT *, row_number() OVER (PARTITION BY tid ORDER BY {_REMAINING_ORDER_SQL}) AS rn
-      FROM w)
-SELECT {", ".join(FACT_COLUMNS[:-1])}, CAST(1 AS BIGINT) AS row_num, customer_id, sku
-FROM r WHERE rn = 1
-"""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+from collections import defaultdict
 
 import duckdb
 import pytest
 
-from compare import assert_same
+from compare import assert_same, normalized, spark_rows
 from ledgerflow.plans import gold, reports, silver
 
 
@@ -29,16 +31,46 @@ def layers(spark, data_root):
     return tables, con
 
 
-def test_fact_sales(layers):
-    t, con = layers
-    assert_same(t["fact_sales"], con, gold.FACT_SALES_FROM_SILVER_SQL)
+def nulls_last(values) -> tuple:
+    return tuple((v is None, v if v is not None else 0) for v in values)
 
 
-def test_fact_sales_transaction_grain(layers):
-    t, con = layers
-    df = gold.build_fact_sales(t["silver_transactions"], t["silver_customers"], t["silver_orders"],
-                               t["silver_products"], t["silver_payments"], grain="transaction")
-    assert_same(df, con, gold.FACT_SALES_TRANSACTION_GRAIN_FROM_SILVER_SQL)
+def joined_rows(t) -> list[dict]:
+    """Every match of each transaction with the four lookups, by plain dictionaries."""
+    lookups = [("silver_customers", "customer_id", {"loyalty_tier": "loyalty_tier", "is_active": "customer_status"}),
+               ("silver_products", "sku", {"product_name": "product_name", "category": "category"}),
+               ("silver_orders", "order_id", {"order_status": "order_status", "channel": "channel"}),
+               ("silver_payments", "order_id", {"payment_method": "payment_method", "status": "status"})]
+    matches = []
+    for table, key, names in lookups:
+        found = defaultdict(set)
+        for row in t[table].select(key, *names).collect():
+            found[row[0]].add(tuple(row[1:]))
+        matches.append((key, list(names.values()), found))
+    out = []
+    for number, row in enumerate(t["silver_transactions"].collect()):
+        base = row.asDict() | {"customer_name": row.full_name, "number": number}
+        options = [[dict(zip(names, m)) for m in found.get(base[key], ())] or [dict.fromkeys(names)]
+                   for key, names, found in matches]
+        out += [base | a | b | c | d for a, b, c, d in itertools.product(*options)]
+    return out
+
+
+@pytest.mark.parametrize("grain", ["order", "transaction"])
+def test_fact_sales(layers, grain):
+    t, _ = layers
+    key = gold.ORDER_GRAIN if grain == "order" else ("number",)
+    rest = [c for c in gold.FACT_COLUMNS if c not in (*gold.ORDER_GRAIN, "row_num")]
+    best = {}
+    for row in joined_rows(t):
+        group, rank = tuple(row[c] for c in key), nulls_last(row[c] for c in rest)
+        if group not in best or rank < best[group][0]:
+            best[group] = rank, row
+    columns = [*gold.FACT_COLUMNS[:-1], *(["customer_id", "sku"] if grain == "transaction" else [])]
+    got = gold.build_fact_sales(t["silver_transactions"], t["silver_customers"], t["silver_orders"],
+                                t["silver_products"], t["silver_payments"], grain=grain)
+    assert got.filter("row_num <> 1").count() == 0
+    assert normalized(spark_rows(got.select(columns))) == normalized(tuple(r[c] for c in columns) for _, r in best.values())
 
 
 @pytest.mark.parametrize("build, sql, inputs", [
