@@ -95,12 +95,12 @@ def split_valid(df: DataFrame, src: str = "src") -> tuple[DataFrame, DataFrame]:
 
 def explode_records(df: DataFrame, src: str = "src", parsed: str = "doc",
                     record_tags: Sequence[str] = RECORD_TAGS,
-                    single_root: str = SINGLE_RECORD_ROOT,
+                    single_roots: Sequence[str] = (SINGLE_RECORD_ROOT,),
                     wrapper_root: str = WRAPPER_ROOT,
                     only_valid: str | None = None) -> DataFrame:
     """One row per transaction record, with ``record_pos`` and the record struct ``rec``.
 
-    A document whose root is ``single_root`` is one record at position 0; below
+    A document whose root is in ``single_roots`` is one record at position 0; below
     a ``wrapper_root`` each ``record_tags`` child is a record, numbered in
     document order. The parsed document stays available as the root for fields
     that fall back to it. With ``only_valid`` (a boolean column) other
@@ -126,7 +126,7 @@ def explode_records(df: DataFrame, src: str = "src", parsed: str = "doc",
     single = F.array(F.struct(F.lit(0).alias("pos"), own.alias("rec")))
     empty = F.array().cast(T.ArrayType(T.StructType([
         T.StructField("pos", T.IntegerType()), T.StructField("rec", RECORD)])))
-    records = F.when(root == single_root, single).when(root == wrapper_root, wrapped)
+    records = F.when(root.isin(*single_roots), single).when(root == wrapper_root, wrapped)
     if only_valid is not None:
         records = F.when(F.col(only_valid), records)
     exploded = df.select("*", F.explode(F.coalesce(records, empty)).alias("_r"))
@@ -179,28 +179,32 @@ def shred_fields(rec: str = "rec", root: str = "doc", item: str | None = None) -
     ]
 
 
-def flatten_documents(docs: DataFrame, all_items: bool = False) -> DataFrame:
+def flatten_documents(docs: DataFrame, all_items: bool = False,
+                      single_roots: Sequence[str] = (SINGLE_RECORD_ROOT,),
+                      extra: Sequence[str] = ()) -> DataFrame:
     """Shred Bronze documents (file_name, doc_no, ingested_at, src) to one row per record.
 
+    ``extra`` columns of the documents are kept. A document with a root in ``single_roots`` is one record.
+
     Broken documents give no rows. With ``all_items`` there is one row per Item
     (``item_pos``; NULL with NULL item fields for a record without items) and
     the transaction amount repeats on every item row.
     """
-    parsed = parse_documents(docs.select("file_name", "doc_no", "ingested_at", "src"))
+    parsed = parse_documents(docs.select("file_name", "doc_no", "ingested_at", "src", *extra))
     # Validity gates the record generator rather than a filter, so the parse is
     # computed once and not inlined again into a pushed-down predicate.
-    records = explode_records(parsed, only_valid="is_valid")
+    records = explode_records(parsed, single_roots=single_roots, only_valid="is_valid")
     lineage = [F.col("file_name"), F.col("doc_no").cast("int").alias("doc_no"),
                F.col("record_pos").cast("int").alias("record_pos")]
     if not all_items:
-        return records.select(*lineage, *shred_fields(), F.col("ingested_at")).select(
-            *FLAT_COLUMNS)
+        return records.select(*lineage, *shred_fields(), F.col("ingested_at"), *extra).select(
+            *FLAT_COLUMNS, *extra)
     items = F.coalesce(X.path_node("rec", ("Items",)).getField("Item"),
                        X.path_node("doc", ("Items",)).getField("Item"))
     exploded = records.select("*", F.posexplode_outer(items).alias("item_pos", "item"))
     return exploded.select(*lineage, *shred_fields(item="item"),
                            F.col("ingested_at"),
-                           F.col("item_pos").cast("int").alias("item_pos"))
+                           F.col("item_pos").cast("int").alias("item_pos"), *extra)
 
 
 def child_tags(docs: DataFrame, src: str = "src") -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import feeds
-from ledgerflow.sources import files, lake
+from ledgerflow.sources import exports, files, lake
+from ledgerflow.sources.records import parse_records, quoted_records
 
 # File names of each feed in the stage. Names are case-sensitive: client C's
 # customer files differ from client A's only by the upper-case extension.
@@ -168,3 +169,34 @@ def quarantine_report(quarantine: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rejected"),
         F.min("position").alias("first_position"),
         F.min("ingested_at").alias("ingested_at"))
+
+
+def load_payment_notes(spark: SparkSession, paths: str, lake_dir: str,
+                       load_times: DataFrame | None = None) -> LoadResult:
+    """Replace ``bronze_payments_b`` with client B's payments, whose notes may hold line breaks.
+
+    The first record of a file is its header. A record with a wrong number of fields goes to the
+    quarantine as a whole.
+    """
+    name = "bronze_payments_b"
+    records = quoted_records(spark, paths).filter("record_no > 0")
+    parsed = lake.materialize(files.ingest_lineage(parse_records(records, feeds.PAYMENT_B), load_times), "records")
+    good = feeds.ingest_try_cast(parsed.filter("is_valid").select(*feeds.PAYMENT_B, *feeds.LINEAGE), ("amount",))
+    rejects = parsed.filter("not is_valid").select(
+        F.lit(name).alias("source"), "file_name", F.col("record_no").cast("int").alias("position"), "ingested_at",
+        "record")
+    return LoadResult(lake.table_replace(good, lake_dir, name), write_quarantine(rejects, lake_dir, name))
+
+
+def load_exports(spark: SparkSession, paths: str, lake_dir: str, load_times: DataFrame | None = None) -> str:
+    """Load XML export files, each one document: whole into Bronze, their transactions into Silver.
+
+    Files that aren't well-formed are also kept in ``quarantine_exports``. Returns the Silver table's path.
+    """
+    whole = files.ingest_whole_text(spark, paths).select("file_name", F.col("content").alias("src"))
+    lake.table_replace(files.ingest_lineage(whole, load_times), lake_dir, "bronze_exports")
+    loaded = lake.table_scan(spark, lake_dir, "bronze_exports")
+    children = lake.materialize(exports.export_children(loaded), "export_children")
+    failed = children.filter("child_pos is null").select("file_name")
+    lake.table_replace(loaded.join(failed, "file_name", "left_semi"), lake_dir, "quarantine_exports")
+    return lake.table_replace(exports.flatten_exports(children), lake_dir, "silver_exports")

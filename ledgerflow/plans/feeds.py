@@ -21,6 +21,7 @@ ORDER_A = ("order_id", "customer_id", "order_date", "order_status", "channel")
 ORDER_C = ("order_id", "customer_id", "order_date", "order_status")
 PRODUCT = ("sku", "product_name", "category", "unit_price", "currency", "is_active")
 PAYMENT = ("payment_id", "order_id", "payment_method", "amount", "currency", "status")
+PAYMENT_B = (*PAYMENT, "note")
 
 # Bronze table name -> (raw table, layout, numeric columns cast on load).
 FEEDS = {

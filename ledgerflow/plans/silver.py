@@ -157,7 +157,7 @@ def silver_json_flatten_table(spark: SparkSession, root: str) -> DataFrame:
     return OJ.flatten_json_lines(feeds.read_json_lines(spark, root))
 
 
-def _cleaned(flat: DataFrame, transaction_id, extra: tuple[str, ...]) -> DataFrame:
+def fill_sentinels(flat: DataFrame, transaction_id, extra: tuple[str, ...]) -> DataFrame:
     """Sentinel-filled columns next to the raw key columns (prefixed ``raw_``)."""
     return flat.select(
         transaction_id.alias("transaction_id"),
@@ -200,8 +200,8 @@ def prepare_transactions(flat: DataFrame, keep_missing_ids: bool = False,
     base_id = F.when(is_temp, F.concat(F.lit("TEMP-"), F.coalesce("order_id", F.lit("UNK")),
                                        F.lit("-"), clean.record_token(*_LINEAGE)))
     base_id = base_id.otherwise(clean.blank_to_null("trans_id"))
-    rows = _cleaned(src.withColumn("_temp", is_temp).withColumn("raw_order_id", F.col("order_id")),
-                    base_id, extra + ("_temp", "raw_order_id") + _LINEAGE)
+    rows = fill_sentinels(src.withColumn("_temp", is_temp).withColumn("raw_order_id", F.col("order_id")),
+                          base_id, extra + ("_temp", "raw_order_id") + _LINEAGE)
     w = Window.partitionBy(*TRANSACTION_DEDUP_KEY).orderBy(
         F.col("ingested_at").desc_nulls_last(),
         *[F.col(c).asc_nulls_last() for c in TRANSACTION_TIEBREAK])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import json as OJ
 from ledgerflow.operators import xml as OX
-from ledgerflow.plans import feeds, gold, reports, silver
+from ledgerflow.plans import feeds, gold, items, reports, silver
 from ledgerflow.session import scratch_path
 from ledgerflow.sources import lake
 
@@ -81,6 +81,10 @@ def dim_products(spark: SparkSession, root: str, lake_dir: str | None = None) ->
     return write_tables(spark, {"dim_products": gold.dim_products_table(spark, root)}, lake_dir)
 
 
+def item_revenue(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
+    return write_tables(spark, {"item_revenue": items.item_revenue_table(spark, root)}, lake_dir)
+
+
 def xml_quarantine_report(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
     """Broken documents per file; their text goes to ``quarantine_documents``."""
     _, broken = OX.split_valid(feeds.read_documents(spark, root))

@@ -23,6 +23,8 @@ NO_NULL_TEXT = "\u0000"
 # Documents in a staged XML file are separated by an empty line.
 DOCUMENT_SEPARATOR = r"\r?\n[ \t]*\r?\n"
 DOCUMENT_LINE_SEPARATOR = "\n\n"
+# Positions of a file that are numbered together.
+NUMBER_RUN = 4096
 
 
 def has_files(spark: SparkSession, pattern: str) -> bool:
@@ -183,14 +185,26 @@ def split_documents(files: DataFrame, content: str = "content") -> DataFrame:
 
 def number_documents(pieces: DataFrame) -> DataFrame:
     """Document numbers from (file_name, pos, src): a verbatim repeat of the previous
-    document is a resend of the same position and keeps its number."""
-    w = Window.partitionBy("file_name").orderBy("pos")
-    prev = F.lag("src").over(w)
-    changed = F.when(prev.isNull() | (prev != F.col("src")), 1).otherwise(0)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = pieces.withColumn("_new", changed).withColumn(
-        "doc_no", (F.sum("_new").over(running) - 1).cast("int"))
-    return numbered.drop("_new", "pos")
+    document is a resend of the same position and keeps its number.
+
+    Documents are compared by hash within runs of ``NUMBER_RUN`` positions. Only one row per run is
+    ordered over a whole file, so no task holds all documents of a large one.
+    """
+    in_run = Window.partitionBy("file_name", "_run").orderBy("pos")
+    marked = pieces.withColumn("_run", F.floor(F.col("pos") / NUMBER_RUN)).withColumn("_hash", F.xxhash64("src"))
+    changed = F.coalesce(F.lag("_hash").over(in_run) != F.col("_hash"), F.lit(False))
+    marked = marked.withColumn("_new", changed.cast("int"))
+
+    in_file = Window.partitionBy("file_name").orderBy("_run")
+    runs = marked.groupBy("file_name", "_run").agg(
+        F.sum("_new").alias("_inner"), F.min_by("_hash", "pos").alias("_head"), F.max_by("_hash", "pos").alias("_tail"))
+    head_new = F.coalesce(F.lag("_tail").over(in_file) != F.col("_head"), F.lit(True)).cast("int")
+    runs = runs.withColumn("_head_new", head_new).select(
+        "file_name", "_run", (F.sum(F.col("_inner") + F.col("_head_new")).over(in_file) - F.col("_inner") - 1).alias("_first"))
+    so_far = in_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return marked.join(runs, ["file_name", "_run"]).withColumn(
+        "doc_no", (F.col("_first") + F.sum("_new").over(so_far)).cast("int")).select(
+        *[c for c in pieces.columns if c != "pos"], "doc_no")
 
 
 def ingest_xml_flagged(spark: SparkSession, paths: Sequence[str] | str,

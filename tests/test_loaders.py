@@ -91,3 +91,17 @@ def test_line_numbers_across_blocks(spark):
     assert big == list(enumerate(lines))
     assert sorted((r.pos, r.value) for r in got if r.file_name == "small.json") == [
         (0, '{"k": 0}'), (1, '{"k": 1}')]
+
+
+def test_document_numbers_across_runs(spark, monkeypatch):
+    # Made-up documents: repeats inside a run, across its border and over a whole run, and gaps.
+    monkeypatch.setattr(files, "NUMBER_RUN", 3)
+    texts = "aab bbbbbcaa  a d".replace(" ", "-")
+    rows = [("f", pos, text) for pos, text in enumerate(texts) if text != "-"] + [("g", 7, "a")]
+    want, last, number = [], None, -1
+    for _, pos, text in rows[:-1]:
+        number += text != last
+        last = text
+        want.append(("f", text, number))
+    got = files.number_documents(spark.createDataFrame(rows, "file_name string, pos long, src string"))
+    assert sorted(tuple(r) for r in got.select("file_name", "src", "doc_no").collect()) == sorted([*want, ("g", "a", 0)])
