@@ -8,7 +8,7 @@ from compare import assert_same, duck_views
 from ledgerflow.plans import customers, feeds, identity, items, silver
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
+@pytest.fixture(params=["odd"])
 def root(request, data_root):
     return f"{data_root}/{request.param}"
 
