@@ -15,6 +15,7 @@ article's element.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -67,6 +68,11 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
+def _label(text: str) -> str:
+    """A short name for a text that no other text has."""
+    return text if len(text) <= 200 else f"{text[:160]} {hashlib.blake2b(text.encode(), digest_size=16).hexdigest()}"
+
+
 def _name(tag: str, attributes: str) -> str:
     """Tag and the words of its class, id and role, like ``div.side-bar``."""
     if not attributes or tag in INLINE:
@@ -135,7 +141,7 @@ def page_wrapper(found: list[Block]) -> list:
             last[-1][6].append(node)
             last.append(node)
         text = block.text()
-        last[-1][6].append(["#", False, False, 1, text[:200], max(0, len(text) - block.linked), []])
+        last[-1][6].append(["#", False, False, 1, _label(text), max(0, len(text) - block.linked), []])
         before = block.path
     return _fold(root)
 
@@ -232,8 +238,8 @@ def main_text(found: list[Block], article: tuple[str, ...], template: set) -> st
         if any(map(is_aside, block.path[k:])) or any(map(is_aside, block.path[:k])):
             continue
         text = block.text()
-        if text and (tag in ("article", "main") or k and (block.path, text[:200]) not in template
-                     or not k and "header" not in block.path and (block.path, text[:200]) not in template):
+        if text and (tag in ("article", "main") or k and (block.path, _label(text)) not in template
+                     or not k and "header" not in block.path and (block.path, _label(text)) not in template):
             kept.append(text)
     return "\n\n".join(kept)
 

@@ -15,7 +15,7 @@ from functools import reduce
 from operator import or_
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.exchange import Groups, saved
@@ -106,10 +106,11 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, id_col: str, stratum:
     counts = measured.join(good, F.col(id_col) == F.col("label_id")).groupBy(stratum.alias("stratum")).agg(
         F.count("*").alias("n"),
         *[F.array(*[F.count_if(rules[rule] > cut) for cut in cuts]).alias(rule) for rule, cuts in CUTOFFS.items()])
-    counts = counts.withColumn("tests", F.count("*").over(Window.partitionBy(F.lit(0))) * len(CUTOFFS))  # one row a stratum
-    allowed = F.udf(lambda n, rejected, tests: steps_allowed(n, rejected, max_false, error / tests), "int")
+    counts = saved(counts, "good-documents")
+    level = error / max(1, counts.count() * len(CUTOFFS))
+    allowed = F.udf(lambda n, rejected: steps_allowed(n, rejected, max_false, level), "int")
     return counts.select("stratum", *[
-        F.try_element_at(F.array(*map(F.lit, cuts)), F.nullif(allowed("n", rule, "tests"), F.lit(0))).alias(rule)
+        F.try_element_at(F.array(*map(F.lit, cuts)), F.nullif(allowed("n", rule), F.lit(0))).alias(rule)
         for rule, cuts in CUTOFFS.items()])
 
 

@@ -23,7 +23,7 @@ from ledgerflow.session import scratch_path
 from ledgerflow.sources.lake import table_scan
 
 REVISIT_BYTES = 100  # shorter payloads are stored again
-RECORDS_PER_FILE = 10_000  # an archive is read whole by one task
+RECORDS_PER_FILE = 1000  # an archive is read whole by one task, so pages of a megabyte must fit
 _END = b"\r\n\r\n"
 ENTRY = ("url_key string, captured string, page_id long, url string, record_type string, refers_to long, "
          "payload_bytes long, payload_digest string, archive string, offset long, length long")

@@ -30,6 +30,14 @@ def test_templates(spark):
     assert all(r.n_chars == len(r.text) for r in rows)
 
 
+def test_long_texts_that_begin_alike_are_no_template(spark):
+    same = "This report begins with the same words on each page. " * 6
+    pages = [(i, f"http://d.org/{i}", f"<body><div class=content><p>{same}It ends with {i}.</p></div><div>{same}</div></body>")
+             for i in range(8)]
+    rows = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows} == {i: f"{same}It ends with {i}." for i in range(8)}
+
+
 def test_wrapper_is_a_union_free_expression():
     one = "<div><h1>A</h1><p>x</p><p>y</p><i>Same</i></div>"
     two = "<div><h1>B</h1><ul><li>1</li></ul><p>z</p></div>"
