@@ -180,8 +180,7 @@ def upsert_transactions(spark: SparkSession, state_dir: str, version: int,
     nothing, temporary ids included, since their tokens are stable. The batch
     only writes its own prepared rows.
     """
-    state.merge_on_read_upsert(spark, state_dir, version, silver.prepare_transactions(flat),
-                               silver.dedup_transactions)
+    state.upsert(spark, state_dir, version, silver.prepare_transactions(flat), silver.dedup_transactions)
 
 
 def transactions_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -194,8 +193,8 @@ def stream_transactions_to_silver(spark: SparkSession, source_dir: str, lake_dir
                                   daily_totals: bool = False) -> None:
     """Stream XML files into Silver transactions (upsert), quarantining broken documents.
 
-    With ``daily_totals`` each batch also refreshes the running sales totals
-    per load day and currency from the merged table.
+    With ``daily_totals`` each batch also changes the running sales totals per
+    load day and currency, by its own rows and those that they replace.
     """
     state_dir = f"{lake_dir}/silver_transactions_state"
     rejects = f"{lake_dir}/quarantine_bronze_transactions_xml"
@@ -210,21 +209,44 @@ def stream_transactions_to_silver(spark: SparkSession, source_dir: str, lake_dir
             rejects, batch_id)
         upsert_transactions(spark, state_dir, batch_id, OX.flatten_documents(docs))
         if daily_totals:
-            state.commit(build_sales_by_load_day(transactions_from_state(spark, state_dir)),
-                         totals_dir, batch_id)
+            change = changed_day_totals(spark.read.parquet(state.run_path(state_dir, (batch_id, batch_id))),
+                                        state.read_runs(spark, state_dir, before=batch_id))
+            state.upsert(spark, totals_dir, batch_id, change, merge_day_totals)
         docs.unpersist()
 
     run_stream(xml_file_stream(spark, source_dir), process, checkpoint)
 
 
-def build_sales_by_load_day(txn: DataFrame) -> DataFrame:
-    """Transactions, OK revenue and flagged rows per load day and currency."""
-    ok = F.col("amount_quality_status") == clean.AMOUNT_OK
-    return txn.groupBy(F.to_date("ingested_at").alias("load_day"), "currency").agg(
-        F.count(F.lit(1)).alias("transactions"),
-        F.coalesce(clean.sum_cents(F.when(ok, F.col("amount"))),
-                   F.lit(0).cast("decimal(18,2)")).alias("amount_ok"),
-        F.count_if(~ok).alias("flagged"))
+def changed_day_totals(new: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """What prepared transactions change in the totals per load day and currency.
+
+    Only stored rows that share a key's hash with a new row are merged. One that merely shares the
+    hash is taken off and added again.
+    """
+    key = F.xxhash64(*silver.TRANSACTION_DEDUP_KEY)
+    parts = [(silver.dedup_transactions(new), 1)]
+    if stored is not None:
+        touched = stored.withColumn("_key", key).join(new.select(key.alias("_key")), "_key", "left_semi").drop("_key")
+        parts = [(silver.dedup_transactions(touched.unionByName(new)), 1), (silver.dedup_transactions(touched), -1)]
+    signed = [rows.select(F.to_date("ingested_at").alias("load_day"), "currency", "amount", F.lit(sign).alias("sign"),
+                          (F.col("amount_quality_status") == clean.AMOUNT_OK).alias("ok")) for rows, sign in parts]
+    rows = signed[0] if len(signed) == 1 else signed[0].unionByName(signed[1])
+    return merge_day_totals(rows.select(
+        "load_day", "currency", F.col("sign").cast("long").alias("transactions"),
+        F.when(F.col("ok"), F.col("amount").try_cast("decimal(28,6)") * F.col("sign")).cast("decimal(38,6)").alias("amount_ok"),
+        F.when(F.col("ok"), 0).otherwise(F.col("sign")).cast("long").alias("flagged")))
+
+
+def merge_day_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("load_day", "currency").agg(
+        *[F.sum(c).alias(c) for c in ("transactions", "amount_ok", "flagged")])
+
+
+def sales_by_load_day(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Transactions, OK revenue to the cent and flagged rows per load day and currency."""
+    totals = state.read_merged(spark, f"{lake_dir}/sales_by_load_day", merge_day_totals)
+    return totals.filter("transactions > 0").withColumn(
+        "amount_ok", F.coalesce(F.round("amount_ok", 2).try_cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)")))
 
 
 CUSTOMER_KEY = ["customer_id", "email", "full_name"]
@@ -239,7 +261,7 @@ def upsert_customers(spark: SparkSession, state_dir: str, version: int,
                      cust_a: DataFrame, cust_c: DataFrame) -> None:
     """Keep the latest row per raw customer key across loads; inactive rows are kept too."""
     new_rows = silver.customers_union(cust_a, cust_c).drop("file_name")
-    state.merge_on_read_upsert(spark, state_dir, version, new_rows, _latest_customers)
+    state.upsert(spark, state_dir, version, new_rows, _latest_customers)
 
 
 def customers_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -340,7 +362,7 @@ def stream_dedup_orders(spark: SparkSession, source_dir: str, lake_dir: str, che
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = silver.clean_orders(files.ingest_lineage(batch.drop("ingested_at"), load_times))
         new = rows.drop("file_name").withColumn("copies", F.lit(1).cast("bigint"))
-        state.merge_on_read_upsert(spark, state_dir, batch_id, new, merge_order_states)
+        state.upsert(spark, state_dir, batch_id, new, merge_order_states)
 
     run_stream(_order_stream(spark, source_dir, load_times, None), process, checkpoint)
 

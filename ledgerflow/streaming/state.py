@@ -1,146 +1,70 @@
 """Upsertable tables that survive retries and restarts without a table format.
 
-Two layouts are offered. Versioned tables (below) rewrite the whole table per
-batch and suit small tables. Merge-on-read tables (further down) write only
-each batch's rows and are what the streaming jobs use.
+A table is a folder of runs ``run=<first>-<last>``, each a complete Parquet copy of what the batches
+``first`` to ``last`` brought. A batch writes its own rows as one run, so a retried batch replaces only
+what it wrote itself. Readers merge the widest runs that together hold every batch.
 
+Whenever ``FAN_IN`` runs of one width are complete, they are merged into a wider one. So a row is
+rewritten once for each width, not each time the table is compacted, and a batch costs what it brings.
 
-A table is a folder of versions ``v=<n>``, each a complete Parquet copy written
-by batch ``n``. A batch reads the newest version below its own number and
-writes its own; a retried batch overwrites only its own version, so replays
-and restarts give the same result. Listing goes through the Hadoop file
-system of the path, so the same code runs on local disk or object storage.
+Merges must be associative (latest row per key, sums), so that the order of merging changes nothing.
+Runs that a wider one holds are never read again; a retention rule of the storage may remove them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import dedup
-
-
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Committed version numbers of a table, ascending (a version has a _SUCCESS marker)."""
-    fs, jpath = _fs_and_path(spark, table_dir)
-    if not fs.exists(jpath):
-        return []
-    found = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[2:]))
-    return sorted(found)
-
-
-def version_path(table_dir: str, version: int) -> str:
-    return f"{table_dir.rstrip('/')}/v={version:010d}"
-
-
-def latest_before(spark: SparkSession, table_dir: str, version: int) -> int | None:
-    older = [v for v in versions(spark, table_dir) if v < version]
-    return older[-1] if older else None
-
-
-def read_latest(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame | None:
-    """The newest committed version, or None if the table has none yet."""
-    found = versions(spark, table_dir)
-    if not found:
-        return None
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(version_path(table_dir, found[-1]))
-
-
-def commit(df: DataFrame, table_dir: str, version: int) -> str:
-    """Write ``df`` as version ``version`` (replacing a partial or earlier attempt)."""
-    path = version_path(table_dir, version)
-    df.write.mode("overwrite").parquet(path)
-    return path
-
+Merge = Callable[[DataFrame], DataFrame]
+Run = tuple[int, int]
 
-def upsert_latest(spark: SparkSession, table_dir: str, version: int, new_rows: DataFrame,
-                  keys: Sequence[str], ts: str, tiebreak: Sequence[str]) -> DataFrame:
-    """Merge ``new_rows`` into the table keeping the latest row per key; commit ``version``.
+FAN_IN = 8
 
-    A row replaces the stored row with the same key when its ``ts`` is later
-    (ties to the smallest ``tiebreak`` columns) and is inserted otherwise.
-    Merging the same rows again changes nothing.
-    """
-    prev = latest_before(spark, table_dir, version)
-    merged = new_rows
-    if prev is not None:
-        merged = spark.read.parquet(version_path(table_dir, prev)).unionByName(new_rows)
-    latest = dedup.dedup_latest(merged, list(keys), ts, tiebreak=list(tiebreak)).drop("row_num")
-    commit(latest, table_dir, version)
-    return spark.read.parquet(version_path(table_dir, version))
 
+def run_path(table_dir: str, run: Run) -> str:
+    return f"{table_dir.rstrip('/')}/run={run[0]:010d}-{run[1]:010d}"
 
-# ------------------------------------------------------------ merge on read
-# A table kept as a compacted base plus one delta folder per batch. A batch
-# only writes its own rows (cost grows with the batch, not with the table);
-# readers merge the base with the newer deltas; every few batches the merged
-# result becomes the new base. Merges must be associative (latest row per
-# key, sums of counts), so merging a replayed or retried batch changes nothing.
 
-Merge = Callable[[DataFrame], DataFrame]
+def committed_runs(spark: SparkSession, table_dir: str) -> list[Run]:
+    """Completely written runs, listed through the Hadoop file system of the path."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    markers = path(f"{table_dir.rstrip('/')}/run=*/_SUCCESS")
+    found = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(markers) or []
+    names = [marker.getPath().getParent().getName().removeprefix("run=") for marker in found]
+    return [(int(first), int(last)) for first, last in (name.split("-") for name in names)]
 
 
-def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    fs, jpath = _fs_and_path(spark, folder)
-    if not fs.exists(jpath):
-        return []
-    jvm = spark.sparkContext._jvm
-    out = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "_SUCCESS")):
-            out.append(int(name[len(prefix):]))
-    return sorted(out)
+def widest(runs: list[Run], first: int = 0, last: int | None = None, narrower_than: int | None = None) -> list[Run]:
+    """The fewest runs that hold all batches from ``first`` to ``last``."""
+    chosen: list[Run] = []
+    for a, b in sorted(runs, key=lambda run: (run[0], -run[1])):
+        fits = a >= first and (last is None or b <= last) and (narrower_than is None or b - a + 1 < narrower_than)
+        if fits and (not chosen or a > chosen[-1][1]):
+            chosen.append((a, b))
+    return chosen
 
 
-def append_delta(df: DataFrame, table_dir: str, batch_id: int) -> str:
-    """Write one batch's rows as its own delta (a retry overwrites it)."""
-    path = f"{table_dir.rstrip('/')}/delta/batch={batch_id:010d}"
-    df.write.mode("overwrite").parquet(path)
-    return path
+def read_runs(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
+    """Unmerged rows of all batches, or of those ``before`` one; None if there are none."""
+    runs = widest(committed_runs(spark, table_dir), last=None if before is None else before - 1)
+    return spark.read.parquet(*[run_path(table_dir, run) for run in runs]) if runs else None
 
 
 def read_merged(spark: SparkSession, table_dir: str, merge: Merge) -> DataFrame | None:
-    """The table as of its newest delta: merge(latest base + deltas written after it)."""
-    root = table_dir.rstrip("/")
-    bases = _committed(spark, f"{root}/base", "v=")
-    covered = bases[-1] if bases else -1
-    paths = [f"{root}/base/v={covered:010d}"] if bases else []
-    paths += [f"{root}/delta/batch={b:010d}" for b in _committed(spark, f"{root}/delta", "batch=")
-              if b > covered]
-    if not paths:
-        return None
-    return merge(spark.read.parquet(*paths))
-
-
-def compact(spark: SparkSession, table_dir: str, merge: Merge, batch_id: int) -> None:
-    """Write the merged table as the base covering every delta up to ``batch_id``."""
-    root = table_dir.rstrip("/")
-    later = [b for b in _committed(spark, f"{root}/delta", "batch=") if b > batch_id]
-    if later:
-        return
-    merged = read_merged(spark, root, merge)
-    if merged is not None:
-        merged.write.mode("overwrite").parquet(f"{root}/base/v={batch_id:010d}")
-
-
-def merge_on_read_upsert(spark: SparkSession, table_dir: str, batch_id: int, rows: DataFrame,
-                         merge: Merge, compact_every: int = 8) -> None:
-    """Append a batch as a delta and compact every ``compact_every`` batches."""
-    append_delta(rows, table_dir, batch_id)
-    if compact_every and (batch_id + 1) % compact_every == 0:
-        compact(spark, table_dir, merge, batch_id)
+    """The table as of its newest batch; None before the first."""
+    rows = read_runs(spark, table_dir)
+    return None if rows is None else merge(rows)
+
+
+def upsert(spark: SparkSession, table_dir: str, batch_id: int, rows: DataFrame, merge: Merge) -> None:
+    """Write a batch's rows, and merge runs that are complete with it into wider ones."""
+    rows.write.mode("overwrite").parquet(run_path(table_dir, (batch_id, batch_id)))
+    width = FAN_IN
+    while (batch_id + 1) % width == 0:
+        first = batch_id + 1 - width
+        parts = widest(committed_runs(spark, table_dir), first, batch_id, narrower_than=width)
+        merge(spark.read.parquet(*[run_path(table_dir, run) for run in parts])).write.mode("overwrite").parquet(
+            run_path(table_dir, (first, batch_id)))
+        width *= FAN_IN
