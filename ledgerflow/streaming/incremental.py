@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -220,21 +220,23 @@ def stream_transactions_to_silver(spark: SparkSession, source_dir: str, lake_dir
 def changed_day_totals(new: DataFrame, stored: DataFrame | None) -> DataFrame:
     """What prepared transactions change in the totals per load day and currency.
 
-    Only stored rows that share a key's hash with a new row are merged. One that merely shares the
-    hash is taken off and added again.
+    Only stored rows that share a key's hash with a new row are looked at.
     """
     key = F.xxhash64(*silver.TRANSACTION_DEDUP_KEY)
-    parts = [(silver.dedup_transactions(new), 1)]
+    rows = new.withColumn("_new", F.lit(True))
     if stored is not None:
         touched = stored.withColumn("_key", key).join(new.select(key.alias("_key")), "_key", "left_semi").drop("_key")
-        parts = [(silver.dedup_transactions(touched.unionByName(new)), 1), (silver.dedup_transactions(touched), -1)]
-    signed = [rows.select(F.to_date("ingested_at").alias("load_day"), "currency", "amount", F.lit(sign).alias("sign"),
-                          (F.col("amount_quality_status") == clean.AMOUNT_OK).alias("ok")) for rows, sign in parts]
-    rows = signed[0] if len(signed) == 1 else signed[0].unionByName(signed[1])
-    return merge_day_totals(rows.select(
-        "load_day", "currency", F.col("sign").cast("long").alias("transactions"),
-        F.when(F.col("ok"), F.col("amount").try_cast("decimal(28,6)") * F.col("sign")).cast("decimal(38,6)").alias("amount_ok"),
-        F.when(F.col("ok"), 0).otherwise(F.col("sign")).cast("long").alias("flagged")))
+        rows = rows.unionByName(touched.withColumn("_new", F.lit(False)))
+    order = [F.col("ingested_at").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in silver.TRANSACTION_TIEBREAK]]
+    latest = F.row_number().over(Window.partitionBy(*silver.TRANSACTION_DEDUP_KEY).orderBy(*order)) == 1
+    latest_of_side = F.row_number().over(Window.partitionBy(*silver.TRANSACTION_DEDUP_KEY, "_new").orderBy(*order)) == 1
+    # The latest row counts; the one that was the latest before no longer does.
+    sign = latest.cast("int") - (latest_of_side & ~F.col("_new")).cast("int")
+    ok = F.col("amount_quality_status") == clean.AMOUNT_OK
+    return merge_day_totals(rows.withColumn("sign", sign).filter("sign != 0").select(
+        F.to_date("ingested_at").alias("load_day"), "currency", F.col("sign").cast("long").alias("transactions"),
+        F.when(ok, F.col("amount").try_cast("decimal(28,6)") * F.col("sign")).cast("decimal(38,6)").alias("amount_ok"),
+        F.when(ok, 0).otherwise(F.col("sign")).cast("long").alias("flagged")))
 
 
 def merge_day_totals(rows: DataFrame) -> DataFrame:
