@@ -42,9 +42,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = find_benchmark_passages(docs, table_scan(spark, sf_dir, "benchmark")).select(
-        F.col("doc_id").alias("leak_id")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leak_id")), "left_anti")
+    rows = docs.withColumn("row", row_key("doc_id", "text"))
+    leaks = find_benchmark_passages(rows, table_scan(spark, sf_dir, "benchmark"), id_col="row").select("row").distinct()
+    return rows.join(leaks, "row", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

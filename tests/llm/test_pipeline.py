@@ -25,3 +25,12 @@ def test_stages(spark, tmp_path):
     assert all(kept[i] == t for i, t in clean)
     assert shared in kept[101] and shared.split()[3] not in kept[102]
     assert all(0 <= r.copies <= 3 for r in rows)
+
+
+def test_a_leak_removes_no_other_text_of_its_id(spark, tmp_path):
+    item = " ".join(f"w{i}" for i in range(30))
+    docs = [(None, f"a b {item}"), (None, "clean without id"), (1, f"{item} c"), (1, "clean under a repeated id"), (2, None)]
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(docs, "doc_id long, text string"), str(tmp_path))
+    assert kept.columns == ["doc_id", "text"]
+    assert {tuple(r) for r in kept.collect()} == {docs[1], docs[3], docs[4]}
