@@ -1,7 +1,7 @@
 """Find documents that hold a passage of a benchmark.
 
-A window of a document has as many words as the benchmark item that it is compared with. SimHash
-fingerprints of both are cut into blocks. If two fingerprints differ in at most ``r`` bits, some
+A window of a document has as many words as the benchmark item that it is compared with; a document
+with fewer words is one window. SimHash fingerprints of both are cut into blocks. If two fingerprints differ in at most ``r`` bits, some
 block of the ``m`` differs in at most ``r / m`` bits, so tables of the items by nearby block values
 give every item within the radius, and no window is compared with all items. Each candidate is then
 verified by the similarity of its word shingles, counted with their repeats.
@@ -89,28 +89,32 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return (x & y).total() / (x | y).total()
 
 
-def _search(texts: list[bytes], items: _Items, threshold: float) -> dict[tuple[int, int], tuple[float, int]]:
-    """Best similarity and place of each (text, item) at or over the threshold."""
+def _search(texts: list[bytes], items: _Items, threshold: float) -> dict[tuple[int, int], tuple[float, int, int]]:
+    """Best similarity, place and words of each (text, item) at or over the threshold."""
     corpus = _Corpus(texts, items.shingle)
     shared = np.zeros(len(corpus.values) + 1, np.int64)
     shared[corpus.starts + 1] = np.isin(corpus.shingles[corpus.starts], items.known)
     shared = np.cumsum(shared)
-    best: dict[tuple[int, int], tuple[float, int]] = {}
+    best: dict[tuple[int, int], tuple[float, int, int]] = {}
     if not shared[-1]:
         return best
+    counts, first = corpus.words.counts(), corpus.words.first
     for length in items.by_length:
-        inner = length - items.shingle + 1
-        starts = corpus.words.windows(length)
-        starts = starts[shared[starts + inner] - shared[starts] >= threshold * inner]
-        for part in np.array_split(starts, len(starts) * inner // 1_000_000 + 1):
-            if not len(part):
-                continue
-            windows = corpus.shingles[part[:, None] + np.arange(inner)]
-            for k, item in items.candidates(length, windows):
-                score = similarity(windows[k], items.bags[item])
-                key = int(corpus.words.text[part[k]]), item
-                if score >= threshold and score > best.get(key, (0, 0))[0]:
-                    best[key] = score, int(part[k] - corpus.words.first[key[0]])
+        least = threshold * (length - items.shingle + 1)  # shingles that a similar window shares with an item
+        short = np.flatnonzero((counts < length) & (counts - items.shingle + 1 >= max(1, least)))
+        whole = [(int(n), first[short[counts[short] == n]]) for n in np.unique(counts[short])]
+        for size, starts in [(length, corpus.words.windows(length)), *whole]:
+            inner = size - items.shingle + 1
+            starts = starts[shared[starts + inner] - shared[starts] >= least]
+            for part in np.array_split(starts, len(starts) * inner // 1_000_000 + 1):
+                if not len(part):
+                    continue
+                windows = corpus.shingles[part[:, None] + np.arange(inner)]
+                for k, item in items.candidates(length, windows):
+                    score = similarity(windows[k], items.bags[item])
+                    key = int(corpus.words.text[part[k]]), item
+                    if score >= threshold and score > best.get(key, (0,))[0]:
+                        best[key] = score, int(part[k] - first[key[0]]), size
     return best
 
 
@@ -146,7 +150,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, id_col: str = "do
             block = _Items(*sent.value, shingle)
             for part in slices(batches, "text"):
                 best = sorted(_search(as_bytes(part["text"]), block, threshold).items())
-                rows = [(k, block.ids[i], score, at, block.lengths[i]) for (k, i), (score, at) in best]
+                rows = [(k, block.ids[i], score, at, size) for (k, i), (score, at, size) in best]
                 place, *rest = zip(*rows) if rows else [()] * 5
                 yield pa.RecordBatch.from_arrays(
                     [part["id"].take(pa.array(place, pa.int64())),

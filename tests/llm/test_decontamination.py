@@ -41,3 +41,13 @@ def test_all_windows(spark):
                                   spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in got} == want
     assert len(want) > 20 and any(s < 1 for s in want.values())
+
+
+def test_documents_shorter_than_the_item(spark):
+    words = [f"w{i}" for i in range(60)]
+    docs = [(1, " ".join(words[:-1])), (2, " ".join(words[3:])), (3, " ".join(words[:40])), (4, " ".join(words[:4])),
+            (5, " ".join(words)), (None, " ".join(words[1:]))]
+    got = find_benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                                  spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")).collect()
+    assert {(r.doc_id, round(r.similarity * 56), r.at, r.words) for r in got} == {
+        (1, 55, 0, 59), (2, 53, 0, 57), (5, 56, 0, 60), (None, 55, 0, 59)}
