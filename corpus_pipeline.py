@@ -1,8 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and mix a corpus.
 
-Each stage takes (spark, docs, sf_dir) and works on all documents that the stage before it kept. All
-but the last return the columns of ``documents``. ``run`` writes each stage's result as Parquet to the
-shared checkpoint folder, so a failed stage can start again from there.
+Each stage takes (spark, docs, sf_dir), works on all documents that the stage before it kept and returns
+the columns of ``documents``. ``run`` writes each stage's result as Parquet to the shared checkpoint
+folder, so a failed stage can start again from there.
 """
 
 from __future__ import annotations
@@ -48,9 +48,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with the number of ``copies`` that the mix takes of each, 0 included."""
-    plan = mix_sources(docs).drop("doc_id")
-    return docs.withColumn("row", row_key("doc_id", "text")).join(plan, "row").drop("row")
+    """Each document as often as the mix takes it, which may be never."""
+    rows = docs.withColumn("key", row_key(*docs.columns))
+    # Equal rows share their key: one of them stands for all and takes the sum of their copies.
+    copies = mix_sources(rows, id_col="key").groupBy("key").agg(F.sum("copies").cast("int").alias("copies")).where("copies > 0")
+    return rows.dropDuplicates(["key"]).join(copies, "key").withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 STAGES = [

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import corpus_pipeline
+from ledgerflow.llm.exchange import saved
 
 
 def test_stages(spark, tmp_path):
@@ -19,12 +21,29 @@ def test_stages(spark, tmp_path):
         f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    unmixed = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        unmixed = saved(stage(spark, unmixed, str(tmp_path)), "stage")
+    rows = unmixed.collect()
     kept = {r.doc_id: r.text for r in rows}
     assert len(rows) == 40 + 2 + 2 and set(kept) == {*range(40), 101, 102, None}
     assert all(kept[i] == t for i, t in clean)
     assert shared in kept[101] and shared.split()[3] not in kept[102]
-    assert all(0 <= r.copies <= 3 for r in rows)
+    mixed = Counter(corpus_pipeline.run(spark, str(tmp_path)).collect())
+    assert set(mixed) <= set(rows) and all(n <= 3 for n in mixed.values())
+    words = Counter()
+    for r, n in mixed.items():
+        words[r.source] += n * len(r.text.split())
+    total = sum(len(r.text.split()) for r in rows)
+    assert abs(sum(words.values()) - total) <= 3 * 80  # each source misses its target by less than a document
+
+
+def test_mix_returns_each_document_as_often_as_it_is_taken(spark, tmp_path):
+    docs = spark.createDataFrame([(i % 10 or None, f"text {i % 90}", "a" if i % 90 < 10 else "b") for i in range(100)],
+                                 "doc_id long, text string, source string")
+    mixed = Counter(r.source for r in corpus_pipeline.mix(spark, docs, str(tmp_path)).collect())
+    # 20 documents of a, 80 of b, and weights of 5 to 2: a stops at three times its size.
+    assert mixed == {"a": 60, "b": 40}
 
 
 def test_a_leak_removes_no_other_text_of_its_id(spark, tmp_path):
