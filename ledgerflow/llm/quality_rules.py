@@ -2,10 +2,15 @@
 
 Each rule rejects a text whose score lies above a cutoff. Candidate cutoffs run from lax to
 strict, and labelled good documents decide how far a rule may go in a stratum (a language): an
-exact binomial test must show that it falsely rejects fewer than ``max_false`` of them. Testing in
+exact binomial test must show that it falsely rejects fewer than a limit of them. Testing in
 this fixed order and stopping at the first failure needs no correction for the number of cutoffs.
-The error level is divided by the number of rules and strata, so that all promises hold together
-with probability ``1 - error``. A rule without enough labelled documents stays off.
+
+The limit is ``max_false`` where a stratum has enough labelled good documents to prove it. With fewer
+it is the lowest that they can prove, which takes a rule that rejects none of them, up to
+``most_false``. It depends on their number alone, not on what the rules do, so the test stays exact.
+Strata too small for any limit take no part: their rules stay off. The error level is divided by the
+number of rules and of the other strata, so that all promises hold together with probability
+``1 - error``.
 """
 
 from __future__ import annotations
@@ -81,6 +86,11 @@ def steps_allowed(n: int, rejected: list[int], max_false: float, error: float) -
     return len(rejected)
 
 
+def provable_limit(n: int, error: float) -> float:
+    """The lowest share of false rejections that ``n`` good documents rule out if none is rejected."""
+    return -math.expm1(math.log(error) / n) * (1 + 1e-9) if n else 1.0
+
+
 def binomial_tail(k: int, n: int, p: float) -> float:
     """Probability of at most ``k`` hits in ``n`` trials; 1 where ``k`` isn't under the mean."""
     if k >= n * p:
@@ -96,7 +106,7 @@ def binomial_tail(k: int, n: int, p: float) -> float:
 
 
 def choose_cutoffs(measured: DataFrame, labels: DataFrame, id_col: str, stratum: Column,
-                   max_false: float, error: float) -> DataFrame:
+                   max_false: float, most_false: float, error: float) -> DataFrame:
     """One row for each stratum with labelled good documents: ``stratum`` and a cutoff for each rule.
 
     A cutoff is null where the rule stays off.
@@ -107,26 +117,35 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, id_col: str, stratum:
         F.count("*").alias("n"),
         *[F.array(*[F.count_if(rules[rule] > cut) for cut in cuts]).alias(rule) for rule, cuts in CUTOFFS.items()])
     counts = saved(counts, "good-documents")
-    level = error / max(1, counts.count() * len(CUTOFFS))
-    allowed = F.udf(lambda n, rejected: steps_allowed(n, rejected, max_false, level), "int")
+    level, most_false = error / len(CUTOFFS), max(max_false, most_false)
+    enough = math.log(level) / math.log1p(-most_false)  # good documents, if no other stratum took a share of the error
+    level /= max(1, counts.where(F.col("n") >= enough).count())
+
+    def steps(n, rejected):
+        limit = max(max_false, provable_limit(n, level))
+        return steps_allowed(n, rejected, limit, level) if limit <= most_false else 0
+
+    allowed = F.udf(steps, "int")
     return counts.select("stratum", *[
         F.try_element_at(F.array(*map(F.lit, cuts)), F.nullif(allowed("n", rule), F.lit(0))).alias(rule)
         for rule, cuts in CUTOFFS.items()])
 
 
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        stratum_col: str = "lang", max_false: float = 0.01, error: float = 0.05) -> DataFrame:
+                        stratum_col: str = "lang", max_false: float = 0.01, most_false: float = 0.05,
+                        error: float = 0.05) -> DataFrame:
     """Documents with their measures, ``base_failed`` and ``kept``.
 
     ``base_failed``: under 20 words, or more than 30 % of the words in repeated runs. ``kept`` is
     false for these and for documents above a cutoff. ``labels`` has ``id_col`` and ``quality``
     (1 is good); null labels and ids count for nothing. A null text is empty, a null stratum is one
-    of its own with the empty string, and a stratum without labels has the fixed rules only. Input
-    columns named like a result are replaced.
+    of its own with the empty string, and a stratum without labels has the fixed rules only. A learned
+    rule rejects fewer than ``max_false`` of a stratum's good documents, or up to ``most_false`` where
+    few are labelled. Input columns named like a result are replaced.
     """
     stratum = F.coalesce(F.col(stratum_col).cast("string"), F.lit(""))
     needed = docs.select(*{id_col, text_col, stratum_col})
-    cutoffs = choose_cutoffs(measure(needed, text_col), labels, id_col, stratum, max_false, error)
+    cutoffs = choose_cutoffs(measure(needed, text_col), labels, id_col, stratum, max_false, most_false, error)
     cutoffs = saved(cutoffs.select(F.struct(*cutoffs.columns).alias("_cutoffs")), "cutoffs")
     if cutoffs.count() <= _BROADCAST_STRATA:
         cutoffs = F.broadcast(cutoffs)

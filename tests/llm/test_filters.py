@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from ledgerflow.llm.quality_rules import apply_quality_rules, binomial_tail, steps_allowed
+from ledgerflow.llm.quality_rules import apply_quality_rules, binomial_tail, provable_limit, steps_allowed
 from ledgerflow.llm.url_filter import filter_urls
 
 
@@ -39,6 +39,22 @@ def test_exact_bound():
     assert steps_allowed(100, [0, 0], .01, .05) == 0  # too few documents to show anything
 
 
+def test_rules_learn_from_few_documents(spark):
+    sizes = {"en": 800, "de": 300, "es": 150, "eo": 20, "la": 5}
+    good = [(f"{lang}{i}", " ".join(f"w{i}x{k}" for k in range(25)), lang) for lang, n in sizes.items() for i in range(n)]
+    poor = [(f"poor {lang}", " ".join(f"###{k}" for k in range(25)), lang) for lang in sizes]
+    docs = spark.createDataFrame(good + poor, "doc_id string, text string, lang string")
+    labels = spark.createDataFrame([(d[0], 1) for d in good], "doc_id string, quality int")
+    rejected = {r.doc_id for r in apply_quality_rules(docs, labels).where("not kept").collect()}
+    assert rejected == {"poor en", "poor de", "poor es"}  # 20 good documents can't prove a limit of 5 %
+
+
+def test_lowest_provable_limit():
+    for n in (59, 113, 285, 2000):
+        limit = provable_limit(n, .003)
+        assert steps_allowed(n, [0, 1], limit, .003) == 1 and steps_allowed(n, [0], limit * .999, .003) == 0
+
+
 def test_urls(spark):
     cases = {
         "http://A.Example.org/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),
