@@ -8,9 +8,12 @@ an element that one side lacks becomes optional, and text that differs becomes a
 Every page takes part. Tasks align their own pages into one wrapper for each host, and these few
 partial wrappers are aligned with each other, so a host with a third of all pages is no hot group.
 
-The wrapper shows where a host keeps its article, and which text is part of the template. Extraction
-walks a page, leaves out what stands in menus, forms, adverts and the like, and keeps the rest of the
-article's element.
+The wrapper shows where a host keeps its article: in its ``article`` or ``main`` element, else in the
+deepest element with most text. Extraction walks a page, leaves out what
+stands in menus, forms, adverts and the like, and keeps the rest of the article's element.
+
+Names like ``has-sidebar`` or ``elementor-widget`` also stand on elements that hold the article. Pages vote
+on each such name, and where it mostly holds the article, it marks no aside on that host.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ import hashlib
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -53,6 +57,8 @@ ASIDE_NAMES = frozenset(
     "promo promoted promotion related replies respond search share sharing sidebar signup social sponsor sponsored subscribe "
     "tags toolbar topbar widget".split())
 PAGE = frozenset(["html", "body", "main", "article"])  # never left out by their names
+# These tags always mark an aside; a form may enclose the whole page.
+SURE = frozenset(f"<{tag}>" for tag in ASIDE - {"form"})
 TEMPLATE_PAGES = 5  # pages that show a text to be part of a template
 
 
@@ -82,10 +88,31 @@ def _name(tag: str, attributes: str) -> str:
 
 
 @lru_cache(100_000)
-def is_aside(name: str) -> bool:
+def aside_marks(name: str) -> frozenset[str]:
+    """What marks an element as an aside: its tag, like ``<nav>``, and words of its class, id and role.
+
+    Words lose their digits and what follows the last listed part, so ``x-widget-title`` bears the mark ``x-widget``.
+    """
     tag, *words = name.split(".")
-    return tag in ASIDE or tag not in PAGE and any(
-        part in ASIDE_NAMES for word in words for part in (word, *re.split(r"[^a-z]+", word)))
+    if tag in PAGE:
+        return frozenset()
+    ends = [(w, max((m.end() for m in re.finditer("[a-z]+", w) if m[0] in ASIDE_NAMES), default=0)) for w in words]
+    marks = [re.sub(r"\d+", "", w[:end]) for w, end in ends if end]
+    return frozenset([*marks, f"<{tag}>"] if tag in ASIDE else marks)
+
+
+def is_aside(name: str, containers: frozenset[str]) -> bool:
+    """Whether an element is an aside, where the marks in ``containers`` stand on elements with the article.
+
+    One such mark clears no other: a widget with comments stays an aside where widgets hold the article.
+    """
+    return not aside_marks(name) <= containers
+
+
+@lru_cache(100_000)
+def path_marks(path: tuple[str, ...]) -> frozenset[str]:
+    """All marks of asides on the elements of a path."""
+    return frozenset().union(*map(aside_marks, path))
 
 
 def blocks(page: str) -> list[Block]:
@@ -183,14 +210,85 @@ def expression(node: list) -> str:
     return f"({body})" + ("*" if node[1] and node[2] else "?" if node[1] else "+") if node[1] or node[2] else body
 
 
-def article_path(wrapper: list) -> tuple[str, ...]:
+def holds_article(found: list[Block]) -> dict[str, bool]:
+    """For each mark of an aside on a page, whether the elements that bear it hold the page's article.
+
+    They do with a ``main`` element in them, with most of the page's text outside links, or with most text of the
+    ``article`` elements, unless these are mere teasers beside more text that no mark covers.
+    """
+    total = plain = in_articles = 0
+    under, around, main = Counter(), Counter(), set()
+    for block in found:
+        size, marks, outer = max(0, len(block.text()) - block.linked), frozenset(), None
+        for name in block.path:
+            tag = name.split(".")[0]
+            if tag == "main":
+                main |= marks
+            if tag == "article" and outer is None:
+                outer = marks
+            marks |= aside_marks(name)
+        under.update(dict.fromkeys(marks, 0))
+        if marks & SURE:
+            continue
+        total += size
+        plain += 0 if marks else size
+        under.update(dict.fromkeys(marks, size))
+        if outer is not None:
+            in_articles += size
+            around.update(dict.fromkeys(outer, size))
+    return {mark: mark in main or 2 * size > total or 2 * around[mark] > in_articles and 4 * around[mark] > plain
+            for mark, size in under.items()}
+
+
+def _texts(wrapper: list) -> Iterator[tuple[tuple[str, ...], list]]:
+    """Text nodes of a wrapper and where they stand."""
+    todo = [(wrapper, ())]
+    while todo:
+        node, path = todo.pop()
+        for kid in node[6]:
+            if kid[0] == "#":
+                yield path, kid
+            else:
+                todo.append((kid, (*path, kid[0])))
+
+
+def template_texts(wrapper: list) -> set[tuple[tuple[str, ...], str]]:
+    """Texts that are the same on all of at least ``TEMPLATE_PAGES`` pages, and where they stand.
+
+    None where nothing differs, as when a host has one article under several URLs.
+    """
+    found, differs = set(), False
+    for path, node in _texts(wrapper):
+        if node[4] is not None and not node[2] and node[3] >= TEMPLATE_PAGES:
+            found.add((path, node[4]))
+        elif node[5] and SURE.isdisjoint(path_marks(path)):
+            differs = True
+    return found if differs else set()
+
+
+def article_containers(wrapper: list, votes: dict[str, list[int]], template: set) -> frozenset[str]:
+    """Marks of asides that a host puts on elements with its article.
+
+    ``votes`` has the pages with each mark and those where it holds the article. A mark on template text, like
+    a long cookie notice, stays a mark.
+    """
+    size, fixed = Counter(), Counter()
+    for path, node in _texts(wrapper):
+        for mark in path_marks(path):
+            size[mark] += node[5]
+            fixed[mark] += node[5] * ((path, node[4]) in template)
+    return frozenset(mark for mark, (pages, holds) in votes.items()
+                     if mark not in SURE and 2 * holds > pages and 2 * fixed[mark] <= size[mark])
+
+
+def article_path(wrapper: list, containers: frozenset[str]) -> tuple[str, ...]:
     """Where the host keeps its article: ``article`` or ``main``, else the deepest element with most text."""
     def weight(node: list) -> int:
-        return 0 if node[0] and is_aside(node[0]) else node[5] + sum(map(weight, node[6]))
+        return 0 if node[0] and is_aside(node[0], containers) else node[5] + sum(map(weight, node[6]))
 
     def marked(node: list, path: tuple[str, ...]) -> Iterator[tuple[int, tuple[str, ...]]]:
         for kid in node[6]:
-            if not is_aside(kid[0]):
+            if not is_aside(kid[0], containers):
                 if kid[0].split(".")[0] in ("article", "main"):
                     yield weight(kid), (*path, kid[0])
                 yield from marked(kid, (*path, kid[0]))
@@ -206,70 +304,62 @@ def article_path(wrapper: list) -> tuple[str, ...]:
         node, path = kid, (*path, kid[0])
 
 
-def template_texts(wrapper: list) -> set[tuple[tuple[str, ...], str]]:
-    """Texts that are the same on all of at least ``TEMPLATE_PAGES`` pages, and where they stand."""
-    found, todo = set(), [(wrapper, ())]
-    while todo:
-        node, path = todo.pop()
-        for kid in node[6]:
-            if kid[0] != "#":
-                todo.append((kid, (*path, kid[0])))
-            elif kid[4] is not None and not kid[2] and kid[3] >= TEMPLATE_PAGES:
-                found.add((path, kid[4]))
-    return found
-
-
-def main_text(found: list[Block], article: tuple[str, ...], template: set) -> str:
+def main_text(found: list[Block], article: tuple[str, ...], template: set, containers: frozenset[str] = frozenset()) -> str:
     """Text of the blocks in the article's element, without asides and, elsewhere, template text."""
     tag = article[-1].split(".")[0] if article else ""
-    depth = len(article)
-
-    def inside(path: tuple[str, ...]) -> int | None:
-        """Depth below which ``path`` is in the article."""
-        if path[:depth] == article:
-            return depth
-        return next((k + 1 for k, name in enumerate(path) if name.split(".")[0] in ("article", "main")), None)
-
-    chosen = [(b, k) for b in found if (k := inside(b.path)) is not None]
-    if not chosen:  # a page unlike its host's others
-        chosen = [(b, 0) for b in found]
-    kept = []
-    for block, k in chosen:
-        if any(map(is_aside, block.path[k:])) or any(map(is_aside, block.path[:k])):
-            continue
-        text = block.text()
-        if text and (tag in ("article", "main") or k and (block.path, _label(text)) not in template
-                     or not k and "header" not in block.path and (block.path, _label(text)) not in template):
-            kept.append(text)
-    return "\n\n".join(kept)
+    chosen = [b for b in found if b.path[:len(article)] == article
+              or any(name.split(".")[0] in ("article", "main") for name in b.path)]
+    # A page unlike its host's others has no such element.
+    kept = [(b.path, text) for b in chosen or found
+            if path_marks(b.path) <= containers and (text := b.text())]
+    return "\n\n".join(text for path, text in kept if tag in ("article", "main") or (path, _label(text)) not in template)
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, ``article`` and ``template`` (both JSON) from all pages with ``host`` and ``html``."""
+    """``host``, ``article``, ``template`` and ``containers`` (all JSON) from all pages with ``host`` and ``html``."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wrappers: dict[str, list] = {}
+        votes: dict[str, dict[str, list[int]]] = {}
         for batch in batches:
             for host, page in zip(batch["host"].to_pylist(), batch["html"]):
-                new = page_wrapper(blocks(page.as_py()))
+                found = blocks(page.as_py())
+                new = page_wrapper(found)
                 wrappers[host] = align(wrappers[host], new) if host in wrappers else new
+                _add_votes(votes.setdefault(host, {}), {m: (1, int(holds)) for m, holds in holds_article(found).items()})
         yield pa.RecordBatch.from_pydict({"host": pa.array(wrappers, pa.string()),
-                                          "wrapper": pa.array(map(json.dumps, wrappers.values()), pa.string())})
+                                          "wrapper": pa.array(map(json.dumps, wrappers.values()), pa.string()),
+                                          "votes": pa.array(map(json.dumps, votes.values()), pa.string())})
 
     def combine(table: pa.Table) -> pa.Table:
         first, *rest = (json.loads(w) for w in sorted(table["wrapper"].to_pylist()))
         for other in rest:
             first = align(first, other)
-        return pa.table({"host": table["host"][:1], "article": [json.dumps(article_path(first))],
-                         "template": [json.dumps(sorted(template_texts(first)))], "expression": [expression(first)]})
+        votes: dict[str, list[int]] = {}
+        for more in table["votes"].to_pylist():
+            _add_votes(votes, json.loads(more))
+        template = template_texts(first)
+        containers = article_containers(first, votes, template)
+        return pa.table({"host": table["host"][:1], "article": [json.dumps(article_path(first, containers))],
+                         "template": [json.dumps(sorted(template))], "containers": [json.dumps(sorted(containers))],
+                         "expression": [expression(first)]})
+
+    partial = pages.mapInArrow(learn, "host string, wrapper string, votes string")
+    return partial.groupBy("host").applyInArrow(
+        combine, "host string, article string, template string, containers string, expression string")
+
 
-    partial = pages.mapInArrow(learn, "host string, wrapper string")
-    return partial.groupBy("host").applyInArrow(combine, "host string, article string, template string, expression string")
+def _add_votes(votes: dict[str, list[int]], more: dict) -> None:
+    for mark, (pages, holds) in more.items():
+        own = votes.setdefault(mark, [0, 0])
+        own[0] += pages
+        own[1] += holds
 
 
 @lru_cache(10_000)
-def _decoded(article: str, template: str) -> tuple[tuple[str, ...], set]:
-    return tuple(json.loads(article)), {(tuple(path), text) for path, text in json.loads(template)}
+def _decoded(article: str, template: str, containers: str) -> tuple[tuple[str, ...], set, frozenset[str]]:
+    return (tuple(json.loads(article)), {(tuple(path), text) for path, text in json.loads(template)},
+            frozenset(json.loads(containers)))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -285,12 +375,12 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(blocks(page.as_py()), *_decoded(article, template)) for page, article, template in
-                     zip(batch["html"], batch["article"].to_pylist(), batch["template"].to_pylist())]
+            wrapper = zip(*(batch[c].to_pylist() for c in ("article", "template", "containers")))
+            texts = [main_text(blocks(page.as_py()), *_decoded(*learned)) for page, learned in zip(batch["html"], wrapper)]
             yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], pa.array(texts, pa.string())], ["id", "url", "text"])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.join(wrappers, "host").select("id", "url", "html", "article", "template").mapInArrow(
+    return rows.join(wrappers, "host").select("id", "url", "html", "article", "template", "containers").mapInArrow(
         extract, f"id {id_type}, url string, text string").select(
         F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.length("text").cast("long").alias("n_chars"))
 

@@ -47,3 +47,21 @@ def test_wrapper_is_a_union_free_expression():
 
 def test_no_pages(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def texts(spark, page: str) -> dict[int, str]:
+    """Main text of eight pages of one template."""
+    pages = [(i, f"http://e.org/{i}", page.format(i)) for i in range(8)]
+    return {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+
+
+STORY = "Story {0} is told in this sentence, which is long enough for an article. And so is the next one of story {0}."
+
+
+def test_names_alone_remove_no_article(spark):
+    for page in (
+            "<div class='content-sidebar-wrap'><main><h1>T {0}</h1><p>" + STORY + "</p></main><div class=sidebar>Other {0}</div></div>",
+            "<div class='has-sidebar'><article><h1>T {0}</h1><p>" + STORY + "</p></article></div><div class=comments>" + STORY * 3 + "</div>",
+            "<article><div class='elementor-widget elementor-widget-heading'><h1>T {0}</h1></div><div class='elementor-widget'>"
+            + STORY + "</div><div class='elementor-widget elementor-widget-comments'>First {0}</div></article>"):
+        assert texts(spark, page) == {i: f"T {i}\n\n{STORY.format(i)}" for i in range(8)}
