@@ -9,7 +9,7 @@ Every page takes part. Tasks align their own pages into one wrapper for each hos
 partial wrappers are aligned with each other, so a host with a third of all pages is no hot group.
 
 The wrapper shows where a host keeps its article: in its ``article`` or ``main`` element, else in the
-deepest element with most text. Extraction walks a page, leaves out what
+element that encloses all text that differs between pages. Extraction walks a page, leaves out what
 stands in menus, forms, adverts and the like, and keeps the rest of the article's element.
 
 Names like ``has-sidebar`` or ``elementor-widget`` also stand on elements that hold the article. Pages vote
@@ -59,6 +59,8 @@ ASIDE_NAMES = frozenset(
 PAGE = frozenset(["html", "body", "main", "article"])  # never left out by their names
 # These tags always mark an aside; a form may enclose the whole page.
 SURE = frozenset(f"<{tag}>" for tag in ASIDE - {"form"})
+# Elements of an article, but never all of it.
+PARTS = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 header li ol p pre table tbody td th tr ul".split())
 TEMPLATE_PAGES = 5  # pages that show a text to be part of a template
 
 
@@ -281,8 +283,8 @@ def article_containers(wrapper: list, votes: dict[str, list[int]], template: set
                      if mark not in SURE and 2 * holds > pages and 2 * fixed[mark] <= size[mark])
 
 
-def article_path(wrapper: list, containers: frozenset[str]) -> tuple[str, ...]:
-    """Where the host keeps its article: ``article`` or ``main``, else the deepest element with most text."""
+def article_path(wrapper: list, containers: frozenset[str], template: set) -> tuple[str, ...]:
+    """Where the host keeps its article: ``article`` or ``main``, else what encloses all text that differs."""
     def weight(node: list) -> int:
         return 0 if node[0] and is_aside(node[0], containers) else node[5] + sum(map(weight, node[6]))
 
@@ -296,12 +298,16 @@ def article_path(wrapper: list, containers: frozenset[str]) -> tuple[str, ...]:
     best = max(marked(wrapper, ()), key=lambda x: (x[0], len(x[1])), default=(0, ()))
     if best[0]:
         return best[1]
-    node, path, total = wrapper, (), weight(wrapper)
-    while True:
-        kid = max((k for k in node[6] if k[0] != "#" and not k[2]), key=weight, default=None)
-        if kid is None or weight(kid) < 0.8 * total or not total:
-            return path
-        node, path = kid, (*path, kid[0])
+    common = None
+    for path, node in _texts(wrapper):
+        title = path and path[-1].split(".")[0] in ("h1", "h2")  # counts even as a link
+        if (node[5] or title) and (path, node[4]) not in template and path_marks(path) <= containers:
+            common = path if common is None else common[:next(
+                (k for k, (a, b) in enumerate(zip(common, path)) if a != b), min(len(common), len(path)))]
+    common = common or ()
+    while common and common[-1].split(".")[0] in PARTS:
+        common = common[:-1]
+    return common
 
 
 def main_text(found: list[Block], article: tuple[str, ...], template: set, containers: frozenset[str] = frozenset()) -> str:
@@ -340,7 +346,7 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
             _add_votes(votes, json.loads(more))
         template = template_texts(first)
         containers = article_containers(first, votes, template)
-        return pa.table({"host": table["host"][:1], "article": [json.dumps(article_path(first, containers))],
+        return pa.table({"host": table["host"][:1], "article": [json.dumps(article_path(first, containers, template))],
                          "template": [json.dumps(sorted(template))], "containers": [json.dumps(sorted(containers))],
                          "expression": [expression(first)]})
 

@@ -65,3 +65,8 @@ def test_names_alone_remove_no_article(spark):
             "<article><div class='elementor-widget elementor-widget-heading'><h1>T {0}</h1></div><div class='elementor-widget'>"
             + STORY + "</div><div class='elementor-widget elementor-widget-comments'>First {0}</div></article>"):
         assert texts(spark, page) == {i: f"T {i}\n\n{STORY.format(i)}" for i in range(8)}
+
+
+def test_title_and_lead_beside_the_longest_part(spark):
+    page = "<div class=post><h1>Title {0}</h1><p>Lead {0}</p><div class=entry><p>" + STORY * 5 + "</p></div></div>"
+    assert texts(spark, page) == {i: f"Title {i}\n\nLead {i}\n\n{(STORY * 5).format(i)}" for i in range(8)}
