@@ -311,14 +311,21 @@ def article_path(wrapper: list, containers: frozenset[str], template: set) -> tu
 
 
 def main_text(found: list[Block], article: tuple[str, ...], template: set, containers: frozenset[str] = frozenset()) -> str:
-    """Text of the blocks in the article's element, without asides and, elsewhere, template text."""
+    """Text of all blocks in the article's element but those in asides.
+
+    Where that element is the whole page, the article goes from the first to the last text that is no template.
+    """
     tag = article[-1].split(".")[0] if article else ""
     chosen = [b for b in found if b.path[:len(article)] == article
               or any(name.split(".")[0] in ("article", "main") for name in b.path)]
+    whole_page = tag in ("", "html", "body") or not chosen and tag not in ("article", "main")
     # A page unlike its host's others has no such element.
     kept = [(b.path, text) for b in chosen or found
             if path_marks(b.path) <= containers and (text := b.text())]
-    return "\n\n".join(text for path, text in kept if tag in ("article", "main") or (path, _label(text)) not in template)
+    if whole_page:
+        own = [k for k, (path, text) in enumerate(kept) if (path, _label(text)) not in template]
+        kept = kept[own[0]:own[-1] + 1] if own else kept
+    return "\n\n".join(text for _, text in kept)
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:

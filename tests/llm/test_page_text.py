@@ -70,3 +70,11 @@ def test_names_alone_remove_no_article(spark):
 def test_title_and_lead_beside_the_longest_part(spark):
     page = "<div class=post><h1>Title {0}</h1><p>Lead {0}</p><div class=entry><p>" + STORY * 5 + "</p></div></div>"
     assert texts(spark, page) == {i: f"Title {i}\n\nLead {i}\n\n{(STORY * 5).format(i)}" for i in range(8)}
+
+
+def test_texts_that_articles_share_stay(spark):
+    page = ("<div>Site name</div><div class=post><h1>Dish {0}</h1><h2>Ingredients</h2><p>" + STORY + "</p><h2>Summary</h2>"
+            "<ul><li>End {0}</li></ul><p>Enjoy!</p></div><div>All rights reserved</div>")
+    assert texts(spark, page) == {
+        i: f"Dish {i}\n\nIngredients\n\n{STORY.format(i)}\n\nSummary\n\nEnd {i}\n\nEnjoy!" for i in range(8)}
+    assert set(texts(spark, "<nav>Menu</nav><div class=post><h1>Same</h1><p>One article.</p></div>").values()) == {"Same\n\nOne article."}
