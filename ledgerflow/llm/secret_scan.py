@@ -134,7 +134,9 @@ def secrets_table(spark: SparkSession, root: str) -> DataFrame:
     docs = table_scan(spark, root, "documents").select("doc_id", "text")
     found = find_secrets(docs, scratch_path(spark, "secret-ledger"))
     base = F.filter("secrets", lambda x: x["kind"].isin(*BASE))
-    counts = [F.size(F.filter("secrets", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in BASE]
-    return found.select("doc_id", *counts, F.sha2(as_text(base), 256).alias("base_sha256"),
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, BASE), F.sha2(as_text(base), 256).alias("base_sha256"),
                         as_text(F.col("secrets")).alias("spans"))

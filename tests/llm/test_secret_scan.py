@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from dataclasses import replace
 
@@ -64,3 +65,13 @@ def test_more_rules_and_an_empty_table(spark, tmp_path):
     assert kinds == {"assign", "access", "hex", "private_key", "url_login"}
     assert find_secrets(table.limit(0), str(tmp_path / "b")).count() == 0
     assert set(secret_scan.BASE) == {rule.kind for rule in RULES[:3]}
+
+
+def test_summary_of_documents(spark, tmp_path):
+    rows = [(i, text) for i, text in enumerate(TEXTS)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    for r in secret_scan.secrets_table(spark, str(tmp_path)).collect():
+        want = plain_scan(TEXTS[r.doc_id])
+        assert r.base_sha256 == hashlib.sha256(want.encode()).hexdigest()
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(want.count(kind) for kind in secret_scan.BASE)
+        assert set(filter(None, want.split(","))) <= set(r.spans.split(","))
