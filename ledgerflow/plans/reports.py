@@ -270,32 +270,31 @@ def customer_summary_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_payment_reconciliation(txn: DataFrame, payments: DataFrame) -> DataFrame:
-    """Transaction revenue per order against the payments in a matching currency.
+    """Transaction revenue per order against the payments that count for it.
 
-    A payment counts when its currency is NULL or equals a currency of the
-    order's transactions; an order without transactions counts all its
-    payments.
+    If any of an order's transactions has a currency, a payment counts when its currency is NULL or
+    equals one of theirs; otherwise every payment counts. Amounts are 0 where rows count but none
+    carries an amount, and NULL where no row counts.
     """
-    t = txn.filter(F.col("order_id") != clean.UNKNOWN_ORDER)
-    t_sum = t.groupBy("order_id").agg(clean.sum_cents("amount").alias("txn_amount"))
-    t_cur = t.select("order_id", "currency").filter(F.col("currency").isNotNull()).distinct()
-    p = payments.filter(F.col("order_id").isNotNull()
-                        & (F.col("order_id") != clean.UNKNOWN_ORDER))
-    has_txn = t.select("order_id").distinct()
-    p_with = p.join(has_txn.withColumn("_has_txn", F.lit(True)), "order_id", "left")
-    p_match = p_with.join(t_cur.withColumn("_cur_ok", F.lit(True)),
-                          ["order_id", "currency"], "left")
-    counted = p_match.filter(F.col("currency").isNull() | F.col("_has_txn").isNull()
-                             | F.col("_cur_ok").isNotNull())
-    p_sum = counted.groupBy("order_id").agg(clean.sum_cents("amount").alias("paid_amount"),
-                                            _count().alias("_prows"))
-    j = t_sum.withColumn("_t", F.lit(True)).join(p_sum, "order_id", "full")
-    status = (F.when(F.col("_prows").isNull(), "unpaid")
-              .when(F.col("_t").isNull(), "no_transaction")
-              .when(_zero_cents(F.col("paid_amount")) == _zero_cents(F.col("txn_amount")), "match")
-              .when(_zero_cents(F.col("paid_amount")) > _zero_cents(F.col("txn_amount")), "over")
-              .otherwise("under"))
-    return j.select("order_id", "txn_amount", "paid_amount", status.alias("status"))
+    def known(orders: DataFrame) -> DataFrame:
+        return orders.filter(F.col("order_id") != clean.UNKNOWN_ORDER)
+
+    def paid(sum_of: Column) -> Column:
+        return F.round(F.coalesce(sum_of, F.lit(0)), 2).try_cast("decimal(18,2)")
+
+    amount = F.col("amount").try_cast("decimal(28,6)")
+    sold = known(txn).groupBy("order_id").agg(
+        paid(F.sum(amount)).alias("txn_amount"), F.collect_set("currency").alias("currencies"))
+    payments = known(payments).groupBy("order_id", "currency").agg(F.sum(amount).alias("amount"), F.lit(True).alias("is_payment"))
+    counts = F.col("is_payment") & F.coalesce(
+        F.col("currency").isNull() | (F.size("currencies") == 0) | F.array_contains("currencies", F.col("currency")), F.lit(True))
+    both = sold.join(payments, "order_id", "full").groupBy("order_id").agg(
+        F.max("txn_amount").alias("txn_amount"),
+        F.when(F.max(counts), paid(F.sum(F.when(counts, F.col("amount"))))).alias("paid_amount"))
+    status = (F.when(F.col("txn_amount").isNull(), "no_transaction").when(F.col("paid_amount").isNull(), "unpaid")
+              .when(F.col("paid_amount") == F.col("txn_amount"), "match")
+              .when(F.col("paid_amount") > F.col("txn_amount"), "over").otherwise("under"))
+    return both.withColumn("status", status)
 
 
 def payment_reconciliation_table(spark: SparkSession, root: str) -> DataFrame:
