@@ -15,14 +15,12 @@ from pyspark.sql import types as T
 
 from ledgerflow.operators import json as OJ
 from ledgerflow.operators import xml as OX
+from ledgerflow.sources.records import (CORRUPT, NO_NULL_TEXT, file_name_col, files_with_line_breaks, parse_records,
+                                        quoted_records)
 
-CORRUPT = "_corrupt_record"
-# Character that never occurs in a feed; it lets the CSV reader tell an
-# unquoted empty field (NULL) from a quoted empty one ('').
-NO_NULL_TEXT = "\u0000"
-# Documents in a staged XML file are separated by an empty line.
-DOCUMENT_SEPARATOR = r"\r?\n[ \t]*\r?\n"
-DOCUMENT_LINE_SEPARATOR = "\n\n"
+# Ends each document of an XML file that holds several: the ASCII record separator, as in JSON text
+# sequences. XML can't contain it, so documents may hold anything, empty lines included.
+DOCUMENT_END = "\u001e"
 # Positions of a file that are numbered together.
 NUMBER_RUN = 4096
 
@@ -36,11 +34,6 @@ def has_files(spark: SparkSession, pattern: str) -> bool:
     return found is not None and len(found) > 0
 
 
-def file_name_col() -> Column:
-    """Name of the file a row was read from."""
-    return F.col("_metadata.file_name")
-
-
 def stage_manifest(spark: SparkSession, paths: Sequence[str] | str,
                    glob: str | None = None) -> DataFrame:
     """Staged files as (file_name, size_bytes, modified_at); file contents are not read.
@@ -83,19 +76,41 @@ def csv_reader(spark: SparkSession, columns: Sequence[str], options: dict | None
     return spark.read.schema(schema).options(**opts)
 
 
+def parse_csv(spark: SparkSession, paths: Sequence[str] | str, columns: Sequence[str],
+              options: dict | None = None, glob: str | None = None) -> DataFrame:
+    """Records of CSV files by position: text ``columns``, ``_corrupt_record`` and ``file_name``.
+
+    Spark's reader splits files at every line break. A first pass over the lines therefore finds the
+    files in which a quoted field holds one; their records are put together by
+    :func:`~ledgerflow.sources.records.quoted_records`, also in parallel. With the reader's own
+    ``multiLine``, or in an encoding other than UTF-8, each file is read by one task instead.
+    """
+    paths, opts = [paths] if isinstance(paths, str) else list(paths), options or {}
+    reader = csv_reader(spark, columns, opts | ({"pathGlobFilter": glob} if glob else {}))
+    rows = reader.csv(paths).select(*columns, CORRUPT, file_name_col().alias("file_name"))
+    if str(opts.get("multiLine", "")).lower() == "true" or opts.get("encoding", "UTF-8").upper() != "UTF-8":
+        return rows
+    quote = opts.get("quote", '"')
+    broken = files_with_line_breaks(spark, paths, quote, glob)
+    if not broken:
+        return rows
+    records = quoted_records(spark, paths, quote, glob, broken).where("record_no > 0 and trim(record) != ''")
+    fields = {k: v for k, v in opts.items() if k in ("sep", "quote", "escape", "mode")}
+    joined = parse_records(records, columns, options=fields).select(
+        *columns, F.when(~F.col("is_valid"), F.col("record")).alias(CORRUPT), "file_name")
+    return rows.where(~F.col("file_name").isin(broken)).unionByName(joined)
+
+
 def ingest_csv(spark: SparkSession, paths: Sequence[str] | str, columns: Sequence[str],
                options: dict | None = None, load_times: DataFrame | None = None,
                batch_ts: Column | None = None) -> DataFrame:
     """Parse CSV files by position into text columns plus ``file_name`` and ``ingested_at``.
 
-    The header line of each file is skipped and every other line is a row.
-    The result keeps ``_corrupt_record`` (the line's text when its field count
-    is wrong); :func:`split_rejects` separates the two kinds of rows.
+    The header of each file is skipped and every other record is a row, line breaks in quoted fields
+    included. The result keeps ``_corrupt_record`` (the record's text when its field count is wrong);
+    :func:`split_rejects` separates the two kinds of rows.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    parsed = csv_reader(spark, columns, options).csv(paths)
-    named = parsed.select(*columns, CORRUPT, file_name_col().alias("file_name"))
-    return ingest_lineage(named, load_times, batch_ts)
+    return ingest_lineage(parse_csv(spark, paths, columns, options), load_times, batch_ts)
 
 
 def split_rejects(parsed: DataFrame, text_col: str = CORRUPT) -> tuple[DataFrame, DataFrame]:
@@ -150,9 +165,7 @@ def ingest_file_list(spark: SparkSession, directory: str, names: Sequence[str],
     wanted = spark.createDataFrame([(n,) for n in names], "file_name string")
     missing = wanted.join(listing, "file_name", "left_anti")
     glob = "{" + ",".join(_glob_escape(n) for n in names) + "}"
-    parsed = csv_reader(spark, columns, options).csv(directory, pathGlobFilter=glob)
-    named = parsed.select(*columns, CORRUPT, file_name_col().alias("file_name"))
-    return ingest_lineage(named, load_times), missing
+    return ingest_lineage(parse_csv(spark, directory, columns, options, glob), load_times), missing
 
 
 def _glob_escape(name: str) -> str:
@@ -168,19 +181,16 @@ def ingest_whole_text(spark: SparkSession, paths: Sequence[str] | str,
     return text.select(content.alias("content"), file_name_col().alias("file_name"))
 
 
-def split_documents(files: DataFrame, content: str = "content") -> DataFrame:
-    """One row per document of whole files: (file_name, doc_no, src) plus other columns.
+def document_texts(pieces: DataFrame, end: str = DOCUMENT_END) -> DataFrame:
+    """``src`` of each piece that the line reader cut at ``end``: (file_name, pos, value) -> (file_name, pos, src).
 
-    Documents are separated by an empty line; numbering follows
-    :func:`number_documents`. For files already read whole (a stream's batch).
+    If ``end`` consists of line breaks, further ones around a document don't belong to it, and pieces
+    without text aren't documents. Otherwise every text is kept as it is.
     """
-    body = F.regexp_replace(F.col(content), r"(\r?\n)+$", "")
-    others = [c for c in files.columns if c != content]
-    pieces = files.select(*others, F.posexplode(F.split(body, DOCUMENT_SEPARATOR))
-                          .alias("pos", "src")).filter(F.col("src") != "")
-    numbered = number_documents(pieces)
-    return numbered.select(*[c for c in others if c != "ingested_at"], "doc_no",
-                           *(["ingested_at"] if "ingested_at" in others else []), "src")
+    if end.strip("\r\n"):
+        return pieces.withColumnRenamed("value", "src")
+    text = F.regexp_replace("value", r"^(\r?\n)+|(\r?\n)+$", "")
+    return pieces.select("file_name", "pos", text.alias("src")).filter(F.col("src") != "")
 
 
 def number_documents(pieces: DataFrame) -> DataFrame:
@@ -209,21 +219,14 @@ def number_documents(pieces: DataFrame) -> DataFrame:
 
 def ingest_xml_flagged(spark: SparkSession, paths: Sequence[str] | str,
                        load_times: DataFrame | None = None,
-                       batch_ts: Column | None = None, one_document: bool = False) -> DataFrame:
+                       batch_ts: Column | None = None, end: str = DOCUMENT_END) -> DataFrame:
     """Documents of XML files (any extension) with ``is_valid``: one well-formed element.
 
-    With ``one_document`` each file is one document, whatever blank lines it holds.
-
-    Documents are separated by an empty line, so files are read with the
-    splittable reader and that separator: a large file is read by many tasks.
+    A file holds one document, or several that each end with ``end`` (the last may go without).
+    Files are read with the splittable reader, so a large file of many documents is read by many
+    tasks. Senders that put an empty line between documents need ``end="\\n\\n"``.
     """
-    if one_document:
-        whole = ingest_whole_text(spark, paths).select("file_name", F.lit(0).alias("doc_no"), F.col("content").alias("src"))
-        docs = ingest_lineage(whole, load_times, batch_ts).select("file_name", "doc_no", "ingested_at", "src")
-        return OX.parse_documents(docs).drop("doc")
-    pieces = numbered_lines(spark, paths, line_sep=DOCUMENT_LINE_SEPARATOR).select(
-        "file_name", "pos", F.regexp_replace("value", r"^(\r?\n)+|(\r?\n)+$", "").alias("src"))
-    pieces = pieces.filter(F.col("src") != "")
+    pieces = document_texts(numbered_lines(spark, paths, line_sep=end), end)
     docs = ingest_lineage(number_documents(pieces), load_times, batch_ts)
     docs = docs.select("file_name", "doc_no", "ingested_at", "src")
     return OX.parse_documents(docs).drop("doc")
@@ -232,13 +235,13 @@ def ingest_xml_flagged(spark: SparkSession, paths: Sequence[str] | str,
 def ingest_xml(spark: SparkSession, paths: Sequence[str] | str,
                load_times: DataFrame | None = None,
                batch_ts: Column | None = None,
-               one_document: bool = False) -> tuple[DataFrame, DataFrame]:
+               end: str = DOCUMENT_END) -> tuple[DataFrame, DataFrame]:
     """Load XML document files, whatever their extension (.xml, .txt).
 
     Returns (good, quarantine), both (file_name, doc_no, ingested_at, src). A
     document is good when it is exactly one well-formed element.
     """
-    flagged = ingest_xml_flagged(spark, paths, load_times, batch_ts, one_document)
+    flagged = ingest_xml_flagged(spark, paths, load_times, batch_ts, end)
     return (flagged.filter("is_valid").drop("is_valid"),
             flagged.filter(~F.col("is_valid")).drop("is_valid"))
 

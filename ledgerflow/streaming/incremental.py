@@ -54,13 +54,13 @@ def run_stream(stream: DataFrame, process: BatchFn, checkpoint: str) -> None:
 def xml_file_stream(spark: SparkSession, source_dir: str,
                     glob: str = bronze.FEED_FILES["bronze_transactions_xml"],
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """XML documents as their files land, split on the empty-line separator.
+    """XML documents as their files land, each ended by ``files.DOCUMENT_END`` or its file.
 
     Columns: file_name, _block (the split a document starts in), value. Files
     are read in parallel splits; :func:`batch_documents` numbers them.
     """
     reader = (spark.readStream.format("text")
-              .option("lineSep", files.DOCUMENT_LINE_SEPARATOR)
+              .option("lineSep", files.DOCUMENT_END)
               .option("pathGlobFilter", glob))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -71,21 +71,22 @@ def xml_file_stream(spark: SparkSession, source_dir: str,
 
 def batch_documents(batch: DataFrame, load_times: DataFrame | None) -> DataFrame:
     """Documents of one stream batch: (file_name, doc_no, ingested_at, src)."""
-    pieces = files.position_records(batch).select(
-        "file_name", "pos", F.regexp_replace("value", r"^(\r?\n)+|(\r?\n)+$", "").alias("src"))
-    pieces = pieces.filter(F.col("src") != "")
+    pieces = files.document_texts(files.position_records(batch))
     docs = files.ingest_lineage(files.number_documents(pieces), load_times)
     return docs.select("file_name", "doc_no", "ingested_at", "src")
 
 
 def csv_file_stream(spark: SparkSession, source_dir: str, glob: str, columns: Sequence[str],
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """CSV lines as they land, by position, with ``_corrupt_record`` and file_name."""
+    """CSV records as they land, by position, with ``_corrupt_record`` and file_name.
+
+    Quoted fields may hold line breaks, so one task reads a file; arrivals are many small files.
+    """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns]
                           + [T.StructField(files.CORRUPT, T.StringType())])
     reader = (spark.readStream.schema(schema).format("csv")
               .options(header="true", mode="PERMISSIVE", columnNameOfCorruptRecord=files.CORRUPT,
-                       columnPruning="false", escape='"', nullValue=files.NO_NULL_TEXT,
+                       columnPruning="false", escape='"', multiLine="true", nullValue=files.NO_NULL_TEXT,
                        pathGlobFilter=glob))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

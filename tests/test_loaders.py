@@ -50,7 +50,7 @@ def test_documents_split_and_resends_keep_position(spark):
     doc_a = "<Transaction>\n  <TransactionID>1</TransactionID>\n</Transaction>"
     doc_b = "<Transaction><TransactionID>2</TransactionID></Transaction>"
     write(d, "x.txt", "\n\n".join([doc_a, doc_a, doc_b, "<Transaction><Cut>"]) + "\n")
-    good, bad = files.ingest_xml(spark, d)
+    good, bad = files.ingest_xml(spark, d, end="\n\n")
     assert sorted((r.doc_no, r.src) for r in good.collect()) == [(0, doc_a), (0, doc_a), (1, doc_b)]
     assert [(r.doc_no, r.src) for r in bad.collect()] == [(2, "<Transaction><Cut>")]
 
@@ -105,3 +105,39 @@ def test_document_numbers_across_runs(spark, monkeypatch):
         want.append(("f", text, number))
     got = files.number_documents(spark.createDataFrame(rows, "file_name string, pos long, src string"))
     assert sorted(tuple(r) for r in got.select("file_name", "src", "doc_no").collect()) == sorted([*want, ("g", "a", 0)])
+
+
+@pytest.fixture
+def small_blocks(spark):
+    """Files are cut into blocks of a few bytes, so that records cross their borders."""
+    sizes = {"spark.sql.files.maxPartitionBytes": "50", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    for k, v in sizes.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_documents_may_hold_any_line_breaks(spark, small_blocks):
+    d = tempfile.mkdtemp()
+    docs = ["<Transaction>\n\n<A>x\r\n\r\ny</A>\n</Transaction>", "\n\n<Transaction/>\r", "<Transaction>\r\r", "", "banner\n\n<Transaction/>"]
+    write(d, "many.xml", "".join(doc + files.DOCUMENT_END for doc in docs))
+    write(d, "one.txt", docs[0])
+    good, bad = files.ingest_xml(spark, d)
+    assert sorted((r.file_name, r.doc_no, r.src) for r in good.collect()) == [
+        ("many.xml", 0, docs[0]), ("many.xml", 1, docs[1]), ("one.txt", 0, docs[0])]
+    assert sorted((r.doc_no, r.src) for r in bad.collect()) == [(2, docs[2]), (3, docs[3]), (4, docs[4])]
+
+
+def test_csv_fields_may_hold_line_breaks(spark, small_blocks):
+    # Made-up customers; one file has line breaks in quotes, the other doesn't.
+    d = tempfile.mkdtemp()
+    write(d, "a.csv", 'id,name\n1,"Ann\nLee"\n\n2,"Bo\r\nKay"\n3,"C\rD"\n4,"x""y"\n5,"too\nmany",z\n6,\n')
+    write(d, "b.csv", 'id,name\r\n7,plain\r\n8,""\r\n')
+    good, bad = files.split_rejects(files.ingest_csv(spark, d, ["id", "name"]))
+    assert sorted((r.id, r.name) for r in good.collect()) == [
+        ("1", "Ann\nLee"), ("2", "Bo\r\nKay"), ("3", "C\rD"), ("4", 'x"y'), ("6", None), ("7", "plain"), ("8", "")]
+    assert [(r.file_name, r.record) for r in bad.collect()] == [("a.csv", '5,"too\nmany",z')]
+    named, _ = files.ingest_file_list(spark, d, ["a.csv"], ["id", "name"])
+    assert named.count() == 6

@@ -11,7 +11,7 @@ from ledgerflow.plans import bronze
 from ledgerflow.sources import lake
 from ledgerflow.sources.records import parse_records, quoted_records
 
-FIELDS = ["plain", "", "a,b", "two\nlines", "\n\n", 'say "no"', " spaced ", "é晨", '"\n"', "three\n\nlines, \"x\""]
+FIELDS = ["plain", "", "a,b", "two\nlines", "\n\n", 'say "no"', " spaced ", "é晨", '"\n"', "three\n\nlines, \"x\"", "dos\r\nline", "old\rline"]
 
 
 @pytest.mark.parametrize("block", [64, 1000, 1 << 20])
