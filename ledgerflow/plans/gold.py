@@ -17,10 +17,10 @@ FACT_COLUMNS = ("transaction_id", "order_id", "order_date", "amount", "currency"
 ORDER_GRAIN = ("order_id", "order_date", "customer_name")
 
 
-def _transaction_side(txn: DataFrame) -> DataFrame:
+def _transaction_side(txn: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return txn.select("transaction_id", "order_id", "order_date", "amount", "currency",
                       F.col("full_name").alias("customer_name"), "email",
-                      "amount_quality_status", "customer_id", "sku")
+                      "amount_quality_status", "customer_id", "sku", *extra)
 
 
 def enrich(t: DataFrame, customers: DataFrame, orders: DataFrame, products: DataFrame,
@@ -42,7 +42,7 @@ def enrich(t: DataFrame, customers: DataFrame, orders: DataFrame, products: Data
 
 def build_fact_sales(txn: DataFrame, customers: DataFrame, orders: DataFrame,
                      products: DataFrame, payments: DataFrame,
-                     grain: str = "order") -> DataFrame:
+                     grain: str = "order", extra: tuple[str, ...] = ()) -> DataFrame:
     """Gold sales fact.
 
     ``grain="order"``: one row per (order_id, order_date, customer_name), the
@@ -53,24 +53,26 @@ def build_fact_sales(txn: DataFrame, customers: DataFrame, orders: DataFrame,
     candidate rows are enriched.
 
     ``grain="transaction"``: exactly one enriched row per Silver transaction
-    row, with ``customer_id`` and ``sku`` added.
+    row, with ``customer_id``, ``sku`` and any ``extra`` transaction columns added.
     """
-    t = _transaction_side(txn)
-    remaining = [c for c in FACT_COLUMNS if c not in ("transaction_id", "row_num")
-                 and c not in ORDER_GRAIN]
+    t = _transaction_side(txn, extra)
     if grain == "order":
         winners = t.groupBy(*ORDER_GRAIN).agg(F.min("transaction_id").alias("transaction_id"))
         cand = t.join(winners, list(ORDER_GRAIN) + ["transaction_id"], "left_semi")
         wide = enrich(cand, customers, orders, products, payments)
-        ranked = dedup.dedup_first_per_key(wide, list(ORDER_GRAIN),
-                                           ["transaction_id"] + remaining)
-        return ranked.select(*FACT_COLUMNS)
+        return first_of_order(wide)
     if grain == "transaction":
         wide = enrich(t, customers, orders, products, payments).withColumn("row_num", F.lit(1).cast("bigint"))
-        return wide.select(*FACT_COLUMNS, "customer_id", "sku")
+        return wide.select(*FACT_COLUMNS, "customer_id", "sku", *extra)
     raise ValueError(f"unknown grain {grain!r}")
 
 
+def first_of_order(wide: DataFrame) -> DataFrame:
+    """The order-grain rows among enriched transactions: the smallest transaction id of each, then columns."""
+    remaining = [c for c in FACT_COLUMNS if c not in ("transaction_id", "row_num", *ORDER_GRAIN)]
+    return dedup.dedup_first_per_key(wide, list(ORDER_GRAIN), ["transaction_id", *remaining]).select(*FACT_COLUMNS)
+
+
 def build_dim_customers(customers: DataFrame) -> DataFrame:
     """Customer dimension; the key is not unique (one row per Silver row)."""
     return customers.select("customer_id", "full_name", F.col("clean_email").alias("email"),

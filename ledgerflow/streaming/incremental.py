@@ -23,30 +23,14 @@ from ledgerflow.operators import dedup
 from ledgerflow.operators import xml as OX
 from ledgerflow.plans import bronze, feeds, silver
 from ledgerflow.sources import files
-from ledgerflow.streaming import state
+from ledgerflow.streaming.batches import batch_path, latest_change, read_batches, read_merged, write_batch
 
 BatchFn = Callable[[DataFrame, int], None]
 
 
-def batch_path(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir.rstrip('/')}/batch={batch_id:010d}"
-
-
-def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one batch's rows to its own folder (a retry overwrites it)."""
-    df.write.mode("overwrite").parquet(batch_path(table_dir, batch_id))
-
-
-def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """All committed batches of an append-only table, without the batch column."""
-    reader = spark.read.schema(schema).option("basePath", table_dir)
-    out = reader.parquet(f"{table_dir.rstrip('/')}/batch=*")
-    return out.drop("batch") if "batch" in out.columns else out
-
-
-def run_stream(stream: DataFrame, process: BatchFn, checkpoint: str) -> None:
+def run_stream(stream: DataFrame, process: BatchFn, checkpoint: str, mode: str = "append") -> None:
     """Run a file stream over everything available now, then stop."""
-    writer = (stream.writeStream.foreachBatch(process)
+    writer = (stream.writeStream.foreachBatch(process).outputMode(mode)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     writer.start().awaitTermination()
 
@@ -160,14 +144,14 @@ def incremental_csv_load(spark: SparkSession, source_dir: str, lake_dir: str, ch
 
 
 def read_bronze_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return read_batches(spark, f"{lake_dir}/bronze_transactions_xml", DOCUMENT_SCHEMA)
+    return read_batches(spark, f"{lake_dir}/bronze_transactions_xml", DOCUMENT_SCHEMA).drop("batch")
 
 
 def read_bronze_csv(spark: SparkSession, lake_dir: str, bronze_name: str) -> DataFrame:
     _, layout, numeric = feeds.FEEDS[bronze_name]
     cols = ", ".join(f"{c} {'double' if c in numeric else 'string'}" for c in layout)
     return read_batches(spark, f"{lake_dir}/{bronze_name}",
-                        f"{cols}, file_name string, ingested_at timestamp_ntz")
+                        f"{cols}, file_name string, ingested_at timestamp_ntz").drop("batch")
 
 
 # ------------------------------------------------------------ Silver upserts
@@ -181,12 +165,12 @@ def upsert_transactions(spark: SparkSession, state_dir: str, version: int,
     nothing, temporary ids included, since their tokens are stable. The batch
     only writes its own prepared rows.
     """
-    state.upsert(spark, state_dir, version, silver.prepare_transactions(flat), silver.dedup_transactions)
+    write_batch(silver.prepare_transactions(flat), state_dir, version)
 
 
 def transactions_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
     return silver.finish_transactions(
-        state.read_merged(spark, state_dir, silver.dedup_transactions))
+        read_merged(spark, state_dir, silver.dedup_transactions))
 
 
 def stream_transactions_to_silver(spark: SparkSession, source_dir: str, lake_dir: str,
@@ -210,9 +194,8 @@ def stream_transactions_to_silver(spark: SparkSession, source_dir: str, lake_dir
             rejects, batch_id)
         upsert_transactions(spark, state_dir, batch_id, OX.flatten_documents(docs))
         if daily_totals:
-            change = changed_day_totals(spark.read.parquet(state.run_path(state_dir, (batch_id, batch_id))),
-                                        state.read_runs(spark, state_dir, before=batch_id))
-            state.upsert(spark, totals_dir, batch_id, change, merge_day_totals)
+            new = spark.read.parquet(batch_path(state_dir, batch_id))
+            write_batch(changed_day_totals(new, read_batches(spark, state_dir, before=batch_id)), totals_dir, batch_id)
         docs.unpersist()
 
     run_stream(xml_file_stream(spark, source_dir), process, checkpoint)
@@ -226,7 +209,7 @@ def changed_day_totals(new: DataFrame, stored: DataFrame | None) -> DataFrame:
     key = F.xxhash64(*silver.TRANSACTION_DEDUP_KEY)
     rows = new.withColumn("_new", F.lit(True))
     if stored is not None:
-        touched = stored.withColumn("_key", key).join(new.select(key.alias("_key")), "_key", "left_semi").drop("_key")
+        touched = stored.drop("batch").withColumn("_key", key).join(new.select(key.alias("_key")), "_key", "left_semi").drop("_key")
         rows = rows.unionByName(touched.withColumn("_new", F.lit(False)))
     order = [F.col("ingested_at").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in silver.TRANSACTION_TIEBREAK]]
     latest = F.row_number().over(Window.partitionBy(*silver.TRANSACTION_DEDUP_KEY).orderBy(*order)) == 1
@@ -247,7 +230,7 @@ def merge_day_totals(rows: DataFrame) -> DataFrame:
 
 def sales_by_load_day(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Transactions, OK revenue to the cent and flagged rows per load day and currency."""
-    totals = state.read_merged(spark, f"{lake_dir}/sales_by_load_day", merge_day_totals)
+    totals = read_merged(spark, f"{lake_dir}/sales_by_load_day", merge_day_totals)
     return totals.filter("transactions > 0").withColumn(
         "amount_ok", F.coalesce(F.round("amount_ok", 2).try_cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)")))
 
@@ -255,7 +238,7 @@ def sales_by_load_day(spark: SparkSession, lake_dir: str) -> DataFrame:
 CUSTOMER_KEY = ["customer_id", "email", "full_name"]
 
 
-def _latest_customers(rows: DataFrame) -> DataFrame:
+def latest_customers(rows: DataFrame) -> DataFrame:
     return dedup.dedup_latest(rows, CUSTOMER_KEY, "ingested_at",
                               tiebreak=["loyalty_tier", "signup_source", "is_active"]).drop("row_num")
 
@@ -264,12 +247,12 @@ def upsert_customers(spark: SparkSession, state_dir: str, version: int,
                      cust_a: DataFrame, cust_c: DataFrame) -> None:
     """Keep the latest row per raw customer key across loads; inactive rows are kept too."""
     new_rows = silver.customers_union(cust_a, cust_c).drop("file_name")
-    state.upsert(spark, state_dir, version, new_rows, _latest_customers)
+    write_batch(new_rows, state_dir, version)
 
 
 def customers_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """Silver customers from the kept rows: the key and active filters and the cleaning."""
-    kept = state.read_merged(spark, state_dir, _latest_customers).withColumn("row_num", F.lit(1))
+    kept = read_merged(spark, state_dir, latest_customers).withColumn("row_num", F.lit(1))
     return silver.clean_customers(kept)
 
 
@@ -309,13 +292,11 @@ def incremental_by_period(spark: SparkSession, tables: Sequence[DataFrame], peri
 ORDER_STREAM_FEEDS = ("bronze_orders_a", "bronze_orders_c")
 
 
-def _order_stream(spark: SparkSession, source_dir: str, load_times: DataFrame | None,
-                  max_files_per_trigger: int | None) -> DataFrame:
+def _order_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = []
     for name in ORDER_STREAM_FEEDS:
         _, layout, _ = feeds.FEEDS[name]
-        s = csv_file_stream(spark, source_dir, bronze.FEED_FILES[name], layout,
-                            max_files_per_trigger)
+        s = csv_file_stream(spark, source_dir, bronze.FEED_FILES[name], layout)
         parts.append(silver.conform_orders(s.filter(F.col(files.CORRUPT).isNull())))
     return parts[0].unionByName(parts[1])
 
@@ -340,7 +321,7 @@ def stream_late_orders(spark: SparkSession, source_dir: str, lake_dir: str, chec
         write_batch(flagged.filter("is_late").drop("is_late"), late_dir, batch_id)
         flagged.unpersist()
 
-    run_stream(_order_stream(spark, source_dir, load_times, None), process, checkpoint)
+    run_stream(_order_stream(spark, source_dir), process, checkpoint)
 
 
 ORDER_ROW_SCHEMA = ("order_id string, customer_id string, order_date date, order_status string, "
@@ -357,34 +338,38 @@ def late_order_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
                                           F.count_if("is_late").alias("late"))
 
 
+def latest_orders(rows: DataFrame) -> DataFrame:
+    """Latest row per order (newest load first, then smallest columns) and its number of copies."""
+    rest = ["customer_id", "order_date", "order_status", "channel"]
+    order_key = F.struct((-clean.epoch_micros("ingested_at")).alias("_t"),
+                         *[x for c in rest for x in (F.col(c).isNull().alias(f"_{c}"), F.col(c))])
+    return rows.groupBy("order_id").agg(
+        F.min_by(F.struct(*rest, "ingested_at"), order_key).alias("latest"), F.count(F.lit(1)).alias("copies"))
+
+
 def stream_dedup_orders(spark: SparkSession, source_dir: str, lake_dir: str, checkpoint: str,
                         load_times: DataFrame | None = None) -> None:
-    """Keep each order's latest row and its number of copies as order files stream in."""
-    state_dir = f"{lake_dir}/order_latest_state"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = silver.clean_orders(files.ingest_lineage(batch.drop("ingested_at"), load_times))
-        new = rows.drop("file_name").withColumn("copies", F.lit(1).cast("bigint"))
-        state.upsert(spark, state_dir, batch_id, new, merge_order_states)
+    """Emit each order's latest row and its number of copies as order files stream in.
 
-    run_stream(_order_stream(spark, source_dir, load_times, None), process, checkpoint)
+    What is known of an order lives in Spark's own state store, below ``checkpoint``, so a resent order is
+    recognised across restarts and however late it comes. Each batch writes the orders that it changed.
+    The state grows with the number of orders: on a cluster, choose the RocksDB provider in
+    ``spark.sql.streaming.stateStore.providerClass``, which keeps it on disk.
+    """
+    rows = _order_stream(spark, source_dir).drop("ingested_at")
+    latest = latest_orders(silver.clean_orders(files.ingest_lineage(rows, load_times)))
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select("order_id", "latest.*", "copies", F.lit(False).alias("removed")),
+                    f"{lake_dir}/orders_latest", batch_id)
 
-def merge_order_states(rows: DataFrame) -> DataFrame:
-    """Latest row per order (newest first, then smallest columns) and the sum of copies."""
-    rest = ["customer_id", "order_date", "order_status", "channel"]
-    order_key = F.struct((-clean.epoch_micros("ingested_at")).alias("_t"),
-                         *[x for c in rest for x in (F.col(c).isNull(), F.col(c))])
-    per = rows.groupBy("order_id").agg(
-        F.min_by(F.struct(*rest, "ingested_at"), order_key).alias("_r"),
-        F.sum("copies").alias("copies"))
-    return per.select("order_id", "_r.*", "copies")
+    run_stream(latest, process, checkpoint, "update")
 
 
-def orders_latest_from_state(spark: SparkSession, lake_dir: str) -> DataFrame:
-    merged = state.read_merged(spark, f"{lake_dir}/order_latest_state", merge_order_states)
-    return merged.select(
+def orders_latest(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each order as its newest batch left it."""
+    rows = latest_change(read_batches(spark, f"{lake_dir}/orders_latest"), ["order_id"])
+    return rows.select(
         "order_id", "customer_id", "order_date",
         F.initcap(F.trim("order_status")).alias("order_status"),
         F.initcap(F.trim("channel")).alias("channel"), "ingested_at", "copies")
-
