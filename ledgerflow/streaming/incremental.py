@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -256,35 +257,22 @@ def customers_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
     return silver.clean_customers(kept)
 
 
-def _period_bounds(first_day: dt.date, period: str) -> tuple[dt.datetime, dt.datetime]:
-    start = dt.datetime(first_day.year, first_day.month, first_day.day)
-    if period == "day":
-        return start, start + dt.timedelta(days=1)
-    if period == "month":
-        nxt = dt.datetime(start.year + start.month // 12, start.month % 12 + 1, 1)
-        return start, nxt
-    raise ValueError(f"period must be 'day' or 'month', not {period!r}")
+def load_days(tables: Sequence[DataFrame]) -> list[dt.date]:
+    """Days on which rows of ``tables`` were loaded, oldest first (a short list)."""
+    days = reduce(DataFrame.union, [t.select(F.to_date("ingested_at").alias("day")) for t in tables])
+    return sorted(r.day for r in days.distinct().collect())
 
 
-def incremental_by_period(spark: SparkSession, tables: Sequence[DataFrame], period: str,
-                          upsert: Callable[[int, Sequence[DataFrame]], object]) -> None:
-    """Feed tables to ``upsert`` one load period ('day' or 'month') at a time, oldest first.
+def loaded_between(table: DataFrame, first: dt.date | None, stop: dt.date | None) -> DataFrame:
+    """Rows loaded from the start of ``first`` to the start of ``stop``; None leaves a side open.
 
-    Each batch selects its rows with a range on ``ingested_at``, which the
-    Parquet scan pushes down (row groups outside the range are skipped). The
-    list of periods (one entry per period) is the only thing collected.
+    The range on ``ingested_at`` reaches the Parquet scan, which skips row groups outside it.
     """
-    unit = {"day": "DAY", "month": "MONTH"}[period]
-    starts = None
-    for t in tables:
-        k = t.select(F.to_date(F.date_trunc(unit, "ingested_at")).alias("p")).distinct()
-        starts = k if starts is None else starts.unionByName(k)
-    periods = sorted(r.p for r in starts.distinct().collect())
-    for version, first_day in enumerate(periods, start=1):
-        lo, hi = _period_bounds(first_day, period)
-        in_period = ((F.col("ingested_at") >= F.lit(lo).cast("timestamp_ntz"))
-                     & (F.col("ingested_at") < F.lit(hi).cast("timestamp_ntz")))
-        upsert(version, [t.filter(in_period) for t in tables])
+    for day, compare in ((first, "__ge__"), (stop, "__lt__")):
+        if day is not None:
+            edge = F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
+            table = table.filter(getattr(F.col("ingested_at"), compare)(edge))
+    return table
 
 
 # ------------------------------------------------------------ order streams
