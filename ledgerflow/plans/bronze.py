@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import xml as OX
 from ledgerflow.plans import feeds
 from ledgerflow.sources import exports, files, lake
 from ledgerflow.sources.records import parse_records, quoted_records
@@ -189,14 +190,21 @@ def load_payment_notes(spark: SparkSession, paths: str, lake_dir: str,
 
 
 def load_exports(spark: SparkSession, paths: str, lake_dir: str, load_times: DataFrame | None = None) -> str:
-    """Load XML export files, each one document: whole into Bronze, their transactions into Silver.
+    """Load XML export files, each one document of any size, and shred their transactions into Silver.
 
-    Files that aren't well-formed are also kept in ``quarantine_exports``. Returns the Silver table's path.
+    ``bronze_exports`` has a row for each file and ``bronze_export_children`` the text of each child of its root.
+    Files that aren't complete documents, and children that aren't well-formed, stay out of Silver; they are listed
+    in ``quarantine_exports``, children with their text. Returns the Silver table's path.
     """
-    whole = files.ingest_whole_text(spark, paths).select("file_name", F.col("content").alias("src"))
-    lake.table_replace(files.ingest_lineage(whole, load_times), lake_dir, "bronze_exports")
+    found, children = exports.read_exports(spark, paths)
+    lake.table_replace(files.ingest_lineage(found, load_times), lake_dir, "bronze_exports")
     loaded = lake.table_scan(spark, lake_dir, "bronze_exports")
-    children = lake.materialize(exports.export_children(loaded), "export_children")
-    failed = children.filter("child_pos is null").select("file_name")
-    lake.table_replace(loaded.join(failed, "file_name", "left_semi"), lake_dir, "quarantine_exports")
-    return lake.table_replace(exports.flatten_exports(children), lake_dir, "silver_exports")
+    lineage = loaded.select("file_name", "ingested_at", "complete")
+    checked = OX.parse_documents(children.join(lineage, "file_name")).drop("doc")
+    lake.table_replace(checked, lake_dir, "bronze_export_children")
+    checked = lake.table_scan(spark, lake_dir, "bronze_export_children")
+    failed = loaded.where("not complete").select("file_name", F.lit(None).cast("int").alias("child_pos"), "ingested_at",
+                                                 F.lit(None).cast("string").alias("src"))
+    lake.table_replace(failed.unionByName(checked.where("complete and not is_valid").select(failed.columns)), lake_dir,
+                       "quarantine_exports")
+    return lake.table_replace(exports.flatten_exports(checked.where("complete")), lake_dir, "silver_exports")
