@@ -27,6 +27,8 @@ from ledgerflow.sources.lake import materialize
 
 PACKED = "chunk int, bucket int, keys binary, extra binary"
 ANSWERS = "chunk int, stage int, bucket int, n int, yes binary"
+# Bytes of fingerprints that a byte of text gives rise to, about.
+KEY_SHARE = 0.3
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -42,10 +44,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def row_key(*columns: str) -> Column:
-    """A hash that tells rows apart where ids may repeat or be null; only equal rows share it."""
+    """A hash of 64 bits to deal rows by; among billions of rows a few unequal ones share it."""
     return F.xxhash64(*columns)
 
 
+def row_id(*columns: str) -> Column:
+    """A name of 128 bits for a row; only rows equal in all ``columns`` share it, also among many billions."""
+    parts = [*columns, *[F.isnull(c) for c in columns]]
+    return F.concat_ws("-", F.hex(F.xxhash64(*parts)), F.hex(F.xxhash64(F.lit("second"), *parts)))
+
+
 @dataclass(frozen=True)
 class Deal:
     """Number of chunks, and of leading fingerprint bits that name a bucket."""
@@ -54,13 +62,20 @@ class Deal:
     bits: int
 
 
-def deal(docs: DataFrame, text: str = "text", chunk_mb: float = 4) -> tuple[DataFrame, Deal]:
-    """Give each document a chunk by a hash of its columns; chunks hold about ``chunk_mb`` each."""
+def plan_deal(size: int, tasks: int, chunk_mb: float = 4, bucket_mb: float = 32) -> Deal:
+    """Chunks of ``chunk_mb`` of text, and buckets of about ``bucket_mb`` of fingerprints, for ``size`` bytes.
+
+    A chunk sends a row to each bucket that it reaches, so buckets are as few as their memory allows.
+    """
+    buckets = max(tasks, size * KEY_SHARE / (bucket_mb * 1e6), 4)
+    return Deal(max(tasks, math.ceil(size / (chunk_mb * 1e6))), math.ceil(math.log2(buckets)))
+
+
+def deal(docs: DataFrame, text: str = "text") -> tuple[DataFrame, Deal]:
+    """Give each document a chunk by a hash of its columns."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = max(tasks, math.ceil(size / (chunk_mb * 1e6)))
-    dealt = docs.withColumn("chunk", F.pmod(F.xxhash64(*docs.columns), F.lit(chunks)).cast("int"))
-    return dealt, Deal(chunks, max(2, math.ceil(math.log2(chunks))))
+    how = plan_deal(size, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return docs.withColumn("chunk", F.pmod(F.xxhash64(*docs.columns), F.lit(how.chunks)).cast("int")), how
 
 
 def pack(chunk: int, keys: np.ndarray, flags: np.ndarray, how: Deal, width: int = 8,

@@ -23,7 +23,7 @@ import html
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
 
@@ -39,6 +39,9 @@ _TOKEN = re.compile(
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
+# Part of a hyphenated name with a digit, and its letters if the digits come last.
+_NUMBERED = re.compile(r"([-_]*)(?:([a-z]+)\d+(?=[-_]|$)|[^-_]*\d[^-_]*)")
+
 # Elements that stand inside a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby "
                    "s samp small span strike strong sub sup time tt u var wbr".split())
@@ -81,12 +84,18 @@ def _label(text: str) -> str:
     return text if len(text) <= 200 else f"{text[:160]} {hashlib.blake2b(text.encode(), digest_size=16).hexdigest()}"
 
 
+@lru_cache(100_000)
+def _unnumbered(word: str) -> str:
+    """A name without what numbers an element, as in ``post-17``, which would make every page unlike the others."""
+    return _NUMBERED.sub(lambda m: m[1] + m[2] if m[2] else "", word).strip("-_")
+
+
 def _name(tag: str, attributes: str) -> str:
     """Tag and the words of its class, id and role, like ``div.side-bar``."""
     if not attributes or tag in INLINE:
         return tag
-    words = [w for _, value in _NAMES.findall(attributes) for w in value.strip("\"'").lower().split()]
-    return ".".join([tag, *words])
+    words = [_unnumbered(w) for _, value in _NAMES.findall(attributes) for w in value.strip("\"'").lower().split()]
+    return ".".join([tag, *filter(None, words)])
 
 
 @lru_cache(100_000)
@@ -152,6 +161,19 @@ def blocks(page: str) -> list[Block]:
     return [b for b in found if any(not part.isspace() for part in b.parts)]
 
 
+def walk(steps: Generator) -> object:
+    """Run a recursive function written as a generator, which yields its calls; pages may be nested to any depth."""
+    stack, result = [steps], None
+    while stack:
+        try:
+            stack.append(stack[-1].send(result))
+            result = None
+        except StopIteration as end:
+            stack.pop()
+            result = end.value
+    return result
+
+
 # A wrapper's node is [name, optional, repeated, pages, text or None, characters outside links, children].
 # A text node has the name "#"; its text is None once pages differ there.
 
@@ -172,15 +194,16 @@ def page_wrapper(found: list[Block]) -> list:
         text = block.text()
         last[-1][6].append(["#", False, False, 1, _label(text), max(0, len(text) - block.linked), []])
         before = block.path
-    return _fold(root)
+    return walk(_fold(root))
 
 
-def _fold(node: list) -> list:
+def _fold(node: list) -> Generator:
     kids: list[list] = []
     for kid in node[6]:
-        kid = _fold(kid)
+        if kid[6]:
+            kid = yield _fold(kid)
         if kids and kids[-1][0] == kid[0]:
-            kids[-1] = align(kids[-1], kid)
+            kids[-1] = yield _align(kids[-1], kid)
             kids[-1][2], kids[-1][3] = True, 1
         else:
             kids.append(kid)
@@ -190,6 +213,10 @@ def _fold(node: list) -> list:
 
 def align(a: list, b: list) -> list:
     """The wrapper that fits all that ``a`` or ``b`` fits."""
+    return walk(_align(a, b))
+
+
+def _align(a: list, b: list) -> Generator:
     kids = []
     left, right = a[6], b[6]
     names, others = [k[0] for k in left], [k[0] for k in right]
@@ -197,19 +224,51 @@ def align(a: list, b: list) -> list:
         SequenceMatcher(None, names, others, autojunk=False).get_opcodes()
     for step, i, i_end, j, j_end in steps:
         if step == "equal":
-            kids += [align(x, y) for x, y in zip(left[i:i_end], right[j:j_end])]
+            for x, y in zip(left[i:i_end], right[j:j_end]):
+                kids.append((yield _align(x, y)) if x[6] or y[6] else _merged(x, y, []))
         else:
             kids += [[k[0], True, *k[2:]] for k in left[i:i_end] + right[j:j_end]]
+    return _merged(a, b, kids)
+
+
+def _merged(a: list, b: list, kids: list) -> list:
     return [a[0], a[1] or b[1], a[2] or b[2], a[3] + b[3], a[4] if a[4] == b[4] else None, a[5] + b[5], kids]
 
 
-def expression(node: list) -> str:
+def flat(wrapper: list) -> str:
+    """The wrapper as JSON: its nodes from the root on, each with the number of its children."""
+    rows, todo = [], [wrapper]
+    while todo:
+        node = todo.pop()
+        rows.append([*node[:6], len(node[6])])
+        todo += reversed(node[6])
+    return json.dumps(rows)
+
+
+def nested(text: str) -> list:
+    """The wrapper that ``flat`` wrote."""
+    top: list = []
+    todo = [(top, 1)]
+    for *node, n in json.loads(text):
+        while len(todo[-1][0]) == todo[-1][1]:
+            todo.pop()
+        todo[-1][0].append([*node, []])
+        todo.append((todo[-1][0][-1][6], n))
+    return top[0]
+
+
+def expression(wrapper: list) -> str:
     """The wrapper as a regular expression over tags and text slots."""
-    if node[0] == "#":
-        body = "#PCDATA" if node[4] is None else json.dumps(node[4], ensure_ascii=False)
-    else:
-        body = "".join([f"<{node[0]}>" if node[0] else "", *map(expression, node[6]), f"</{node[0]}>" if node[0] else ""])
-    return f"({body})" + ("*" if node[1] and node[2] else "?" if node[1] else "+") if node[1] or node[2] else body
+    def write(node: list) -> Generator:
+        if node[0] == "#":
+            body = "#PCDATA" if node[4] is None else json.dumps(node[4], ensure_ascii=False)
+        else:
+            parts = []
+            for kid in node[6]:
+                parts.append((yield write(kid)))
+            body = "".join([f"<{node[0]}>" if node[0] else "", *parts, f"</{node[0]}>" if node[0] else ""])
+        return f"({body})" + ("*" if node[1] and node[2] else "?" if node[1] else "+") if node[1] or node[2] else body
+    return walk(write(wrapper))
 
 
 def holds_article(found: list[Block]) -> dict[str, bool]:
@@ -285,17 +344,23 @@ def article_containers(wrapper: list, votes: dict[str, list[int]], template: set
 
 def article_path(wrapper: list, containers: frozenset[str], template: set) -> tuple[str, ...]:
     """Where the host keeps its article: ``article`` or ``main``, else what encloses all text that differs."""
-    def weight(node: list) -> int:
-        return 0 if node[0] and is_aside(node[0], containers) else node[5] + sum(map(weight, node[6]))
+    found: list[tuple[int, tuple[str, ...]]] = []
+    path: list[str] = []
 
-    def marked(node: list, path: tuple[str, ...]) -> Iterator[tuple[int, tuple[str, ...]]]:
+    def weigh(node: list) -> Generator:
+        """Characters below a node outside asides; notes the elements that mark an article."""
+        total = node[5]
+        path.append(node[0])
         for kid in node[6]:
             if not is_aside(kid[0], containers):
-                if kid[0].split(".")[0] in ("article", "main"):
-                    yield weight(kid), (*path, kid[0])
-                yield from marked(kid, (*path, kid[0]))
-
-    best = max(marked(wrapper, ()), key=lambda x: (x[0], len(x[1])), default=(0, ()))
+                total += (yield weigh(kid)) if kid[6] else kid[5]
+        if node[0].split(".")[0] in ("article", "main"):
+            found.append((total, tuple(path[1:])))
+        path.pop()
+        return total
+
+    walk(weigh(wrapper))
+    best = max(found, key=lambda x: (x[0], len(x[1])), default=(0, ()))
     if best[0]:
         return best[1]
     common = None
@@ -341,11 +406,11 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
                 wrappers[host] = align(wrappers[host], new) if host in wrappers else new
                 _add_votes(votes.setdefault(host, {}), {m: (1, int(holds)) for m, holds in holds_article(found).items()})
         yield pa.RecordBatch.from_pydict({"host": pa.array(wrappers, pa.string()),
-                                          "wrapper": pa.array(map(json.dumps, wrappers.values()), pa.string()),
+                                          "wrapper": pa.array(map(flat, wrappers.values()), pa.string()),
                                           "votes": pa.array(map(json.dumps, votes.values()), pa.string())})
 
     def combine(table: pa.Table) -> pa.Table:
-        first, *rest = (json.loads(w) for w in sorted(table["wrapper"].to_pylist()))
+        first, *rest = map(nested, sorted(table["wrapper"].to_pylist()))
         for other in rest:
             first = align(first, other)
         votes: dict[str, list[int]] = {}

@@ -33,7 +33,7 @@ class _Chunk:
         self.texts = as_bytes(table["text"])
         self.ids = np.asarray(table["id"].fill_null(_LAST).to_numpy())
         laid = Texts.of(self.texts)
-        self.words = Words.of(laid)
+        self.words, self.begins = Words.of(laid), laid.starts
         self.runs = Spans(byte_spans(laid.data)(self.words.start, self.words.stop))
         self.probes = self.words.windows(self.block)
         self.anchors = ex.Groups(self.runs(self.probes, self.probes + self.block))
@@ -73,13 +73,26 @@ def _earlier_elsewhere(keys: np.ndarray, _, earliest: np.ndarray) -> np.ndarray:
     return groups.spread(groups.each(np.minimum, earliest)) < earliest
 
 
+def cut_out(text: bytes, start: np.ndarray, stop: np.ndarray, gone: np.ndarray) -> bytes:
+    """``text`` without the words that are ``gone`` and the blanks behind them; line breaks between other words stay."""
+    edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0))
+    kept, at = [], 0
+    for first, last in zip(edges[::2].tolist(), edges[1::2].tolist()):
+        kept.append(text[at:start[first]])
+        at = int(stop[last - 1])
+        gap = text[at:start[last]] if last < len(start) else text[at:]
+        at += len(gap) - len(gap.lstrip(b" \t"))
+    return b"".join([*kept, text[at:]])
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             window: int = 13) -> DataFrame:
+                             window: int = 13, keep_layout: bool = False) -> DataFrame:
     """Documents without the words that repeat a passage of a document with a smaller id.
 
     Returns ``id_col``, ``n_words``, ``n_removed`` and ``text_col`` with the kept words joined by
-    one space, then the other input columns, except those named like one of these. A null text
-    has no words. A null id counts as later than any other. Rows with one id are separate
+    one space, then the other input columns, except those named like one of these. With ``keep_layout``
+    the words are cut out of the text as it stands, and a text without repeats stays as it is, null
+    included. A null text has no words. A null id counts as later than any other. Rows with one id are separate
     documents that remove nothing from each other. Documents shorter than a window stay whole.
     """
     names = [id_col, "n_words", "n_removed", text_col]
@@ -104,8 +117,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         gone = chunk.removed(ex.read_answers(answers, 1))
         total = np.concatenate(([0], np.cumsum(gone)))
         first = chunk.words.first
-        kept = [b" ".join(compress(text.split(), keep.tolist()) if cut else text.split()) for text, cut, keep in zip(
-            chunk.texts, total[first[1:]] > total[first[:-1]], np.split(~gone, first[1:-1]))]
+        if keep_layout:
+            begin, end = (x - np.repeat(chunk.begins, chunk.words.counts()) for x in (chunk.words.start, chunk.words.stop))
+            kept = [cut_out(text, begin[a:b], end[a:b], gone[a:b]) if total[b] > total[a] else whole for text, whole, a, b in zip(
+                chunk.texts, table["text"].cast(pa.binary()).to_pylist(), first[:-1], first[1:])]
+        else:
+            kept = [b" ".join(compress(text.split(), keep.tolist()) if cut else text.split()) for text, cut, keep in zip(
+                chunk.texts, total[first[1:]] > total[first[:-1]], np.split(~gone, first[1:-1]))]
         return pa.table({"id": table["id"], "n_words": chunk.words.counts(),
                          "n_removed": total[first[1:]] - total[first[:-1]],
                          "text": pa.array(kept, pa.binary()).view(pa.string()), "rest": table["rest"]})

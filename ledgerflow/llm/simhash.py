@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components
-from ledgerflow.llm.exchange import row_key, saved
+from ledgerflow.llm.exchange import row_id, saved
 from ledgerflow.llm.textbytes import Texts, Words, add_columns
 from ledgerflow.sources.lake import table_scan
 
@@ -163,9 +163,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Documents are linked when their fingerprints differ in at most ``max_bits`` bits, and
     ``component_id`` is the smallest id that links reach. Texts without words are all linked. A null
     id never is the smallest; a component of null ids only has a null ``component_id``. ``first`` marks the
-    row that stands for its component, the one with the smallest id; ``row`` is the ``row_key`` of id and text.
+    row that stands for its component, the one with the smallest id; ``row`` is the ``row_id`` of id and text.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("row"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), row_id(id_col, text_col).alias("row"))
     marked = saved(add_fingerprint(rows, "text", shingle).drop("text"), "fingerprints")
     order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
     distinct = saved(marked.groupBy("fingerprint").agg(F.min(order).alias("least")), "distinct-fingerprints")

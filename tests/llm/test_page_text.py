@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerflow.llm.page_text import align, blocks, expression, extract_text, page_wrapper
+from ledgerflow.llm.page_text import align, blocks, expression, extract_text, flat, nested, page_wrapper
 
 ARTICLE = ("<!DOCTYPE html><html><head><title>T {0}</title><style>p{{}}</style><script>var t='</p>';</script></head><body>"
            "<nav><ul><li><a href='/a'>Menu {0}</a></li><li><a>b</a></li></ul></nav><!-- ad --><div class='ad'>Buy {0}</div>"
@@ -78,3 +78,22 @@ def test_texts_that_articles_share_stay(spark):
     assert texts(spark, page) == {
         i: f"Dish {i}\n\nIngredients\n\n{STORY.format(i)}\n\nSummary\n\nEnd {i}\n\nEnjoy!" for i in range(8)}
     assert set(texts(spark, "<nav>Menu</nav><div class=post><h1>Same</h1><p>One article.</p></div>").values()) == {"Same\n\nOne article."}
+
+
+def test_deeply_nested_pages(spark):
+    deep = 10_000
+    page = "<body><h1>Head {0}</h1>" + "<div>" * deep + "<article><p>" + STORY + "</p></article>" + "</div>" * deep
+    assert texts(spark, page) == {i: STORY.format(i) for i in range(8)}
+    plain = "<div class=a>" * deep + STORY
+    assert texts(spark, plain) == {i: STORY.format(i) for i in range(8)}
+
+
+def test_numbered_elements_align():
+    def page(i):
+        return f"<div id='post-{i}' class='post css-{i}x{i}y entry{i}'><h1>T {i}</h1><div id=p{i}-body><p>{i}</p></div></div><div class=ad{i}>x</div>"
+    wrapper = page_wrapper(blocks(page(0)))
+    for i in range(1, 50):
+        wrapper = align(wrapper, page_wrapper(blocks(page(i))))
+    assert expression(wrapper) == ('<div.post.post.css.entry><h1>#PCDATA</h1><div.p-body><p>#PCDATA</p></div.p-body>'
+                                   '</div.post.post.css.entry><div.ad>"x"</div.ad>')
+    assert nested(flat(wrapper)) == wrapper

@@ -53,3 +53,33 @@ def test_a_leak_removes_no_other_text_of_its_id(spark, tmp_path):
     kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(docs, "doc_id long, text string"), str(tmp_path))
     assert kept.columns == ["doc_id", "text"]
     assert {tuple(r) for r in kept.collect()} == {docs[1], docs[3], docs[4]}
+
+
+def test_columns_may_have_any_name(spark, tmp_path):
+    """Columns named like those that the stages add come back as they were; so do line breaks around a cut."""
+    rng = random.Random(4)
+    passage = "\n".join(" ".join(f"s{rng.randrange(10**6)}" for _ in range(10)) for _ in range(3))
+    own = ["\n".join(" ".join(f"w{rng.randrange(10**6)}" for _ in range(10)) for _ in range(6)) for _ in range(4)]
+    texts = [f"{own[0]}\n{passage}", f"{own[1]}\n{passage}\n{own[2]}", own[3], None, ""]
+    names = ["row", "key", "doc", "kept", "n_words", "copies", "copy", "whole", "size", "first", "n_removed", "chunk"]
+    docs = spark.createDataFrame([(i, text, "en", "a", *[f"{name} {i}" for name in names]) for i, text in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, " + ", ".join(f"{x} string" for x in names))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(7, own[2])], "item_id long, text string").where("false").write.parquet(f"{tmp_path}/benchmark.parquet")
+    out = docs
+    for _, stage in corpus_pipeline.STAGES:
+        out = saved(stage(spark, out, str(tmp_path)), "stage")
+        assert out.columns == docs.columns
+    rows = {r.doc_id: r for r in out.collect()}
+    assert set(rows) <= {0, 1, 2} and rows
+    for i, r in rows.items():
+        assert tuple(r)[4:] == tuple(f"{name} {i}" for name in names)
+        assert r.text == (f"{own[1]}\n\n{own[2]}" if i == 1 else texts[i])
+
+
+def test_no_documents(spark, tmp_path):
+    empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    for name, columns in (("labels", "doc_id long, quality int"), ("benchmark", "item_id long, text string")):
+        spark.createDataFrame([], columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty, str(tmp_path)).collect() == []

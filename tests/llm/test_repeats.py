@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from ledgerflow.llm import exchange
 from ledgerflow.llm.repeated_bytes import remove_repeated_bytes
 from ledgerflow.llm.repeated_passages import remove_repeated_passages
 
@@ -69,3 +70,12 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_passages(none).count() == 0
     assert remove_repeated_bytes(none).count() == 0
+
+
+def test_a_chunk_sends_few_rows_at_any_size():
+    """Rows for each megabyte of text stay bounded while the corpus grows a thousandfold."""
+    for size in (10**9, 30 * 10**9, 10**12):
+        how = exchange.plan_deal(size, 200)
+        rows = min(2**how.bits, 0.3 * size / how.chunks / 8)  # a chunk reaches each bucket once at most
+        assert rows / (size / how.chunks / 1e6) <= 4_100
+        assert 0.3 * size / 2**how.bits <= 32e6
