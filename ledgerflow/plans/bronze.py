@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import xml as OX
 from ledgerflow.plans import feeds
-from ledgerflow.sources import exports, files, lake
+from ledgerflow.sources import dialects, exports, files, lake
 from ledgerflow.sources.records import parse_records, quoted_records
 
 # File names of each feed in the stage. Names are case-sensitive: client C's
@@ -208,3 +208,27 @@ def load_exports(spark: SparkSession, paths: str, lake_dir: str, load_times: Dat
     lake.table_replace(failed.unionByName(checked.where("complete and not is_valid").select(failed.columns)), lake_dir,
                        "quarantine_exports")
     return lake.table_replace(exports.flatten_exports(checked.where("complete")), lake_dir, "silver_exports")
+
+
+def load_unknown_files(spark: SparkSession, folder: str, lake_dir: str, load_times: DataFrame | None = None) -> LoadResult:
+    """Load a folder of CSV files of any feed, separator, quoting and encoding into the feeds' Bronze tables.
+
+    ``csv_files`` reports what each file turned out to be; files that fit no feed or several stay unloaded and have no
+    ``feed`` there. ``csv_rows`` has the text fields of every row, whatever its feed. Records with a wrong number of
+    fields go to the quarantine of their feed.
+    """
+    layouts = {raw: layout for raw, layout, _ in feeds.FEEDS.values()}
+    lake.table_replace(dialects.recognise_files(spark, folder, layouts), lake_dir, "csv_files")
+    records = dialects.read_recognised(spark, folder, lake.table_scan(spark, lake_dir, "csv_files"))
+    width = F.create_map(*[F.lit(x) for raw, layout in layouts.items() for x in (raw, len(layout))])
+    fits = F.coalesce(F.size("fields") == width[F.col("feed")], F.lit(False))
+    records = lake.materialize(files.ingest_lineage(records.withColumn("is_valid", fits), load_times), "csv-records")
+    rows = records.where("is_valid").select("feed", "file_name", "fields", "ingested_at")
+    rejects = records.where("not is_valid").select(
+        "feed", "file_name", F.col("record_no").cast("int").alias("position"), "ingested_at", "record")
+    for name, (raw, layout, numeric) in feeds.FEEDS.items():
+        table = rows.where(F.col("feed") == raw).select(
+            *[F.col("fields")[i].alias(column) for i, column in enumerate(layout)], *feeds.LINEAGE)
+        lake.table_replace(feeds.ingest_try_cast(table, numeric), lake_dir, name)
+        write_quarantine(rejects.where(F.col("feed") == raw).withColumn("source", F.lit(name)), lake_dir, name)
+    return LoadResult(lake.table_replace(rows, lake_dir, "csv_rows"), lake.table_path(lake_dir, f"{QUARANTINE}_*"))

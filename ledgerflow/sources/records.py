@@ -59,6 +59,11 @@ def quoted_records(spark: SparkSession, paths: Sequence[str] | str, quote: str =
     lines = _lines(spark, paths, quote, glob)
     if names is not None:
         lines = lines.where(F.col("file_name").isin(list(names)))
+    return join_lines(lines)
+
+
+def join_lines(lines: DataFrame) -> DataFrame:
+    """Records from lines: ``file_name``, ``block``, ``id`` (their order), ``value`` and ``quotes``, the number of them."""
     in_block = Window.partitionBy("file_name", "block").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
     lines = lines.withColumn("inside", F.pmod(F.sum("quotes").over(in_block) - F.col("quotes"), F.lit(2)))
 
