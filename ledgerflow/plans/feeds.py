@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import clean
 from ledgerflow.sources import lake
+from ledgerflow.sources.records import parse_records
 
 CUSTOMER_A = ("customer_id", "first_name", "last_name", "email", "loyalty_tier",
               "signup_source", "is_active")
@@ -64,3 +65,9 @@ def read_json_lines(spark: SparkSession, root: str) -> DataFrame:
     """The raw JSON transaction lines (file_name, line_no, ingested_at, doc)."""
     return lake.table_scan(spark, root, "txn_json").select(
         "file_name", F.col("line_no").cast("int").alias("line_no"), "ingested_at", "doc")
+
+
+def read_payment_notes(spark: SparkSession, root: str) -> DataFrame:
+    """Client B's payments from the raw records, headers and malformed records left out."""
+    records = lake.table_scan(spark, root, "payment_b_text").where("record_no > 0")
+    return ingest_try_cast(parse_records(records, PAYMENT_B).where("is_valid").select(*PAYMENT_B, *LINEAGE), ("amount",))

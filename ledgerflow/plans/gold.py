@@ -29,15 +29,16 @@ def enrich(t: DataFrame, customers: DataFrame, orders: DataFrame, products: Data
 
     Where a lookup repeats a key, the row that the fact's tie-break prefers is the smallest by
     that lookup's own columns, since these are adjacent in ``FACT_COLUMNS``. So each lookup is
-    reduced to that row before it is joined.
+    reduced to that row before it is joined. Orders and payments come first: both are joined by the
+    order, so transactions stored by order need no shuffle for them.
     """
     customers = customers.withColumnRenamed("is_active", "customer_status")
     return relational.join_left_enrich(t, [
         (relational.smallest_per_key(lookup, key, cols), key) for lookup, key, cols in (
-            (customers, "customer_id", ["loyalty_tier", "customer_status"]),
-            (products, "sku", ["product_name", "category"]),
             (orders, "order_id", ["order_status", "channel"]),
-            (payments, "order_id", ["payment_method", "status"]))])
+            (payments, "order_id", ["payment_method", "status"]),
+            (customers, "customer_id", ["loyalty_tier", "customer_status"]),
+            (products, "sku", ["product_name", "category"]))])
 
 
 def build_fact_sales(txn: DataFrame, customers: DataFrame, orders: DataFrame,

@@ -183,6 +183,21 @@ TRANSACTION_TIEBREAK = ["order_id", "order_date"]
 _LINEAGE = ("file_name", "doc_no", "record_pos")
 
 
+def keyed_transactions(flat: DataFrame, keep_missing_ids: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned rows with the columns that identify a transaction, all its copies still there.
+
+    ``_temp`` marks records without an id. They get one from their file and position, so only copies of
+    one record share it.
+    """
+    src = flat if keep_missing_ids else flat.filter(F.col("trans_id").isNotNull())
+    is_temp = clean.blank_to_null("trans_id").isNull()
+    base_id = F.when(is_temp, F.concat(F.lit("TEMP-"), F.coalesce("order_id", F.lit("UNK")),
+                                       F.lit("-"), clean.record_token(*_LINEAGE)))
+    base_id = base_id.otherwise(clean.blank_to_null("trans_id"))
+    return fill_sentinels(src.withColumn("_temp", is_temp).withColumn("raw_order_id", F.col("order_id")),
+                          base_id, extra + ("_temp", "raw_order_id") + _LINEAGE)
+
+
 def prepare_transactions(flat: DataFrame, keep_missing_ids: bool = False,
                          extra: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned rows, latest copy per transaction key, raw key columns kept.
@@ -195,13 +210,7 @@ def prepare_transactions(flat: DataFrame, keep_missing_ids: bool = False,
     newest row of a keyed transaction, and numbers the copies of a record
     that has no id (copies share the key, distinct records never do).
     """
-    src = flat if keep_missing_ids else flat.filter(F.col("trans_id").isNotNull())
-    is_temp = clean.blank_to_null("trans_id").isNull()
-    base_id = F.when(is_temp, F.concat(F.lit("TEMP-"), F.coalesce("order_id", F.lit("UNK")),
-                                       F.lit("-"), clean.record_token(*_LINEAGE)))
-    base_id = base_id.otherwise(clean.blank_to_null("trans_id"))
-    rows = fill_sentinels(src.withColumn("_temp", is_temp).withColumn("raw_order_id", F.col("order_id")),
-                          base_id, extra + ("_temp", "raw_order_id") + _LINEAGE)
+    rows = keyed_transactions(flat, keep_missing_ids, extra)
     w = Window.partitionBy(*TRANSACTION_DEDUP_KEY).orderBy(
         F.col("ingested_at").desc_nulls_last(),
         *[F.col(c).asc_nulls_last() for c in TRANSACTION_TIEBREAK])
