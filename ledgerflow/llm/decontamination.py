@@ -27,6 +27,7 @@ from ledgerflow.sources.lake import table_scan
 
 ITEM_WORDS = 2_000_000  # words of the items that one pass holds in memory
 RADIUS = 20
+_PAIRS = 1 << 22  # windows times items that are looked up at once
 _BLOCKS = 8  # of 8 bits each
 
 
@@ -76,11 +77,20 @@ class _Items:
     def candidates(self, length: int, windows: np.ndarray) -> Iterator[tuple[int, int]]:
         """Window number and item for fingerprints within the radius."""
         members, prints, near = self.by_length[length]
-        values = _simhash(windows)
-        blocks = values.view(np.uint8).reshape(-1, _BLOCKS)
-        window, item = np.nonzero(np.logical_or.reduce([near[b][blocks[:, b]] for b in range(_BLOCKS)]))
-        within = np.bitwise_count(prints[item] ^ values[window]) <= RADIUS
-        yield from zip(window[within].tolist(), members[item[within]].tolist())
+        values, alike = np.unique(_simhash(windows), return_inverse=True)  # equal fingerprints are looked up once
+        order, ends = np.argsort(alike, kind="stable"), np.cumsum(np.bincount(alike, minlength=len(values)))
+        step = max(1, _PAIRS // len(members))
+        for first in range(0, len(values), step):
+            part = values[first:first + step]
+            blocks = part.view(np.uint8).reshape(-1, _BLOCKS)
+            found = near[0][blocks[:, 0]]
+            for b in range(1, _BLOCKS):
+                found |= near[b][blocks[:, b]]
+            value, item = np.nonzero(found)
+            within = np.bitwise_count(prints[item] ^ part[value]) <= RADIUS
+            for v, i in zip((value[within] + first).tolist(), members[item[within]].tolist()):
+                for window in order[ends[v - 1] if v else 0:ends[v]].tolist():
+                    yield window, i
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:

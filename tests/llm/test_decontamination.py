@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
-from ledgerflow.llm.decontamination import find_benchmark_passages
+from ledgerflow.llm.decontamination import _Items, _search, find_benchmark_passages
 
 
 def shingles(words: list[str]) -> Counter:
@@ -51,3 +52,22 @@ def test_documents_shorter_than_the_item(spark):
                                   spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")).collect()
     assert {(r.doc_id, round(r.similarity * 56), r.at, r.words) for r in got} == {
         (1, 55, 0, 59), (2, 53, 0, 57), (5, 56, 0, 60), (None, 55, 0, 59)}
+
+
+def test_memory_of_a_text_made_of_items(spark):
+    """A text of a hundred items among thousands needs no table of all its windows and all items."""
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(9999)}" for _ in range(40)) for _ in range(3000)]
+    items = _Items(list(range(len(texts))), [t.encode() for t in texts], 5)
+    tracemalloc.start()
+    found = _search([" ".join(texts[:100]).encode()], items, 0.8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {i for _, i in found} == set(range(100)) and peak < 200_000_000
+
+
+def test_empty_tables(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "a b c d e f")], "item_id long, text string")
+    assert find_benchmark_passages(docs, items).count() == 1
+    assert find_benchmark_passages(docs.limit(0), items).count() == find_benchmark_passages(docs, items.limit(0)).count() == 0
