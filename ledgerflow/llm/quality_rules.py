@@ -1,22 +1,25 @@
 """Reject poor texts by rules whose cutoffs keep a promise about good ones.
 
-Each rule rejects a text whose score lies above a cutoff. Candidate cutoffs run from lax to
-strict, and labelled good documents decide how far a rule may go in a stratum (a language): an
-exact binomial test must show that it falsely rejects fewer than a limit of them. Testing in
-this fixed order and stopping at the first failure needs no correction for the number of cutoffs.
+Each rule rejects a text whose score lies above a cutoff. Labelled good documents decide how far the
+rules may go in a stratum (a language): an exact binomial test must show that all of them together
+falsely reject fewer than a limit of the good documents that pass the fixed rules. For every choice of
+rules, their cutoffs are tightened step by step in an order fixed beforehand, until a test fails; this
+needs no correction for the number of steps. Among the settings that pass, the one that rejects most
+of the labelled poor documents is taken.
 
 The limit is ``max_false`` where a stratum has enough labelled good documents to prove it. With fewer
-it is the lowest that they can prove, which takes a rule that rejects none of them, up to
+it is the lowest that they can prove, which takes rules that reject none of them, up to
 ``most_false``. It depends on their number alone, not on what the rules do, so the test stays exact.
 Strata too small for any limit take no part: their rules stay off. The error level is divided by the
-number of rules and of the other strata, so that all promises hold together with probability
-``1 - error``.
+number of choices of rules and of the other strata, so that all promises hold together with
+probability ``1 - error``.
 """
 
 from __future__ import annotations
 
 import math
 from functools import reduce
+from itertools import combinations
 from operator import or_
 
 import numpy as np
@@ -78,6 +81,11 @@ def scores() -> dict[str, Column]:
             "repeated_lines": ratio("n_dup_lines", "n_lines"), "repeated_words": ratio("n_repeat_words", "n_words")}
 
 
+def base_failed() -> Column:
+    """Whether the fixed rules reject a text, from the columns of ``measure``."""
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+
+
 def steps_allowed(n: int, rejected: list[int], max_false: float, error: float) -> int:
     """How many cutoffs, from the first, reject provably under ``max_false`` of ``n`` good documents."""
     for step, k in enumerate(rejected):
@@ -105,30 +113,62 @@ def binomial_tail(k: int, n: int, p: float) -> float:
     return total
 
 
+def tightening_orders() -> list[list[tuple[int, ...]]]:
+    """For every choice of rules, their settings from lax to strict: how many cutoffs of each rule are in use."""
+    sizes, orders = [len(cuts) for cuts in CUTOFFS.values()], []
+    for chosen in (c for n in range(1, len(sizes) + 1) for c in combinations(range(len(sizes)), n)):
+        setting, order = [0] * len(sizes), []
+        for _, rule, step in sorted((step / sizes[rule], rule, step) for rule in chosen for step in range(1, sizes[rule] + 1)):
+            setting[rule] = step
+            order.append(tuple(setting))
+        orders.append(order)
+    return orders
+
+
+def choose_setting(passed: np.ndarray, good: np.ndarray, poor: np.ndarray, max_false: float, most_false: float,
+                   level: float) -> list[int]:
+    """Number of cutoffs to use of each rule, 0 where it stays off.
+
+    ``passed`` has a row for each kind of document: how many cutoffs of each rule it passes. ``good`` and
+    ``poor`` count the labelled documents of that kind.
+    """
+    n = int(good.sum())
+    limit = max(max_false, provable_limit(n, level))
+    best = (0, 0, (0,) * passed.shape[1])
+    for order in tightening_orders() if limit <= most_false else []:
+        rejected = [(passed < setting).any(axis=1) for setting in order]
+        steps = steps_allowed(n, [int(good[r].sum()) for r in rejected], limit, level)
+        if steps:
+            best = max(best, (int(poor[rejected[steps - 1]].sum()), sum(order[steps - 1]), order[steps - 1]))
+    return list(best[2])
+
+
 def choose_cutoffs(measured: DataFrame, labels: DataFrame, id_col: str, stratum: Column,
                    max_false: float, most_false: float, error: float) -> DataFrame:
-    """One row for each stratum with labelled good documents: ``stratum`` and a cutoff for each rule.
+    """One row for each stratum with labelled documents: ``stratum`` and a cutoff for each rule.
 
-    A cutoff is null where the rule stays off.
+    A cutoff is null where the rule stays off. Documents are first counted by the cutoffs that they pass, which
+    gives a few thousand kinds at most.
     """
-    good = labels.where("quality = 1").select(F.col(id_col).alias("label_id")).distinct()
-    rules = scores()
-    counts = measured.join(good, F.col(id_col) == F.col("label_id")).groupBy(stratum.alias("stratum")).agg(
-        F.count("*").alias("n"),
-        *[F.array(*[F.count_if(rules[rule] > cut) for cut in cuts]).alias(rule) for rule, cuts in CUTOFFS.items()])
-    counts = saved(counts, "good-documents")
-    level, most_false = error / len(CUTOFFS), max(max_false, most_false)
+    labelled = labels.where("quality in (0, 1)").groupBy(F.col(id_col).alias("label_id")).agg(F.max("quality").alias("quality"))
+    passed = F.array(*[sum((F.when(scores()[rule] > cut, 0).otherwise(1) for cut in cuts), F.lit(0))
+                       for rule, cuts in CUTOFFS.items()])
+    kinds = measured.where(~base_failed()).join(labelled, F.col(id_col) == F.col("label_id")).groupBy(
+        stratum.alias("stratum"), passed.alias("passed")).agg(
+        F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("poor"))
+    strata = saved(kinds.groupBy("stratum").agg(F.sum("good").alias("n"), F.collect_list(
+        F.struct("passed", "good", "poor")).alias("kinds")), "labelled-documents")
+    level, most_false = error / len(tightening_orders()), max(max_false, most_false)
     enough = math.log(level) / math.log1p(-most_false)  # good documents, if no other stratum took a share of the error
-    level /= max(1, counts.where(F.col("n") >= enough).count())
+    level /= max(1, strata.where(F.col("n") >= enough).count())
 
-    def steps(n, rejected):
-        limit = max(max_false, provable_limit(n, level))
-        return steps_allowed(n, rejected, limit, level) if limit <= most_false else 0
+    @F.udf("array<int>")
+    def setting(found):
+        return choose_setting(*(np.array([kind[i] for kind in found]) for i in range(3)), max_false, most_false, level)
 
-    allowed = F.udf(steps, "int")
-    return counts.select("stratum", *[
-        F.try_element_at(F.array(*map(F.lit, cuts)), F.nullif(allowed("n", rule), F.lit(0))).alias(rule)
-        for rule, cuts in CUTOFFS.items()])
+    return strata.withColumn("setting", setting("kinds")).select("stratum", *[
+        F.try_element_at(F.array(*map(F.lit, cuts)), F.nullif(F.get("setting", F.lit(i)), F.lit(0))).alias(rule)
+        for i, (rule, cuts) in enumerate(CUTOFFS.items())])
 
 
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -138,10 +178,10 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
 
     ``base_failed``: under 20 words, or more than 30 % of the words in repeated runs. ``kept`` is
     false for these and for documents above a cutoff. ``labels`` has ``id_col`` and ``quality``
-    (1 is good); null labels and ids count for nothing. A null text is empty, a null stratum is one
-    of its own with the empty string, and a stratum without labels has the fixed rules only. A learned
-    rule rejects fewer than ``max_false`` of a stratum's good documents, or up to ``most_false`` where
-    few are labelled. Input columns named like a result are replaced.
+    (1 is good, 0 poor); other labels and null ids count for nothing. A null text is empty, a null stratum is one
+    of its own with the empty string, and a stratum without labels has the fixed rules only. All learned
+    rules together reject fewer than ``max_false`` of a stratum's good documents, or up to ``most_false``
+    where few are labelled. Input columns named like a result are replaced.
     """
     stratum = F.coalesce(F.col(stratum_col).cast("string"), F.lit(""))
     needed = docs.select(*{id_col, text_col, stratum_col})
@@ -149,12 +189,11 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     cutoffs = saved(cutoffs.select(F.struct(*cutoffs.columns).alias("_cutoffs")), "cutoffs")
     if cutoffs.count() <= _BROADCAST_STRATA:
         cutoffs = F.broadcast(cutoffs)
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     above = [F.coalesce(score > F.col(f"_cutoffs.{rule}"), F.lit(False)) for rule, score in scores().items()]
     joined = measure(docs.drop("base_failed", "kept"), text_col).join(
         cutoffs, stratum == F.col("_cutoffs.stratum"), "left")
     return joined.withColumns({
-        "base_failed": failed, "kept": ~reduce(or_, above, failed)}).drop("_cutoffs")
+        "base_failed": base_failed(), "kept": ~reduce(or_, above, base_failed())}).drop("_cutoffs")
 
 
 def quality_rules_table(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,9 @@ import random
 import re
 from collections import Counter
 
-from ledgerflow.llm.quality_rules import apply_quality_rules, binomial_tail, provable_limit, steps_allowed
+import numpy as np
+
+from ledgerflow.llm.quality_rules import CUTOFFS, apply_quality_rules, binomial_tail, choose_setting, provable_limit, steps_allowed
 from ledgerflow.llm.url_filter import filter_urls
 
 
@@ -49,6 +51,36 @@ def test_rules_learn_from_few_documents(spark):
     assert rejected == {"poor en", "poor de", "poor es"}  # 20 good documents can't prove a limit of 5 %
 
 
+def test_all_rules_together_keep_the_limit():
+    """True rates are known here: in 400 draws, settings that reject too many good documents may pass in 5 % at most."""
+    rng, sizes = np.random.default_rng(3), [len(cuts) for cuts in CUTOFFS.values()]
+    broken = learned = 0
+    for _ in range(400):
+        # Each rule falsely rejects 0.6 % at its strictest cutoff, so no rule breaks a limit of 1 % alone.
+        rows = np.tile(sizes, (3000, 1))
+        for rule, size in enumerate(sizes):
+            rows[rng.random(3000) < 0.006, rule] = size - 1
+        setting = choose_setting(rows, np.ones(3000, int), np.zeros(3000, int), 0.01, 0.05, 0.05 / 15)
+        strict = sum(step == size for step, size in zip(setting, sizes))
+        broken += 1 - (1 - 0.006) ** strict >= 0.01
+        learned += sum(setting) > 0
+    assert learned == 400 and broken <= 20
+
+
+def test_setting_that_rejects_most_poor_documents():
+    sizes = [len(cuts) for cuts in CUTOFFS.values()]
+    kinds = np.array([sizes, [sizes[0], sizes[1], sizes[2], 0], [0, *sizes[1:]]])
+    # The last rule would reject many good documents, so only the first may reject poor ones.
+    got = choose_setting(kinds, np.array([900, 100, 0]), np.array([0, 5, 9]), 0.01, 0.05, 0.003)
+    assert got == [*sizes[:3], 0]
+    assert choose_setting(kinds, np.array([20, 0, 0]), np.array([0, 5, 9]), 0.01, 0.05, 0.003) == [0] * 4
+
+
+def test_no_documents(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string")
+    assert apply_quality_rules(docs, spark.createDataFrame([], "doc_id long, quality int")).count() == 0
+
+
 def test_lowest_provable_limit():
     for n in (59, 113, 285, 2000):
         limit = provable_limit(n, .003)
