@@ -23,7 +23,11 @@ from ledgerflow.session import scratch_path
 from ledgerflow.sources.lake import table_scan
 
 REVISIT_BYTES = 100  # shorter payloads are stored again
-RECORDS_PER_FILE = 1000  # an archive is read whole by one task, so pages of a megabyte must fit
+# An archive is read whole by one task. Pages of a megabyte or more get an archive each, so none exceeds a gigabyte
+# unless a single page does.
+RECORDS_PER_FILE = 1000
+LARGE_PAGE = 1 << 20
+MERGED_ENTRIES = 200_000  # index entries that one task merges
 _END = b"\r\n\r\n"
 ENTRY = ("url_key string, captured string, page_id long, url string, record_type string, refers_to long, "
          "payload_bytes long, payload_digest string, archive string, offset long, length long")
@@ -60,7 +64,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "),
         F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("bytes")), F.lit("\r\n\r\n"),
         http, F.when(revisit, "").otherwise(F.col("html")))
-    rows.select(record).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    for folder, size, per_file in (("pages", F.col("bytes") < LARGE_PAGE, RECORDS_PER_FILE), ("large", F.col("bytes") >= LARGE_PAGE, 1)):
+        rows.where(size).select(record).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", per_file).text(f"{path}/{folder}")
 
 
 def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes, int, int]]:
@@ -114,7 +119,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 if entries:
                     yield _batch(sorted(entries, key=_order), _SCHEMA)
 
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(run, ENTRY)
+    return spark.read.format("binaryFile").load(f"{path}/*").select("path", "content").mapInArrow(run, ENTRY)
 
 
 def merge_runs(runs: list[list], key) -> Iterator:
@@ -146,9 +151,11 @@ def merge_runs(runs: list[list], key) -> Iterator:
 def merge_indexes(entries: DataFrame) -> DataFrame:
     """Index entries in one global order of URL key, time and page.
 
-    Each partition gets a range of the order. What arrives from one archive is still sorted, and a
-    new run begins wherever the order falls, so any order of arrival is merged right.
+    Each partition gets a range of the order, and there are so many that a task merges about
+    ``MERGED_ENTRIES``, however many captures there are in all or of one URL. What arrives from one archive
+    is still sorted, and a new run begins wherever the order falls, so any order of arrival is merged right.
     """
+    ranges = max(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-entries.count() // MERGED_ENTRIES))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs: list[list[tuple]] = []
@@ -166,7 +173,7 @@ def merge_indexes(entries: DataFrame) -> DataFrame:
         if merged:
             yield _batch(merged, _SCHEMA)
 
-    return entries.repartitionByRange("url_key", "captured", F.asc_nulls_last("page_id")).mapInArrow(merge, ENTRY)
+    return entries.repartitionByRange(ranges, "url_key", "captured", F.asc_nulls_last("page_id")).mapInArrow(merge, ENTRY)
 
 
 def capture_history(pages: DataFrame, path: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+from ledgerflow.llm import warc
 from ledgerflow.llm.warc import capture_history, merge_runs
 
 
@@ -33,6 +34,19 @@ def test_round_trip(spark, tmp_path):
     assert order == sorted(order)
 
 
+def test_large_pages_and_many_captures_of_one_url(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "MERGED_ENTRIES", 20)
+    pages = [(i, "http://a.b/", "x" * (warc.LARGE_PAGE - i % 2) + str(i)[:i % 3]) for i in range(6)]
+    pages += [(i, "http://a.b/", f"page {i}") for i in range(6, 400)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
+    history = capture_history(frame, str(tmp_path / "archives"))
+    rows = history.collect()
+    assert [(r.page_id, r.payload_bytes) for r in rows] == [(i, len(html)) for i, _, html in pages]
+    assert history.rdd.getNumPartitions() == 20
+    large = [r.archive for r in rows if r.payload_bytes >= warc.LARGE_PAGE]
+    assert len(set(large)) == len(large) > 0
+
+
 def test_merge_runs():
     rng = random.Random(8)
     for k in range(7):
