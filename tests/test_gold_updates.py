@@ -46,3 +46,17 @@ def test_updates_equal_a_rebuild(spark, data_root, tmp_path, cuts):
             want = rebuilt({name: table.where(F.col("ingested_at") < stop) for name, table in bronze.items()})
             for name, table in zip(GOLD, want):
                 assert rows(getattr(updates, name)(spark, lake).select(table.columns)) == rows(table), (batch, name)
+
+
+def test_few_keys_shuffle_few_rows(spark):
+    stored = spark.range(200_000).select(F.concat(F.lit("O"), "id").alias("order_id"), F.lit("x").alias("channel"))
+    keys = stored.limit(20).select("order_id").localCheckpoint()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the keys were too many to be sent to every task
+    try:
+        found = updates.matching(stored, keys)
+        assert found.count() == 20
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")  # the broadcast filter lies below the shuffled join
