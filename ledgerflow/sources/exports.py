@@ -11,15 +11,17 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import xml as OX
+from ledgerflow.sources.lake import materialize
 from ledgerflow.sources.records import file_name_col
 
 # Where a piece of text, which ends with the next '>', can begin: between tags, in a comment, a CDATA section or an
@@ -28,6 +30,8 @@ TEXT, COMMENT, CDATA, INSTRUCTION, DOUBLE, SINGLE = range(6)
 _OPENERS = (("!--", COMMENT), ("![CDATA[", CDATA), ("?", INSTRUCTION))
 _ENDS = {COMMENT: "--", CDATA: "]]", INSTRUCTION: "?"}
 _QUOTES = {DOUBLE: '"', SINGLE: "'"}
+# Characters of children that go back to Spark together.
+BATCH_CHARS = 1 << 20
 
 
 def read_piece(state: int, piece: str) -> tuple[int, int, int, bool]:
@@ -83,6 +87,18 @@ def summarise(pieces: Iterator[str]) -> list[tuple[int, int, Counter]]:
     runs = [Run() for _ in range(6)]
     live = dict(enumerate(runs))
     for piece in pieces:
+        # Nearly always: a tag without attributes, which changes nothing for runs that began inside something else.
+        if (TEXT in live and piece[-1:] not in "-]?" and '"' not in piece and "'" not in piece
+                and (at := piece.find("<")) >= 0 and (first := piece[at + 1:at + 2]) not in ("!", "?")):
+            run = live[TEXT]
+            if at and piece[:at].strip():
+                run.seen["text", run.depth] += 1
+            run.seen["end" if first == "/" else "start", run.depth] += 1
+            if first == "/":
+                run.depth -= 1
+            elif piece[-1] != "/":
+                run.depth += 1
+            continue
         after: dict[int, Run] = {}
         for state, run in live.items():
             new, begin, change, _ = read_piece(state, piece)
@@ -108,9 +124,16 @@ def summarise(pieces: Iterator[str]) -> list[tuple[int, int, Counter]]:
 
 def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], Iterator[str]]]:
     """File and start of each block that a task reads, with the block's pieces in order."""
-    rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("file_name", "block", "value"))))
-    for block, group in groupby(rows, itemgetter(0, 1)):
-        yield block, (piece for *_, piece in group)
+    def parts() -> Iterator[tuple[tuple[str, int], list[str]]]:
+        for batch in batches:
+            if batch.num_rows:
+                names, starts = batch["file_name"].dictionary_encode(), batch["block"].to_numpy()
+                cuts = np.flatnonzero(np.diff(names.indices.to_numpy()) | np.diff(starts)) + 1
+                for begin, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+                    yield (names[int(begin)].as_py(), int(starts[begin])), batch["value"].slice(begin, end - begin).to_pylist()
+
+    for block, group in groupby(parts(), itemgetter(0)):
+        yield block, chain.from_iterable(pieces for _, pieces in group)
 
 
 def export_blocks(pieces: DataFrame) -> tuple[dict[tuple[str, int], tuple[int, int, int]], list[tuple[str, int, bool]]]:
@@ -184,12 +207,20 @@ def read_exports(spark: SparkSession, paths: Sequence[str] | str) -> tuple[DataF
     begins, files = export_blocks(pieces)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, chars = [], 0
         for (name, block), texts in blocks_of(batches):
             for child, whole, src in cut_children(texts, *begins[name, block]):
-                yield pa.RecordBatch.from_pydict({"file_name": [name], "child_pos": pa.array([child], pa.int32()), "block": [block],
-                                                  "whole": [whole], "src": [src]})
+                rows.append({"file_name": name, "child_pos": child, "block": block, "whole": whole, "src": src})
+                chars += len(src)
+                if chars > BATCH_CHARS:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, chars = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+    schema = pa.schema([("file_name", pa.string()), ("child_pos", pa.int32()), ("block", pa.int64()), ("whole", pa.bool_()),
+                        ("src", pa.string())])
 
-    found = pieces.mapInArrow(work, "file_name string, child_pos int, block long, whole boolean, src string")
+    found = materialize(pieces.mapInArrow(work, "file_name string, child_pos int, block long, whole boolean, src string"), "children")
     joined = found.where("not whole").groupBy("file_name", "child_pos").agg(
         F.array_join(F.array_sort(F.collect_list(F.struct("block", "src")))["src"], "").alias("src"))
     return (spark.createDataFrame(files, "file_name string, children long, complete boolean"),

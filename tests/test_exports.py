@@ -65,3 +65,9 @@ def test_load(spark, tmp_path):
         ("good.txt", 0, 0, "T1"), ("good.txt", 5, 0, "é2"), ("good.txt", 5, 1, "T3")]
     assert lake.table_scan(spark, lake_dir, "bronze_exports").count() == 2
     assert [r.file_name for r in lake.table_scan(spark, lake_dir, "quarantine_exports").collect()] == ["cut.xml"]
+
+
+def test_children_are_cut_once(spark, tmp_path):
+    (tmp_path / "a.xml").write_text(EXPORT)
+    _, children = read_exports(spark, str(tmp_path))
+    assert "MapInArrow" not in children._jdf.queryExecution().executedPlan().toString()
