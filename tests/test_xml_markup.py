@@ -26,3 +26,12 @@ def test_children_agree_with_elementtree(spark):
     want = [(i, k) for i, text in enumerate(DOCUMENTS) for k, _ in enumerate(
         [c for c in ET.fromstring(text) if c.tag in OX.RECORD_TAGS])] + [(5, 0)]
     assert records == want
+
+
+def test_records_in_other_case_are_no_records(spark):
+    texts = ["<SalesData><entry><TransactionID>1</TransactionID></entry><Entry><TransactionID>2</TransactionID></Entry></SalesData>",
+             "<SalesData><Entry><TransactionID>3</TransactionID></Entry><Entry/></SalesData >\n",
+             "<SalesData><Entry><TransactionID>4</TransactionID></Entry><Transaction/><Entry><TransactionID>5</TransactionID></Entry></SalesData>"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_no int, src string")
+    records = OX.explode_records(OX.parse_documents(docs), only_valid="is_valid")
+    assert sorted((r.doc_no, r.record_pos) for r in records.collect()) == [(0, 0), (1, 0), (1, 1), (2, 0), (2, 1), (2, 2)]
