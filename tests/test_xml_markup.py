@@ -35,3 +35,15 @@ def test_records_in_other_case_are_no_records(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_no int, src string")
     records = OX.explode_records(OX.parse_documents(docs), only_valid="is_valid")
     assert sorted((r.doc_no, r.record_pos) for r in records.collect()) == [(0, 0), (1, 0), (1, 1), (2, 0), (2, 1), (2, 2)]
+
+
+def test_good_and_broken_documents_from_one_parse(spark):
+    # Made-up documents, one of them cut off on purpose.
+    texts = ["<SalesData><Entry><TransactionID>T1</TransactionID></Entry><Entry/></SalesData>",
+             "<Transaction><TransactionID>T2", "<Other/>", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_no int, src string").selectExpr(
+        "'a.xml' file_name", "doc_no", "timestamp_ntz'2024-01-01' ingested_at", "src")
+    rows = OX.flatten_documents(docs, keep_broken=True)
+    assert sorted(rows.filter("record_pos is not null").drop("broken").collect()) == sorted(OX.flatten_documents(docs).collect())
+    assert [(r.doc_no, r.broken) for r in rows.filter("record_pos is null").collect()] == [(1, texts[1])]
+    assert rows.filter("broken is not null").count() == 1
