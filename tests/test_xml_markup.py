@@ -47,3 +47,15 @@ def test_good_and_broken_documents_from_one_parse(spark):
     assert sorted(rows.filter("record_pos is not null").drop("broken").collect()) == sorted(OX.flatten_documents(docs).collect())
     assert [(r.doc_no, r.broken) for r in rows.filter("record_pos is null").collect()] == [(1, texts[1])]
     assert rows.filter("broken is not null").count() == 1
+
+
+def test_validity_is_told_without_building_fields(spark):
+    # Made-up documents; the broken ones are broken on purpose.
+    good = ["<a/>", " <a>x</a> \n", "<a></a >", "<?xml version='1.0'?><a>1</a>", "<ab><a></a></ab>",
+            "<a>" + "<b>x</b>" * 200_000 + "</a>"]
+    broken = ["", "x", "<a>", "<a></a>x", "<a></a><b>", "<ab></ab><a></a>", "<a></a ><a></a>", "<a><b></a></b>",
+              "<a><b>&foo;</b></a>", "<a><b x=1/></a>", "<a></a>\u2028"]
+    docs = spark.createDataFrame([(text,) for text in good + broken], "src string")
+    assert [r.is_valid for r in OX.flag_valid(docs).collect()] == [True] * len(good) + [False] * len(broken)
+    for part in OX.split_valid(docs):
+        assert "TransactionID" not in part._jdf.queryExecution().executedPlan().toString()
