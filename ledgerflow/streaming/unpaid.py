@@ -51,7 +51,7 @@ def order_events(spark: SparkSession, source_dir: str) -> DataFrame:
         return rows.select("file_name", clean.blank_to_null(order_id).alias("order_id"), F.lit(kind).alias("kind"))
 
     return reduce(DataFrame.unionByName, [
-        *[events(flat, F.col("order_id"), "sale") for flat in (OX.flatten_documents(xml), OJ.flatten_json_lines(lines))],
+        *[events(flat, F.col("order_id"), "sale") for flat in (OX.flatten_documents(xml, fields=("order_id",)), OJ.flatten_json_lines(lines))],
         *[events(rows, F.col("order_id"), "payment") for rows in payments],
         events(loaded.select(files.file_name_col().alias("file_name")), F.lit(None).cast("string"), "file")])
 

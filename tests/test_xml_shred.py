@@ -35,3 +35,13 @@ def test_validity_matches_tree_walk(spark, data_root, folder):
     want_broken = sum(1 for r in docs.select("src").collect() if parse(r.src) is None)
     assert broken.count() == want_broken
     assert good.count() + broken.count() == docs.count()
+
+
+@pytest.mark.parametrize("fields", [("order_id",), ("customer_id", "email"), ("amount", "trans_id")])
+def test_chosen_fields_equal_those_of_all(spark, data_root, fields):
+    docs = feeds.read_documents(spark, os.path.join(data_root, "odd"))
+    some = OX.flatten_documents(docs, fields=fields)
+    assert set(some.columns) == {"file_name", "doc_no", "record_pos", "ingested_at", *fields}
+    assert "SKU" not in some._jdf.queryExecution().executedPlan().toString()
+    every = OX.flatten_documents(docs).select(*some.columns)
+    assert normalized([tuple(r) for r in some.collect()]) == normalized([tuple(r) for r in every.collect()])
