@@ -26,7 +26,7 @@ ORDER_FEEDS = ("bronze_orders_a", "bronze_orders_c")
 
 def shredded_customers(docs: DataFrame) -> DataFrame:
     """Customer id and email of every record, with its position and the digest of its document's text."""
-    flat = OX.flatten_documents(docs.withColumn("digest", F.sha2("src", 256)), extra=("digest",))
+    flat = OX.flatten_documents(docs.withColumn("digest", F.sha2("src", 256)), extra=("digest",), fields=("customer_id", "email"))
     return lake.materialize(flat.select("digest", "record_pos", "customer_id", "email"), "record_customers")
 
 
